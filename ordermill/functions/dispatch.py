@@ -44,18 +44,11 @@ def duration_min(c: Column | str) -> Column:
 def wall_clock_time(c: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text as TIMESTAMP_NTZ, NULL when it does not read.
 
-    Built from its fields rather than parsed through the session time zone, so a
-    wall-clock time in a daylight-saving gap keeps its value.
+    The shape is checked first, then the text is cast to a wall-clock timestamp:
+    no session time zone is involved, and an impossible date gives NULL.
     """
     c = col_of(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _STAMP, i).cast("int")
-
-    stamp = F.try_make_timestamp_ntz(
-        part(1), part(2), part(3), part(4), part(5), F.regexp_extract(c, _STAMP, 6).cast("decimal(8,6)")
-    )
-    return F.when(c.rlike(_STAMP) & (part(6) < 60), stamp)
+    return F.when(c.rlike(_STAMP), c.try_cast("timestamp_ntz"))
 
 
 def is_cancelled(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ different inputs never merge into each other's tables.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -415,12 +416,21 @@ def stream_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # Refresh entry points: publish every report of one side in a single run.
 
 
+# Reports written at the same time by a refresh; each is its own Spark job, and
+# running a few together keeps the cluster busy while small jobs finish.
+REFRESH_PARALLELISM = 4
+
+
 def _publish_all(spark: SparkSession, data_dir: str, reports: dict[str, DataFrame]) -> DataFrame:
-    written = []
-    for name, df in reports.items():
+    """Publish every report (several Spark jobs at once) and list name, snapshot path and row count."""
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         path = publish(df, output_dir(spark, data_dir, name))
-        written.append((name, path))
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=REFRESH_PARALLELISM) as pool:
+        rows = list(pool.map(write, reports.items()))
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 

@@ -30,7 +30,7 @@ from ordermill.functions import (
     token_id,
     wall_clock_time,
 )
-from ordermill.operators.lookup import MAX_LOOKUP_ROWS, fits_in_map, lookup_map, resolve_ids
+from ordermill.operators.lookup import MAX_LOOKUP_ROWS, fits_in_map, lookup_map, resolve_tokens
 
 
 def clean_order_lines(lines: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def with_topping_names(
     """
     if fits_in_map(toppings, max_lookup_rows):
         names = lookup_map(toppings, "topping_id", "topping_name", max_lookup_rows)
-        return df.withColumns({f"{c}_names": resolve_ids(list_ids(c), names) for c in columns})
+        return df.withColumns({f"{c}_names": resolve_tokens(list_tokens(c), names) for c in columns})
     return _names_by_join(df, toppings, columns)
 
 

@@ -1,7 +1,9 @@
 """Statistical reports: sketches for very large histories, fits and a cancellation model.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose buffers
-  merge across tasks, so no task ever holds all values of a hot key.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which merge
+  across tasks, so no task ever holds all values of a hot key; a sketch stays
+  a short list while its group has few values, so per-customer sketches are
+  small for the many light customers.
 * The correlation and the straight-line fit are single-pass moment aggregates.
 * The cancellation model is Spark ML logistic regression trained on order
   features derived with DataFrame operations; scoring is a per-row transform.
@@ -19,21 +21,26 @@ from pyspark.sql import functions as F
 from ordermill.functions import nullify_no_value, seconds_between, weekday_sunday0
 from ordermill.operators.prepare import order_headers
 
-# Relative standard deviations of the distinct-count sketches.  Each estimate is
-# asked to land within 5% (visit days) and 2% (orders) of the exact count, so
-# the sketches are sized to keep that bound several standard errors away.
-VISIT_DAYS_RSD = 0.01
-UNIQUE_ORDERS_RSD = 0.004
+# Sketch sizes (log2 of the number of buckets).  Relative standard error is about
+# 1.04 / sqrt(2 ** lg_k): 1.6% for visit days (asked to land within 5%) and 0.4%
+# for orders (asked to land within 2%), both several standard errors inside.
+VISIT_DAYS_LG_K = 12
+UNIQUE_ORDERS_LG_K = 16
 
 
-def approx_customer_visit_days(sales: DataFrame, rsd: float = VISIT_DAYS_RSD) -> DataFrame:
+def approx_distinct(c, lg_k: int):
+    """Estimated distinct non-NULL values of an int, bigint or string column; 0 when there are none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_customer_visit_days(sales: DataFrame, lg_k: int = VISIT_DAYS_LG_K) -> DataFrame:
     """Estimated distinct non-NULL order dates per customer (0 when all are NULL)."""
-    return sales.groupBy("customer_id").agg(F.approx_count_distinct("order_date", rsd).alias("visit_days"))
+    return sales.groupBy("customer_id").agg(approx_distinct(F.unix_date("order_date"), lg_k).alias("visit_days"))
 
 
-def approx_unique_orders(lines: DataFrame, rsd: float = UNIQUE_ORDERS_RSD) -> DataFrame:
+def approx_unique_orders(lines: DataFrame, lg_k: int = UNIQUE_ORDERS_LG_K) -> DataFrame:
     """Estimated number of distinct order ids among the order lines."""
-    return lines.agg(F.approx_count_distinct("order_id", rsd).alias("unique_orders"))
+    return lines.agg(approx_distinct(F.col("order_id"), lg_k).alias("unique_orders"))
 
 
 def prep_time_size_correlation(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def cancellation_features(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_model(train: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+def cancellation_model(train: DataFrame, max_iter: int = 25, reg: float = 0.01) -> PipelineModel:
     """Fit the logistic-regression pipeline on rows from :func:`cancellation_features`."""
     pipeline = Pipeline(
         stages=[
@@ -138,10 +145,14 @@ def cancellation_risk_scores(lines: DataFrame, dispatch: DataFrame, seed: int =
 
     The model is trained on a hash-selected 80% of orders and applied to all of
     them; ``in_training`` marks which rows it learned from, so accuracy can be
-    judged on the others.
+    judged on the others.  The features are written once to the checkpoint
+    folder (a reliable checkpoint), so fitting and scoring do not recompute the
+    joins behind them and a lost executor does not lose them.
     """
-    feats = cancellation_features(lines, dispatch).withColumn(
-        "in_training", F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(10)) < 8
+    feats = (
+        cancellation_features(lines, dispatch)
+        .withColumn("in_training", F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(10)) < 8)
+        .checkpoint(eager=True)
     )
     model = cancellation_model(feats.where("in_training"))
     scored = model.transform(feats)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.lookup import MAX_LOOKUP_ROWS, lookup_map, resolve_ids
-from ordermill.functions import list_ids
+from ordermill.functions import list_tokens
+from ordermill.operators.lookup import MAX_LOOKUP_ROWS, lookup_map, resolve_tokens
 from ordermill.plans.ingredients import EXCLUDE_WORD, EXTRA_WORD, NAME_SEPARATOR
 from ordermill.plans.loyalty import BONUS_PRODUCT_ID, MULTIPLIER, POINTS_PER_UNIT, PROMO_CUTOFF, PROMO_DAYS
 from ordermill.sources.merge import dispatch_batch, upsert
@@ -182,7 +182,7 @@ def label_stream(lines: DataFrame, names: DataFrame, toppings: DataFrame, max_lo
     topping = lookup_map(toppings, "topping_id", "topping_name", max_lookup_rows)
 
     def part(word: str, column: str):
-        found = resolve_ids(list_ids(column), topping)
+        found = resolve_tokens(list_tokens(column), topping)
         return F.when(F.size(found) > 0, F.concat(F.lit(f" - {word} "), F.array_join(found, NAME_SEPARATOR)))
 
     label = F.concat_ws(
