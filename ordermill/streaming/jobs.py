@@ -36,7 +36,7 @@ _HOUR = "1 hour"
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files at ``path``: a folder, or a single file (watched by name in its folder)."""
+    """A stream of the Parquet files at ``path``: a folder (searched recursively), or one file (watched by name)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_file
         reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.isFile(p):
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def _keyed_sink(table_dir: str, keys: list[str], schema: T.StructType):
