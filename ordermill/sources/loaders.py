@@ -22,6 +22,10 @@ class DuplicateKey(ValueError):
     """A catalogue key that must be unique appears more than once."""
 
 
+class UnreadableRows(ValueError):
+    """A strict load found present values that do not read."""
+
+
 @dataclass(frozen=True)
 class Split:
     """Accepted rows and quarantined rows (the latter with a ``reason`` column)."""
@@ -66,9 +70,18 @@ def load_restaurant_sales(sales: DataFrame, table_dir: str) -> DataFrame:
     return read_published(sales.sparkSession, table_dir)
 
 
-def load_dispatch(runner_orders: DataFrame, table_dir: str) -> DataFrame:
-    """Publish the typed one-row-per-order dispatch table; quarantine rows with unreadable measures."""
-    publish(unreadable_dispatch_rows(runner_orders), f"{table_dir}_quarantine")
+def load_dispatch(runner_orders: DataFrame, table_dir: str, strict: bool = False) -> DataFrame:
+    """Publish the typed one-row-per-order dispatch table; quarantine rows with unreadable measures.
+
+    With ``strict`` the load stops before publishing anything when any row has
+    an unreadable pickup, distance or duration.
+    """
+    bad = unreadable_dispatch_rows(runner_orders)
+    if strict:
+        sample = bad.select("order_id", "reason").limit(5).collect()
+        if sample:
+            raise UnreadableRows(f"unreadable courier fields, for example {[tuple(r) for r in sample]}")
+    publish(bad, f"{table_dir}_quarantine")
     publish(clean_dispatch(runner_orders), table_dir)
     return read_published(runner_orders.sparkSession, table_dir)
 

@@ -8,7 +8,7 @@ import pytest
 
 import fixtures as fx
 from ordermill.sources import schemas
-from ordermill.sources.loaders import load_dispatch, load_restaurant_sales, split_restaurant_sales
+from ordermill.sources.loaders import UnreadableRows, load_dispatch, load_restaurant_sales, split_restaurant_sales
 from ordermill.sources.merge import merge_dispatch_updates, merge_member_enrollments
 from ordermill.sources.sinks import committed_versions, publish, read_published
 from ordermill.sources.tables import SchemaMismatch, read_declared
@@ -53,6 +53,9 @@ def test_dispatch_loader_quarantines_unreadable_measures(spark, tmp_path):
     assert load_dispatch(raw, table).count() == 2
     q = read_published(spark, table + "_quarantine").collect()
     assert [(r["order_id"], r["reason"]) for r in q] == [(1, "pickup_time,distance")]
+    with pytest.raises(UnreadableRows):
+        load_dispatch(raw, str(tmp_path / "strict"), strict=True)
+    assert committed_versions(spark, str(tmp_path / "strict")) == []
 
 
 def test_dispatch_merge_replaces_by_key_and_rerun_writes_nothing(spark, tmp_path):
