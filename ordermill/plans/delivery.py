@@ -27,7 +27,7 @@ def weekly_registrations(runners: DataFrame) -> DataFrame:
     """Couriers signed up per 7-day block from 1 January ('Week01'...'Week53'), years merged."""
     return (
         runners.groupBy(week_label("registration_date").alias("registration_week"))
-        .agg(F.count("runner_id").alias("runners_registered"))
+        .agg(F.count(F.lit(1)).alias("runners_registered"))
         .orderBy("registration_week")
     )
 

@@ -146,7 +146,6 @@ def volume_by_weekday_hour(lines: DataFrame) -> DataFrame:
     """Lines per weekday and hour of day, for staffing the kitchen and couriers."""
     return (
         lines.groupBy(
-            day_name("order_time").alias("day_name"),
             weekday_sunday0("order_time").alias("dow2"),
             F.hour("order_time").alias("hod"),
         )
