@@ -61,6 +61,7 @@ def test_volume_by_hour_and_weekday(t):
     lines, _, _ = t
     assert [tuple(r) for r in orders.volume_by_hour(lines).collect()] == [(23, 3), (12, 2), (18, 2)]
     assert rows(orders.volume_by_weekday(lines)) == [("Monday   ", 1, 4), ("Saturday ", 6, 2), ("Sunday   ", 0, 1)]
+    assert rows(orders.volume_by_weekday_hour(lines)) == [(0, 18, 1), (1, 12, 1), (1, 23, 3), (6, 12, 1), (6, 18, 1)]
     assert rows(orders.orders_by_weekday(lines)) == [("Monday", 1, 2), ("Saturday", 6, 2), ("Sunday", 0, 1)]
 
 
@@ -69,6 +70,12 @@ def test_weekly_registrations_counts_from_new_year(spark):
     assert out == [("Week01", 3), ("Week02", 1), ("Week53", 1)]
 
 
+def test_weekly_registrations_counts_rows_and_undated_couriers(spark):
+    extra = spark.createDataFrame([(None, fx.D(2021, 1, 2)), (6, None), (6, None)], fx.schemas.RUNNERS)
+    out = [tuple(r) for r in delivery.weekly_registrations(fx.runners(spark).unionAll(extra)).collect()]
+    assert out == [("Week", 2), ("Week01", 4), ("Week02", 1), ("Week53", 1)]
+
+
 def test_pickup_minutes(t):
     lines, _, d = t
     assert rows(delivery.avg_pickup_minutes(lines, d)) == [(1, 13.0), (2, 8.0), (None, None)]
