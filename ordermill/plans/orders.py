@@ -8,10 +8,13 @@ dispatch row is not cancelled; an order without a dispatch row is not delivered.
 
 Joins between lines and dispatch are on order_id.  Both tables grow with the
 data, so they meet in a sort-merge join whose dispatch side is already
-partitioned by order_id from its de-duplication; order ids are never hot, so
-the join has no skew.  Per-customer and per-hour counts are plain aggregates
-with a map-side partial step, which is what keeps the large corporate account
-from landing whole in one task.
+partitioned by order_id from its de-duplication.  One order may still hold a
+large share of all lines, so raw lines only ever sit on the side of an inner
+join (adaptive execution splits a skewed partition there); where dispatch is
+the preserved side of an outer join, lines are first aggregated per order.
+Per-customer and per-hour counts are plain aggregates with a map-side partial
+step, which is what keeps the large corporate account from landing whole in one
+task.
 """
 
 from __future__ import annotations
@@ -53,12 +56,18 @@ def delivered_items_by_type(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
 
 
 def dispatched_items_by_type(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """Delivered pizzas per pizza_id counted from dispatch; a delivered order without lines adds one to NULL."""
+    """Delivered pizzas per pizza_id counted from dispatch; a delivered order without lines adds one to NULL.
+
+    Lines are first counted per (order, pizza type), a partial aggregate that
+    shrinks even a huge order to a few rows before it meets the outer join,
+    whose preserved dispatch side is the only one adaptive execution can split.
+    """
     delivered = delivered_orders(dispatch).select("order_id")
+    per_type = lines.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("_lines"))
     return (
-        delivered.join(lines.select("order_id", "pizza_id"), "order_id", "left")
+        delivered.join(per_type, "order_id", "left")
         .groupBy("pizza_id")
-        .agg(F.count(F.lit(1)).alias("delivered_orders"))
+        .agg(F.sum(F.coalesce("_lines", F.lit(1))).cast("bigint").alias("delivered_orders"))
     )
 
 
