@@ -22,38 +22,43 @@ def test_no_python_evaluation_in_reports(spark, name):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def _reaches_raw_lines(node) -> bool:
-    """True when ``node`` reads the order lines without an aggregate in between."""
+# Raw tables in which one key (an order, a card, a re-sent dispatch) may hold a large share of rows.
+SKEWABLE_TABLES = ("customer_orders", "restaurant_sales", "runner_orders")
+
+
+def _reaches_raw_table(node) -> bool:
+    """True when ``node`` reads a skewable raw table without an aggregate in between."""
     kind = node.getClass().getSimpleName()
     if kind == "Aggregate":
         return False
     if kind == "LogicalRelation":
-        return "customer_orders" in node.relation().location().rootPaths().toString()
+        paths = node.relation().location().rootPaths().toString()
+        return any(t in paths for t in SKEWABLE_TABLES)
     kids = node.children()
-    return any(_reaches_raw_lines(kids.apply(i)) for i in range(kids.size()))
+    return any(_reaches_raw_table(kids.apply(i)) for i in range(kids.size()))
 
 
-def _outer_joins_over_raw_lines(node) -> list[str]:
-    """Outer joins whose non-preserved side reads raw order lines (a side adaptive execution cannot split)."""
+def _outer_joins_over_raw_rows(node) -> list[str]:
+    """Outer, semi and anti joins whose right (or outer-left) side reads raw rows, a side adaptive execution cannot split."""
     found = []
     if node.getClass().getSimpleName() == "Join":
         how = node.joinType().toString()
-        if how in ("LeftOuter", "FullOuter") and _reaches_raw_lines(node.right()):
+        if how in ("LeftOuter", "FullOuter", "LeftSemi", "LeftAnti") and _reaches_raw_table(node.right()):
             found.append(how)
-        if how in ("RightOuter", "FullOuter") and _reaches_raw_lines(node.left()):
+        if how in ("RightOuter", "FullOuter") and _reaches_raw_table(node.left()):
             found.append(how)
     kids = node.children()
     for i in range(kids.size()):
-        found += _outer_joins_over_raw_lines(kids.apply(i))
+        found += _outer_joins_over_raw_rows(kids.apply(i))
     return found
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_order_lines_are_aggregated_before_outer_joins(spark, name):
+def test_raw_rows_are_aggregated_before_unsplittable_join_sides(spark, name):
     if name.startswith(("stream_", "load_", "merge_", "clean_")) or name in ("customer_loyalty_summary", "order_fulfilment_facts"):
         pytest.skip("publishes a table; its plan is a scan of the published snapshot")
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
-    assert _outer_joins_over_raw_lines(plan) == []
+    assert _outer_joins_over_raw_rows(plan) == []
 
 
 def test_labels_never_shuffle_the_order_lines(spark):
