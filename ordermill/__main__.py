@@ -10,7 +10,7 @@ import argparse
 import inspect
 
 from ordermill import jobs
-from ordermill.session import build_session
+from ordermill.session import build_session, size_shuffles
 
 
 def job_names() -> list[str]:
@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(job_names()))
         return
     spark = build_session(master=args.master)
+    size_shuffles(spark, args.data)
     df = getattr(jobs, args.job)(spark, args.data)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -10,6 +10,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 WAREHOUSE_KEY = "ordermill.warehouse.dir"
 
 
+# Shuffle sizing for command-line runs: about this many input bytes per shuffle
+# partition (shuffled data is smaller after column pruning and partial
+# aggregation, and adaptive execution merges partitions that end up small), at
+# least three partitions per core, and no more than the cap, beyond which
+# map-by-reduce shuffle blocks get too many.
+SHUFFLE_INPUT_BYTES_PER_PARTITION = 1 << 30
+SHUFFLE_PARTITIONS_PER_CORE = 3
+MAX_SHUFFLE_PARTITIONS = 32_768
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
 class NoSharedStorage(RuntimeError):
     """Neither a warehouse folder nor a checkpoint folder is configured."""
 
@@ -20,6 +31,7 @@ def build_session(app: str = "ordermill", master: str | None = None) -> SparkSes
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
     if master:
@@ -27,6 +39,29 @@ def build_session(app: str = "ordermill", master: str | None = None) -> SparkSes
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Shuffle partitions for a job reading ``input_bytes`` on ``cores`` executor cores."""
+    by_size = -(-input_bytes // SHUFFLE_INPUT_BYTES_PER_PARTITION)
+    return min(MAX_SHUFFLE_PARTITIONS, max(cores * SHUFFLE_PARTITIONS_PER_CORE, by_size))
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> int:
+    """Set the shuffle partition count from the size of ``data_dir``, unless the user already set it.
+
+    Returns the count in effect.  The size comes from the file system's content
+    summary of the folder, so no file is opened.
+    """
+    conf = spark.sparkContext.getConf()
+    if conf.contains(SHUFFLE_PARTITIONS_KEY):
+        return int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    n = shuffle_partitions_for(fs.getContentSummary(path).getLength(), spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS_KEY, str(n))
+    return n
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``; raises when unset."""
     value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
