@@ -25,8 +25,19 @@ class NoSharedStorage(RuntimeError):
     """Neither a warehouse folder nor a checkpoint folder is configured."""
 
 
+# Streaming state (one entry per courier, member, hour, and per order id for
+# de-duplicating re-sent dispatch rows) grows with the data, so it lives in
+# RocksDB on executor disk rather than on the JVM heap, and each micro-batch
+# uploads only its changes to the checkpoint.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app: str = "ordermill", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution on and the UI off, for command-line runs."""
+    """A session for command-line runs: adaptive execution on, RocksDB stream state, the UI off."""
     builder = (
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
@@ -34,6 +45,8 @@ def build_session(app: str = "ordermill", master: str | None = None) -> SparkSes
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    for key, value in STATE_STORE_SETTINGS.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
