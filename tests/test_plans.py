@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ordermill import jobs
+from ordermill.operators.prepare import clean_dispatch
+from ordermill.plans import loyalty, profiles
 from ordermill.plans.oracle import oracle_queries
+from ordermill.sources.tables import Tables
 
 from conftest import data_dir
 
@@ -14,11 +17,25 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# Reports whose job publishes its result; their plans are checked on the frame before publishing.
+BEFORE_PUBLISHING = {
+    "customer_loyalty_summary": lambda t: loyalty.customer_loyalty_summary(t.sales, t.menu, t.members),
+    "order_fulfilment_facts": lambda t: profiles.order_fulfilment_facts(t.order_lines, clean_dispatch(t.runner_orders)),
+}
+
+
+def report_frame(spark, name: str):
+    """The report's frame over the smallest sample; skips loaders, merges and streams."""
+    if name in BEFORE_PUBLISHING:
+        return BEFORE_PUBLISHING[name](Tables(spark, data_dir("sf0.001")))
+    if name.startswith(("stream_", "load_", "merge_", "clean_")):
+        pytest.skip("publishes a table; its plan is a scan of the published snapshot")
+    return getattr(jobs, name)(spark, data_dir("sf0.001"))
+
+
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_no_python_evaluation_in_reports(spark, name):
-    if name.startswith(("stream_", "load_", "merge_", "clean_")) or name in ("customer_loyalty_summary", "order_fulfilment_facts"):
-        pytest.skip("publishes a table; its plan is a scan of the published snapshot")
-    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    plan = plan_of(report_frame(spark, name))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -55,9 +72,7 @@ def _outer_joins_over_raw_rows(node) -> list[str]:
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_raw_rows_are_aggregated_before_unsplittable_join_sides(spark, name):
-    if name.startswith(("stream_", "load_", "merge_", "clean_")) or name in ("customer_loyalty_summary", "order_fulfilment_facts"):
-        pytest.skip("publishes a table; its plan is a scan of the published snapshot")
-    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    plan = report_frame(spark, name)._jdf.queryExecution().optimizedPlan()
     assert _outer_joins_over_raw_rows(plan) == []
 
 
