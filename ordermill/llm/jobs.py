@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.llm import simhash
+from ordermill.llm import secrets, simhash
 from ordermill.sources.tables import table_path
 
 
@@ -12,6 +12,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, live ones told apart from examples copied under many sources."""
+    return secrets.scan_secrets(_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
