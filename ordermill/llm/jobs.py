@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermill.llm import secrets, simhash
+from ordermill.llm import decontaminate, language_id, packing, secrets, simhash, toxicity
 from ordermill.sources.tables import table_path
 
 
@@ -12,6 +13,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: one of ``parts`` parts by a checksum of its id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part, F.lit(False))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, live ones told apart from examples copied under many sources."""
     return secrets.scan_secrets(_table(spark, data_dir, "documents"))
@@ -20,3 +26,29 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences with sources and copies kept apart."""
+    return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids is never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    unseen = held_out(4, 2)
+    found = language_id.identify(docs, language_id.train(docs.where(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score", "confident")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of the item they hold."""
+    return decontaminate.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity and offending sentences of every document; a fifth of the ids is never learned from."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    unseen = held_out(5, 0)
+    found = toxicity.score_documents(docs, toxicity.train(docs, labels.where(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), "score", "predicted", "offending")
