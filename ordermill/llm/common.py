@@ -66,3 +66,8 @@ def word_blocks(text: bytes, block_bytes: int = WORD_BLOCK_BYTES) -> Iterator[li
 def fold_case(text: bytes) -> bytes:
     """Lower-case A-Z in UTF-8 text; other letters stay."""
     return text.lower()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for a broadcast join where it has at most ``max_rows`` narrow rows; else Spark shuffles both sides."""
+    return F.broadcast(df) if df.count() <= max_rows else df

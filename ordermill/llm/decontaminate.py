@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import durable, text_table, word_blocks
+from ordermill.llm.common import broadcast_if_small, durable, text_table, word_blocks
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -204,4 +204,4 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     key = F.xxhash64(id_col, text_col)
     keyed = docs.select(key.alias("_key"), F.col(text_col).alias("text"))
     bad = durable(contained_items(keyed, benchmark, id_col="_key").select(F.col("doc_id").alias("_key")).distinct())
-    return docs.join(bad, key == F.col("_key"), "left_anti")
+    return docs.join(broadcast_if_small(bad), key == F.col("_key"), "left_anti")

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontaminate, language_id, packing, secrets, simhash, toxicity
+from ordermill.llm import (
+    decontaminate,
+    language_id,
+    language_model,
+    main_text,
+    packing,
+    secrets,
+    simhash,
+    top_products,
+    toxicity,
+    warc,
+)
 from ordermill.sources.tables import table_path
 
 
@@ -28,6 +39,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page written to archives and read back as one capture."""
+    return warc.archive_round_trip(spark, _table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth embedding, out of all embeddings."""
+    return top_products.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids is never learned from."""
+    unseen = held_out(7, 2)
+    scores = language_model.score_texts(_table(spark, data_dir, "documents"), ~unseen)
+    return scores.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences with sources and copies kept apart."""
     return packing.pack(_table(spark, data_dir, "documents"))
@@ -46,9 +79,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Model:
+    """The toxicity model of a data folder's labels; a fifth of the ids is never learned from."""
+    return toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out(5, 0)))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity and offending sentences of every document; a fifth of the ids is never learned from."""
-    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    unseen = held_out(5, 0)
-    found = toxicity.score_documents(docs, toxicity.train(docs, labels.where(~unseen)))
-    return found.select("doc_id", unseen.alias("held_out"), "score", "predicted", "offending")
+    """Toxicity and offending sentences of every document."""
+    docs = _table(spark, data_dir, "documents")
+    found = toxicity.score_documents(docs, toxicity_model(spark, docs, data_dir))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted", "offending")

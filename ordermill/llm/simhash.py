@@ -232,3 +232,22 @@ def near_duplicate_groups(
     return marked.join(groups, "fp").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with a single row of each near-duplicate group; the others go.
+
+    Rows are told apart by id and text, and of repeated rows one counts.  All
+    empty texts are one group.
+    """
+    key = F.xxhash64(id_col, text_col)
+    groups = near_duplicate_groups(docs.select(key.alias("_id"), F.col(text_col).alias("_text")), "_id", "_text",
+                                   shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

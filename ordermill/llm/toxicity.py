@@ -167,3 +167,15 @@ def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_
     return text_table(docs, id_col, text_col).mapInArrow(
         run, "doc_id long, score double, predicted int, offending array<struct<start: long, end: long, score: double>>"
     )
+
+
+def without_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that are more likely toxic than not; NULL and empty texts stay."""
+
+    @F.arrow_udf("boolean")
+    def toxic(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = model.scorer()
+        for texts in batches:
+            yield pa.array([score(t.as_py() or "")[0] >= 0.5 for t in texts], pa.bool_())
+
+    return docs.where(~toxic(F.col(text_col)))
