@@ -17,9 +17,9 @@ from ordermill.functions.text import col_of, is_no_value
 DISTANCE_UNIT = "km"
 DURATION_UNIT = "min"
 
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_WHOLE = r"^[+-]?[0-9]+$"
-_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+_WHOLE = r"^[+-]?[0-9]+\z"
+_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _before_unit(c: Column, unit: str) -> Column:

@@ -17,7 +17,8 @@ NO_VALUE_TEXTS = ("", "null")
 # Separator of the topping id lists, matched literally (it holds no regex metacharacter).
 LIST_SEPARATOR = ", "
 
-_DIGITS = r"^[0-9]+$"
+# \z is the very end of the text; $ would also match before a final newline.
+DIGITS = r"^[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -49,7 +50,7 @@ def list_tokens(c: Column | str) -> Column:
 
 def is_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return col_of(c).rlike(_DIGITS)
+    return col_of(c).rlike(DIGITS)
 
 
 def token_id(c: Column | str) -> Column:
@@ -61,4 +62,4 @@ def token_id(c: Column | str) -> Column:
 def list_ids(c: Column | str) -> Column:
     """Array of the digit-only tokens of a list as ints, in list order, repeats kept."""
     toks = list_tokens(c)
-    return F.transform(F.filter(toks, lambda t: t.rlike(_DIGITS)), lambda t: t.try_cast("int"))
+    return F.transform(F.filter(toks, lambda t: t.rlike(DIGITS)), lambda t: t.try_cast("int"))

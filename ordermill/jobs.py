@@ -331,7 +331,7 @@ def delivery_duration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return models.cancellation_risk_scores(t.order_lines, _dispatch(t))
+    return models.cancellation_risk_scores(t.order_lines, _dispatch(t), t.dispatch_context)
 
 
 # Ingredient reports.
@@ -435,24 +435,31 @@ def _publish_all(spark: SparkSession, data_dir: str, reports: dict[str, DataFram
 
 
 def loyalty_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the loyalty tables, publish the clean sales, then every loyalty report built on them.
+    """Validate the loyalty tables, publish the clean sales, then every loyalty report.
 
-    Reports read the published clean sales, which cuts the lineage back to the
-    raw files.  Returns one row per published report: name, snapshot path, rows.
+    A repeated menu product or loyalty card stops the run before anything is
+    published.  The reports count all raw sales, those without a card, date or
+    product included, just as the single report jobs do.  Returns one row per
+    published report: name, snapshot path, rows.
     """
     t = Tables(spark, data_dir)
-    sales = loaders.load_restaurant_sales(t.sales, output_dir(spark, data_dir, "clean_sales"))
-    menu, members = t.menu, t.members
+    sales, menu, members = t.sales, t.menu, t.members
+    loaders.require_unique(menu, "product_id", "menu")
+    loaders.require_unique(members, "customer_id", "loyalty_members")
+    loaders.load_restaurant_sales(sales, output_dir(spark, data_dir, "clean_sales"))
     reports = {
         "customer_spend": loyalty.customer_spend(sales, menu),
         "customer_visit_days": loyalty.customer_visit_days(sales),
         "first_purchase": loyalty.first_purchase(sales, menu),
         "product_popularity": loyalty.product_popularity(sales, menu),
+        "most_purchased_product": loyalty.most_purchased_product(sales, menu),
+        "approx_customer_visit_days": models.approx_customer_visit_days(sales),
         "favourite_product": loyalty.favourite_product(sales, menu),
         "first_purchase_after_join": loyalty.first_purchase_after_join(sales, menu, members),
         "first_purchase_as_member": loyalty.first_purchase_as_member(sales, menu, members),
         "last_purchase_before_join": loyalty.last_purchase_before_join(sales, menu, members),
         "pre_membership_spend": loyalty.pre_membership_spend(sales, menu, members),
+        "pre_membership_totals": loyalty.pre_membership_totals(sales, menu, members),
         "points_by_product": loyalty.points_by_product(sales, menu),
         "points_by_customer": loyalty.points_by_customer(sales, menu),
         "member_promo_points": loyalty.member_promo_points(sales, menu, members),
@@ -473,6 +480,20 @@ def delivery_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     dispatch = loaders.load_dispatch(t.runner_orders, output_dir(spark, data_dir, "dispatch"))
     raw_lines = lines.drop("has_change", "has_both")
     reports = {
+        "items_ordered": orders.items_ordered(raw_lines),
+        "unique_orders": orders.unique_orders(raw_lines),
+        "approx_unique_orders": models.approx_unique_orders(raw_lines),
+        "delivered_order_count": orders.delivered_order_count(dispatch),
+        "dispatched_items_by_type": orders.dispatched_items_by_type(raw_lines, dispatch),
+        "largest_delivered_order": orders.largest_delivered_order(raw_lines, dispatch),
+        "delivered_with_both_changes": orders.delivered_with_both_changes(raw_lines, dispatch),
+        "orders_by_weekday": orders.orders_by_weekday(raw_lines),
+        "volume_by_weekday_hour": orders.volume_by_weekday_hour(raw_lines),
+        "order_fulfilment_facts": profiles.order_fulfilment_facts(raw_lines, dispatch),
+        "delivery_minutes_percentiles": delivery.delivery_minutes_percentiles(dispatch),
+        "delivery_duration_fit": models.delivery_duration_fit(dispatch),
+        "prep_time_size_correlation": models.prep_time_size_correlation(raw_lines, dispatch),
+        "order_line_topping_names": ingredients.order_line_topping_names(t.order_lines, t.toppings),
         "delivered_orders_by_runner": orders.delivered_orders_by_runner(dispatch),
         "delivered_items_by_type": orders.delivered_items_by_type(raw_lines, dispatch),
         "customer_item_mix": orders.customer_item_mix(raw_lines),

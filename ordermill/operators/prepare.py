@@ -23,14 +23,13 @@ from ordermill.functions import (
     distance_km,
     duration_min,
     is_cancelled,
-    list_ids,
     list_tokens,
     nullify_no_value,
     seconds_between,
     token_id,
     wall_clock_time,
 )
-from ordermill.operators.lookup import MAX_LOOKUP_ROWS, fits_in_map, lookup_map, resolve_tokens
+from ordermill.operators.lookup import lookup_map, resolve_tokens
 
 
 def clean_order_lines(lines: DataFrame) -> DataFrame:
@@ -109,45 +108,17 @@ def topping_tokens(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame
 
 
 def with_topping_names(
-    df: DataFrame,
-    toppings: DataFrame,
-    columns: Sequence[str] = ("exclusions", "extras"),
-    max_lookup_rows: int = MAX_LOOKUP_ROWS,
+    df: DataFrame, toppings: DataFrame, columns: Sequence[str] = ("exclusions", "extras")
 ) -> DataFrame:
     """``df`` with an array ``<column>_names`` per list: the names of its resolving ids, in order.
 
-    The toppings table becomes an in-plan map after its size is checked, so each
-    row is resolved in place with no join and no shuffle.  A toppings table
-    beyond ``max_lookup_rows`` is resolved by a join on the exploded ids instead.
+    The toppings table becomes one map value, so each row is resolved in place
+    with no join and no shuffle.
     """
-    if fits_in_map(toppings, max_lookup_rows):
-        names = lookup_map(toppings, "topping_id", "topping_name", max_lookup_rows)
-        return df.withColumns({f"{c}_names": resolve_tokens(list_tokens(c), names) for c in columns})
-    return _names_by_join(df, toppings, columns)
-
-
-def _names_by_join(df: DataFrame, toppings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Join-based resolution for a toppings table too large for a map.
-
-    Every line gets a stable id first, materialised by a reliable checkpoint so
-    that recomputing a lost partition cannot renumber rows; the exploded ids are
-    joined to the toppings and regrouped on that id in list order.
-    """
-    keyed = df.withColumn("_line", F.monotonically_increasing_id()).checkpoint(eager=True)
-    out = keyed
-    lookup = toppings.select("topping_id", "topping_name")
-    for c in columns:
-        ids = keyed.select("_line", F.posexplode(list_ids(c)).alias("_pos", "topping_id"))
-        named = (
-            ids.join(lookup, "topping_id", "inner")
-            .groupBy("_line")
-            .agg(F.sort_array(F.collect_list(F.struct("_pos", "topping_name"))).alias("_named"))
-            .select("_line", F.col("_named.topping_name").alias(f"{c}_names"))
-        )
-        out = out.join(named, "_line", "left").withColumn(
-            f"{c}_names", F.coalesce(F.col(f"{c}_names"), F.array().cast("array<string>"))
-        )
-    return out.drop("_line")
+    named = df.withColumn("_toppings", lookup_map(toppings, "topping_id", "topping_name"))
+    return named.withColumns(
+        {f"{c}_names": resolve_tokens(list_tokens(c), F.col("_toppings")) for c in columns}
+    ).drop("_toppings")
 
 
 def pickup_latency(dispatch: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import seconds_between, week_label
-from ordermill.operators.prepare import delivered_orders, pickup_latency
+from ordermill.operators.prepare import delivered_orders, order_headers, pickup_latency
 
 # Relative rank error of the per-courier quantile sketches (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -113,12 +113,13 @@ def runner_scorecard(runners: DataFrame, dispatch: DataFrame, lines: DataFrame)
     """One row per known courier: volume, success, distance, speed and mean pickup delay.
 
     Couriers come from the courier list and from dispatch; the per-courier
-    figures are one aggregate over dispatch joined with the pickup latency per
-    order, both keyed by order_id, then joined to the courier list.
+    figures are one aggregate over dispatch joined once with the order headers,
+    both keyed by order_id, then joined to the courier list.
     """
     delivered = ~F.col("cancelled")
-    latency = pickup_latency(dispatch, lines).select("order_id", "time_taken_seconds")
-    per_order = dispatch.join(latency, "order_id", "left")
+    per_order = dispatch.join(order_headers(lines), "order_id", "left").withColumn(
+        "time_taken_seconds", seconds_between("order_time", "pickup_time")
+    )
     speed = F.when(
         delivered & (F.col("duration_min") != 0), F.col("distance_km") * 60 / F.col("duration_min")
     )

@@ -89,12 +89,29 @@ def delivery_duration_fit(dispatch: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_features(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
-    """One row per dispatched order with lines: features known when the order is placed, and the label.
+# Orders fall into ten folds by a hash of their id; the model learns from the first eight.
+FOLDS = 10
+TRAINING_FOLDS = 8
+# A courier's cancellation rate starts from the overall rate, weighted like this many orders.
+PRIOR_ORDERS = 20
+
+
+def courier_totals(dispatch: DataFrame) -> DataFrame:
+    """Dispatched and cancelled orders of each courier per training fold; ``dispatch`` has a ``fold``."""
+    folds = range(TRAINING_FOLDS)
+    return dispatch.where(F.col("fold") < TRAINING_FOLDS).groupBy("runner_id").agg(
+        F.array(*(F.count_if(F.col("fold") == k) for k in folds)).alias("fold_orders"),
+        F.array(*(F.count_if((F.col("fold") == k) & F.col("cancelled")) for k in folds)).alias("fold_cancelled"),
+    )
+
+
+def cancellation_features(lines: DataFrame, dispatch: DataFrame, context: DataFrame, seed: int = 7) -> DataFrame:
+    """One row per dispatched order with lines: what is known when a courier is asked, and the label.
 
-    Features: pizzas, changed pizzas, distinct pizza types, hour and weekday of
-    the order, and the courier's share of cancelled orders among its other
-    dispatches (a leave-one-out rate, so an order never sees its own label).
+    The courier's cancellation rate comes from the training folds other than the
+    order's own, so neither its own outcome nor that of an order kept for
+    testing enters it.  The courier totals are checkpointed first: a fleet
+    courier's orders then meet them in a join that Spark can split.
     """
     changed = nullify_no_value("exclusions").isNotNull() | nullify_no_value("extras").isNotNull()
     per_order = lines.groupBy("order_id").agg(
@@ -103,35 +120,63 @@ def cancellation_features(lines: DataFrame, dispatch: DataFrame) -> DataFrame:
         F.count_distinct("pizza_id").alias("pizza_types"),
         F.min("order_time").alias("order_time"),
     )
-    runner_stats = dispatch.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("_runner_orders"), F.count_if("cancelled").alias("_runner_cancelled")
+    sent = dispatch.select("order_id", "runner_id", "cancelled").withColumn(
+        "fold", F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(FOLDS)).cast("int")
     )
-    label = F.col("cancelled").cast("double")
-    others = F.col("_runner_orders") - 1
-    rate = F.when(others > 0, (F.col("_runner_cancelled") - label) / others).otherwise(F.lit(0.0))
+    totals = courier_totals(sent).checkpoint(eager=True)
+
+    def total(counts: str):
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda s, x: s + x)
+
+    overall = totals.agg(F.coalesce(F.sum(total("fold_cancelled")) / F.sum(total("fold_orders")), F.lit(0.0))).scalar()
+
+    def others(counts: str):
+        own = F.when(F.col("fold") < TRAINING_FOLDS, F.get(counts, F.col("fold"))).otherwise(0)
+        return F.coalesce(total(counts) - own, F.lit(0))
+
+    rate = (others("fold_cancelled") + F.col("_overall") * PRIOR_ORDERS) / (others("fold_orders") + PRIOR_ORDERS)
+
+    def number(c, missing: float = 0.0):
+        return F.coalesce(c.cast("double"), F.lit(missing))
+
+    pay = F.lower("payment")
     return (
-        per_order.join(dispatch.select("order_id", "runner_id", "cancelled"), "order_id", "inner")
-        .join(runner_stats, "runner_id", "left")
+        per_order.join(sent, "order_id", "inner")
+        .join(context, "order_id", "left")
+        .join(totals, "runner_id", "left")
+        .withColumn("_overall", overall)
         .select(
             "order_id",
-            label.alias("label"),
-            F.col("pizzas").cast("double").alias("pizzas"),
-            F.col("changed").cast("double").alias("changed"),
-            F.col("pizza_types").cast("double").alias("pizza_types"),
+            F.col("cancelled").cast("double").alias("label"),
+            (F.col("fold") < TRAINING_FOLDS).alias("in_training"),
+            *(F.col(c).cast("double").alias(c) for c in ("pizzas", "changed", "pizza_types")),
             F.hour("order_time").alias("hour"),
             weekday_sunday0("order_time").alias("weekday"),
-            F.coalesce(rate, F.lit(0.0)).alias("runner_cancel_rate"),
+            rate.alias("runner_cancel_rate"),
+            number(F.col("quoted_minutes")).alias("quoted_minutes"),
+            F.col("quoted_minutes").isNull().cast("double").alias("no_quote"),
+            number(F.col("waiting_orders")).alias("waiting_orders"),
+            F.col("waiting_orders").isNull().cast("double").alias("no_queue"),
+            number(pay == "cash").alias("cash"),
+            number(pay == "voucher").alias("voucher"),
+            number(~F.col("known_address")).alias("new_address"),
         )
     )
 
 
+NUMBERS = (
+    "pizzas", "changed", "pizza_types", "runner_cancel_rate", "quoted_minutes", "no_quote", "waiting_orders", "no_queue",
+    "cash", "voucher", "new_address",
+)
+
+
 def cancellation_model(train: DataFrame, max_iter: int = 25, reg: float = 0.01) -> PipelineModel:
     """Fit the logistic-regression pipeline on rows from :func:`cancellation_features`."""
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["pizzas", "changed", "pizza_types", "runner_cancel_rate", "hour_vec", "weekday_vec"],
+                inputCols=[*NUMBERS, "hour_vec", "weekday_vec"],
                 outputCol="features",
             ),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
@@ -140,7 +185,7 @@ def cancellation_model(train: DataFrame, max_iter: int = 25, reg: float = 0.01)
     return pipeline.fit(train)
 
 
-def cancellation_risk_scores(lines: DataFrame, dispatch: DataFrame, seed: int = 7) -> DataFrame:
+def cancellation_risk_scores(lines: DataFrame, dispatch: DataFrame, context: DataFrame, seed: int = 7) -> DataFrame:
     """Probability of cancellation for every dispatched order with lines.
 
     The model is trained on a hash-selected 80% of orders and applied to all of
@@ -149,11 +194,7 @@ def cancellation_risk_scores(lines: DataFrame, dispatch: DataFrame, seed: int =
     folder (a reliable checkpoint), so fitting and scoring do not recompute the
     joins behind them and a lost executor does not lose them.
     """
-    feats = (
-        cancellation_features(lines, dispatch)
-        .withColumn("in_training", F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(10)) < 8)
-        .checkpoint(eager=True)
-    )
+    feats = cancellation_features(lines, dispatch, context, seed).checkpoint(eager=True)
     model = cancellation_model(feats.where("in_training"))
     scored = model.transform(feats)
     return scored.select(

@@ -17,6 +17,7 @@ from ordermill.functions import (
     distance_km,
     duration_min,
     is_cancelled,
+    is_digits,
     is_no_value,
     is_unreadable,
     list_tokens,
@@ -109,15 +110,18 @@ def order_line_quality_report(
     lines: DataFrame, runner_orders: DataFrame, toppings: DataFrame, names: DataFrame
 ) -> DataFrame:
     """Nine counts of order lines with an empty list, a bad token, an unknown topping or pizza, or no dispatch."""
-    known_topping = lookup_map(toppings, "topping_id", "topping_id")
-    known_pizza = lookup_map(names, "pizza_id", "pizza_id")
+    known_topping, known_pizza = F.col("_toppings"), F.col("_pizzas")
+    looked_up = lines.withColumns({
+        "_toppings": lookup_map(toppings, "topping_id", "topping_id"),
+        "_pizzas": lookup_map(names, "pizza_id", "pizza_id"),
+    })
 
     def list_checks(c: str) -> list[Column]:
         toks = list_tokens(c)
-        bad = F.exists(toks, lambda t: ~t.rlike(r"^[0-9]+$"))
+        bad = F.exists(toks, lambda t: ~is_digits(t))
         unknown = F.exists(
             toks,
-            lambda t: t.rlike(r"^[0-9]+$")
+            lambda t: is_digits(t)
             & F.coalesce(~F.map_contains_key(known_topping, t.try_cast("int")), F.lit(True)),
         )
         return [
@@ -127,7 +131,7 @@ def order_line_quality_report(
         ]
 
     pid = F.col("pizza_id")
-    fields = lines.agg(
+    fields = looked_up.agg(
         *list_checks("exclusions"),
         *list_checks("extras"),
         F.count_if(pid.isNull()).alias("pizza_missing"),

@@ -12,12 +12,10 @@ WAREHOUSE_KEY = "ordermill.warehouse.dir"
 
 # Shuffle sizing for command-line runs: about this many input bytes per shuffle
 # partition (shuffled data is smaller after column pruning and partial
-# aggregation, and adaptive execution merges partitions that end up small), at
-# least three partitions per core, and no more than the cap, beyond which
-# map-by-reduce shuffle blocks get too many.
+# aggregation, and adaptive execution merges partitions that end up small), and
+# at least three partitions per core.
 SHUFFLE_INPUT_BYTES_PER_PARTITION = 1 << 30
 SHUFFLE_PARTITIONS_PER_CORE = 3
-MAX_SHUFFLE_PARTITIONS = 32_768
 SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 
@@ -55,7 +53,7 @@ def build_session(app: str = "ordermill", master: str | None = None) -> SparkSes
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
     """Shuffle partitions for a job reading ``input_bytes`` on ``cores`` executor cores."""
     by_size = -(-input_bytes // SHUFFLE_INPUT_BYTES_PER_PARTITION)
-    return min(MAX_SHUFFLE_PARTITIONS, max(cores * SHUFFLE_PARTITIONS_PER_CORE, by_size))
+    return max(cores * SHUFFLE_PARTITIONS_PER_CORE, by_size)
 
 
 def size_shuffles(spark: SparkSession, data_dir: str) -> int:

@@ -92,7 +92,8 @@ def load_order_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     return read_published(lines.sparkSession, table_dir)
 
 
-def _require_unique(df: DataFrame, key: str, table: str) -> None:
+def require_unique(df: DataFrame, key: str, table: str) -> None:
+    """Raise :class:`DuplicateKey` when a key of a lookup table repeats."""
     repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
     if repeated:
         raise DuplicateKey(f"{table}.{key} repeats: {[r[0] for r in repeated]}")
@@ -127,9 +128,9 @@ def catalog_issues(names: DataFrame, recipes: DataFrame, catalog: DataFrame) ->
 
 def load_pizza_catalog(names: DataFrame, recipes: DataFrame, toppings: DataFrame, table_dir: str) -> DataFrame:
     """Validate the catalogue keys, publish its issues and the resolved catalogue; return the catalogue."""
-    _require_unique(names, "pizza_id", "pizza_names")
-    _require_unique(recipes, "pizza_id", "pizza_recipes")
-    _require_unique(toppings, "topping_id", "pizza_toppings")
+    require_unique(names, "pizza_id", "pizza_names")
+    require_unique(recipes, "pizza_id", "pizza_recipes")
+    require_unique(toppings, "topping_id", "pizza_toppings")
     catalog = pizza_catalog(names, recipes, toppings)
     publish(catalog_issues(names, recipes, catalog), f"{table_dir}_issues")
     publish(catalog, table_dir)

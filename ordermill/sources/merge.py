@@ -13,6 +13,8 @@ in-place MERGE.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +23,26 @@ from ordermill.operators.prepare import typed_dispatch_rows
 from ordermill.operators.ranking import first_per_group
 from ordermill.sources.loaders import unreadable_dispatch_rows
 from ordermill.sources.schemas import DISPATCH, LOYALTY_MEMBERS
-from ordermill.sources.sinks import publish, read_published_or
+from ordermill.sources.sinks import latest_version, publish, read_published_or
 
 
 def _empty(df: DataFrame, schema) -> DataFrame:
     return df.sparkSession.createDataFrame([], schema)
 
 
+class StaleProgress(RuntimeError):
+    """A stream's progress is older than the table it writes, as after starting it with a new checkpoint."""
+
+
+def _same_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Rows of ``stored`` with (semi) or without (anti) their key in ``batch``; NULL keys equal each other."""
+    other = batch.select(*(F.col(k).alias(f"_{k}") for k in keys))
+    return stored.join(other, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys)), how)
+
+
 def merged_snapshot(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key is absent from ``batch``, plus ``batch``; ``batch`` holds one row per key."""
-    kept = stored.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch.select(*stored.columns))
+    return _same_key(stored, batch, keys, "left_anti").unionByName(batch.select(*stored.columns))
 
 
 def upsert(
@@ -40,22 +51,32 @@ def upsert(
     keys: Sequence[str],
     schema,
     version: int | None = None,
-) -> tuple[DataFrame, bool]:
-    """Merge ``batch`` (one row per key) into the keyed table at ``table_dir``.
+) -> DataFrame:
+    """Merge ``batch`` (one row per key) into the keyed table at ``table_dir`` and return the current table.
 
-    Returns the current table and whether a snapshot was written.  With
-    ``version`` (a stream's batch number plus one) the snapshot number is fixed,
-    so a replayed batch finds its snapshot committed and writes nothing.
+    With ``version`` (a stream's batch number plus one) the snapshot number is
+    fixed.  A replayed batch is merged again into the snapshot before it, so the
+    result replaces the first attempt.  A table with later snapshots belongs to
+    another run of the stream and stops the merge.
     """
     spark = batch.sparkSession
+    if version is not None and (latest_version(spark, table_dir) or 0) > version:
+        raise StaleProgress(f"{table_dir} has later snapshots than batch {version - 1}; start a new table or restore the checkpoint")
     stored = read_published_or(spark, table_dir, _empty(batch, schema), below=version)
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    if version is None:
-        changes = batch.exceptAll(stored.join(batch.select(*keys), list(keys), "left_semi"))
-        if changes.isEmpty():
-            return stored, False
-    publish(merged_snapshot(stored, batch, keys), table_dir, version)
-    return read_published_or(spark, table_dir, _empty(batch, schema)), True
+    if version is None and batch.exceptAll(_same_key(stored, batch, keys, "left_semi")).isEmpty():
+        return stored
+    publish(merged_snapshot(stored, batch, keys), table_dir, version, again=version is not None)
+    return read_published_or(spark, table_dir, _empty(batch, schema))
+
+
+def quarantine(rejected: DataFrame, table_dir: str) -> None:
+    """Add the ``rejected`` rows that are not there yet to ``<table_dir>_quarantine``."""
+    folder = f"{table_dir}_quarantine"
+    stored = read_published_or(rejected.sparkSession, folder, _empty(rejected, rejected.schema))
+    new = rejected.exceptAll(stored)
+    if not new.isEmpty():
+        publish(stored.unionByName(new), folder)
 
 
 def dispatch_batch(runner_orders: DataFrame) -> DataFrame:
@@ -65,10 +86,8 @@ def dispatch_batch(runner_orders: DataFrame) -> DataFrame:
 
 def merge_dispatch_updates(runner_orders: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
     """Upsert courier rows into the typed dispatch table keyed by order_id; quarantine unreadable rows."""
-    table, changed = upsert(dispatch_batch(runner_orders), table_dir, ["order_id"], DISPATCH, version)
-    if changed:
-        publish(unreadable_dispatch_rows(runner_orders), f"{table_dir}_quarantine", version)
-    return table
+    quarantine(unreadable_dispatch_rows(runner_orders), table_dir)
+    return upsert(dispatch_batch(runner_orders), table_dir, ["order_id"], DISPATCH, version)
 
 
 def enrolment_batch(members: DataFrame) -> DataFrame:
@@ -83,8 +102,5 @@ def enrolment_batch(members: DataFrame) -> DataFrame:
 
 def merge_member_enrollments(members: DataFrame, table_dir: str) -> DataFrame:
     """Upsert enrolment rows into the member table keyed by customer_id; reject NULL cards."""
-    table, changed = upsert(enrolment_batch(members), table_dir, ["customer_id"], LOYALTY_MEMBERS)
-    if changed:
-        rejected = members.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("customer_id"))
-        publish(rejected, f"{table_dir}_quarantine")
-    return table
+    quarantine(members.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("customer_id")), table_dir)
+    return upsert(enrolment_batch(members), table_dir, ["customer_id"], LOYALTY_MEMBERS)

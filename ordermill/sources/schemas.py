@@ -39,6 +39,14 @@ RUNNER_ORDERS = _schema(
     ("duration", _STR),
     ("cancellation", _STR),
 )
+# What the ordering app knew about an order when it was sent to a courier.
+DISPATCH_CONTEXT = _schema(
+    ("order_id", _LONG),
+    ("quoted_minutes", _INT),
+    ("waiting_orders", _INT),
+    ("payment", _STR),
+    ("known_address", T.BooleanType()),
+)
 RUNNERS = _schema(("runner_id", _LONG), ("registration_date", _DATE))
 PIZZA_NAMES = _schema(("pizza_id", _INT), ("pizza_name", _STR))
 PIZZA_RECIPES = _schema(("pizza_id", _INT), ("toppings", _STR))
@@ -60,6 +68,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "menu": MENU,
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
+    "dispatch_context": DISPATCH_CONTEXT,
     "runners": RUNNERS,
     "pizza_names": PIZZA_NAMES,
     "pizza_recipes": PIZZA_RECIPES,

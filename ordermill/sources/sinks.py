@@ -43,7 +43,9 @@ def _snapshots(spark: SparkSession, table_dir: str) -> dict[str, tuple[int, bool
 
 
 def _committed(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    return sorted((v, name) for name, (v, done) in _snapshots(spark, table_dir).items() if done)
+    """Committed snapshots by version, then by attempt: a longer name is a later attempt."""
+    found = [(v, name) for name, (v, done) in _snapshots(spark, table_dir).items() if done]
+    return sorted(found, key=lambda x: (x[0], len(x[1]), x[1]))
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
@@ -62,12 +64,12 @@ def latest_path(spark: SparkSession, table_dir: str, below: int | None = None) -
     return f"{table_dir.rstrip('/')}/{found[-1][1]}" if found else None
 
 
-def publish(df: DataFrame, table_dir: str, version: int | None = None) -> str:
+def publish(df: DataFrame, table_dir: str, version: int | None = None, again: bool = False) -> str:
     """Write ``df`` as snapshot ``version`` of ``table_dir`` (default: the next one); return its path.
 
     An existing folder is never overwritten.  When ``version`` is already
-    committed the write is skipped, which makes replaying a stream batch a no-op;
-    a folder left by a failed attempt is kept and the write goes to a retry folder.
+    committed the write is skipped, or with ``again`` goes to a retry folder that
+    readers prefer.  A folder left by a failed attempt is kept as well.
     """
     spark = df.sparkSession
     snaps = _snapshots(spark, table_dir)
@@ -75,7 +77,7 @@ def publish(df: DataFrame, table_dir: str, version: int | None = None) -> str:
         version = max([v for v, _ in snaps.values()], default=0) + 1
     base = f"v{version:06d}"
     for name, (v, done) in sorted(snaps.items()):
-        if v == version and done:
+        if v == version and done and not again:
             return f"{table_dir.rstrip('/')}/{name}"
     name, attempt = base, 0
     while name in snaps:

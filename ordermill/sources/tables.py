@@ -76,6 +76,10 @@ class Tables:
     def runner_orders(self) -> DataFrame:
         return self._read("runner_orders")
 
+    @cached_property
+    def dispatch_context(self) -> DataFrame:
+        return self._read("dispatch_context")
+
     @cached_property
     def runners(self) -> DataFrame:
         return self._read("runners")

@@ -6,8 +6,9 @@ table, so a stopped job resumes where it left off.
 
 * Aggregating jobs run in update mode and merge each micro-batch's changed
   groups into a keyed snapshot table in ``foreachBatch``.  The snapshot number
-  is the batch number plus one, so a batch replayed after a failure finds its
-  snapshot already committed and writes nothing: no row is lost or counted twice.
+  is the batch number plus one.  A batch replayed after a failure is merged again
+  into the snapshot before it and replaces its first attempt: no row is lost or
+  counted twice, and the stream's state is rebuilt with it.
 * Late rows count whatever their delay, so the aggregations keep their state
   without a watermark.  That state holds one entry per group (hour, courier,
   member); de-duplicating re-sent dispatch rows holds one entry per order id.
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions import list_tokens
-from ordermill.operators.lookup import MAX_LOOKUP_ROWS, lookup_map, resolve_tokens
+from ordermill.operators.lookup import lookup_map, resolve_tokens
 from ordermill.plans.ingredients import EXCLUDE_WORD, EXTRA_WORD, NAME_SEPARATOR
 from ordermill.plans.loyalty import BONUS_PRODUCT_ID, MULTIPLIER, POINTS_PER_UNIT, PROMO_CUTOFF, PROMO_DAYS
 from ordermill.sources.merge import dispatch_batch, upsert
@@ -176,18 +177,20 @@ def stream_member_promo_points(
     return _finish(q, once)
 
 
-def label_stream(lines: DataFrame, names: DataFrame, toppings: DataFrame, max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Kitchen labels of a stream of order lines; the pizza and topping tables are resolved as map literals."""
-    pizza = lookup_map(names, "pizza_id", "pizza_name", max_lookup_rows)
-    topping = lookup_map(toppings, "topping_id", "topping_name", max_lookup_rows)
+def label_stream(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Kitchen labels of a stream of order lines; the pizza and topping tables are resolved as map values."""
+    lines = lines.withColumns({
+        "_pizzas": lookup_map(names, "pizza_id", "pizza_name"),
+        "_toppings": lookup_map(toppings, "topping_id", "topping_name"),
+    })
 
     def part(word: str, column: str):
-        found = resolve_tokens(list_tokens(column), topping)
+        found = resolve_tokens(list_tokens(column), F.col("_toppings"))
         return F.when(F.size(found) > 0, F.concat(F.lit(f" - {word} "), F.array_join(found, NAME_SEPARATOR)))
 
     label = F.concat_ws(
         "",
-        F.coalesce(F.try_element_at(pizza, F.col("pizza_id")), F.lit("")),
+        F.coalesce(F.try_element_at("_pizzas", F.col("pizza_id")), F.lit("")),
         part(EXCLUDE_WORD, "exclusions"),
         part(EXTRA_WORD, "extras"),
     )

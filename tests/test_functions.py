@@ -15,6 +15,7 @@ from ordermill.functions import (
     nullify_no_value,
     padded_day_name,
     seconds_between,
+    token_id,
     wall_clock_time,
     week_label,
     weekday_sunday0,
@@ -126,3 +127,10 @@ def test_calendar(spark):
     assert [tuple(r) for r in out] == [("Sunday   ", 0), ("Wednesday", 3)]
     dates = spark.createDataFrame([(dt.date(2021, 1, 7),), (dt.date(2021, 1, 8),), (dt.date(2021, 12, 31),), (None,)], "d date")
     assert [r[0] for r in dates.select(week_label("d")).collect()] == ["Week01", "Week02", "Week53", "Week"]
+
+
+def test_text_ending_in_a_newline_is_no_value_of_any_kind(spark):
+    row = spark.range(1).select(
+        distance_km(F.lit("12.4\n")), duration_min(F.lit("25\n")), wall_clock_time(F.lit("2021-01-01 10:00:00\n")), token_id(F.lit("3\n"))
+    )
+    assert tuple(row.first()) == (None, None, None, None)

@@ -7,7 +7,7 @@ import collections
 import pytest
 
 import fixtures as fx
-from ordermill.operators.prepare import clean_dispatch, with_topping_names
+from ordermill.operators.prepare import clean_dispatch
 from ordermill.plans import ingredients, quality
 from ordermill.sources import schemas
 from ordermill.sources.loaders import DuplicateKey, catalog_issues, load_pizza_catalog, pizza_catalog
@@ -134,11 +134,19 @@ def test_ingredient_usage_matches_brute_force_on_odd_rows(spark):
     assert got == want
 
 
-def test_join_fallback_resolves_like_the_map(spark, t):
-    lines, tops, _, _ = t
-    by_map = sorted(tuple(r) for r in with_topping_names(lines, tops).collect())
-    by_join = sorted(tuple(r) for r in with_topping_names(lines, tops, max_lookup_rows=2).collect())
-    assert by_map == by_join
+def test_large_lookup_tables_resolve_in_place(spark):
+    tops = spark.range(20_000).selectExpr("cast(id as int) topping_id", "concat('t', id) topping_name")
+    names = spark.range(20_000).selectExpr("cast(id as int) pizza_id", "concat('p', id) pizza_name")
+    lines = spark.createDataFrame([(1, 1, 19_999, "3, 18000", "20000, 7", None)], schemas.CUSTOMER_ORDERS)
+    got = ingredients.order_line_labels(lines, names, tops).collect()
+    assert [r["pizza_ordered"] for r in got] == ["p19999 - Exlude t3, t18000 - Extra t7"]
+
+
+def test_an_id_that_ends_in_a_newline_is_junk(spark, t):
+    _, tops, names, _ = t
+    lines = spark.createDataFrame([(1, 1, 1, "3\n", "4, 5\n", None)], schemas.CUSTOMER_ORDERS)
+    assert ingredients.order_line_labels(lines, names, tops).collect()[0]["pizza_ordered"] == "Meatlovers - Extra Mushroom"
+    assert [r["topping_id"] for r in ingredients.order_line_topping_ids(lines).collect()] == [None, 4, None]
 
 
 def test_catalog_and_its_issues(spark, t):

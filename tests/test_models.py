@@ -9,6 +9,8 @@ import pytest
 
 from ordermill import jobs
 from ordermill.operators.prepare import clean_dispatch, order_headers
+from ordermill.plans import models
+from ordermill.sources import schemas
 from ordermill.sources.tables import Tables
 
 from conftest import data_dir
@@ -76,19 +78,31 @@ def test_approx_visit_days_within_five_percent(spark):
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
 
 
-def test_cancellation_scores_beat_the_base_rate_on_held_out_orders(spark):
-    scored = jobs.cancellation_risk_scores(spark, data_dir("sf0.01"))
-    rows = scored.collect()
-    assert all(0.0 <= r["cancel_probability"] <= 1.0 for r in rows)
-    assert len({r["order_id"] for r in rows}) == len(rows)
-    held = [r for r in rows if not r["in_training"]]
-    train = [r for r in rows if r["in_training"]]
-    base = sum(r["cancelled"] for r in train) / len(train)
+def auc(rows) -> float:
+    """Chance that a cancelled order scores higher than a delivered one."""
+    bad = np.array([r["cancel_probability"] for r in rows if r["cancelled"]])
+    good = np.sort([r["cancel_probability"] for r in rows if not r["cancelled"]])
+    return float((np.searchsorted(good, bad, "left") + np.searchsorted(good, bad, "right")).mean() / 2 / len(good))
 
-    def log_loss(p, y):
-        p = min(max(p, 1e-9), 1 - 1e-9)
-        return -(math.log(p) if y else math.log(1 - p))
 
-    model = sum(log_loss(r["cancel_probability"], r["cancelled"]) for r in held) / len(held)
-    constant = sum(log_loss(base, r["cancelled"]) for r in held) / len(held)
-    assert model <= constant + 1e-3
+def test_cancellation_scores_tell_held_out_orders_apart(spark):
+    rows = jobs.cancellation_risk_scores(spark, data_dir("sf0.01")).collect()
+    assert all(0.0 <= r["cancel_probability"] <= 1.0 for r in rows)
+    assert len({r["order_id"] for r in rows}) == len(rows)
+    assert auc([r for r in rows if not r["in_training"]]) > 0.6
+
+
+def test_cancellation_model_learns_a_courier_effect(spark):
+    # Made-up orders: couriers 0 to 9 cancel half of theirs, the others one in twenty.
+    orders = spark.range(8_000).selectExpr(
+        "id order_id", "id % 40 runner_id",
+        "pmod(hash(id), 100) < if(id % 40 < 10, 50, 5) cancelled",
+    )
+    lines = orders.selectExpr("order_id", "1L customer_id", "1 pizza_id", "cast(null as string) exclusions",
+                              "cast(null as string) extras", "timestamp_ntz '2021-01-01 12:00:00' order_time")
+    context = spark.createDataFrame([], schemas.DISPATCH_CONTEXT)
+    features = models.cancellation_features(lines, orders, context).checkpoint()
+    fitted = models.cancellation_model(features.where("in_training")).stages[-1]
+    assert fitted.coefficients[models.NUMBERS.index("runner_cancel_rate")] > 0
+    held = [r for r in models.cancellation_risk_scores(lines, orders, context).collect() if not r["in_training"]]
+    assert auc(held) > 0.7

@@ -77,8 +77,15 @@ def test_raw_rows_are_aggregated_before_unsplittable_join_sides(spark, name):
 
 
 def test_labels_never_shuffle_the_order_lines(spark):
-    plan = plan_of(jobs.order_line_labels(spark, data_dir("sf0.001")))
-    assert "Exchange" not in plan
+    """The only exchanges gather the two lookup tables, inside subqueries."""
+    df = jobs.order_line_labels(spark, data_dir("sf0.001"))
+    node = df._jdf.queryExecution().sparkPlan()
+    kinds = []
+    while node.children().size():
+        assert node.children().size() == 1
+        kinds.append(node.nodeName())
+        node = node.children().apply(0)
+    assert set(kinds) <= {"Project", "Filter", "ColumnarToRow"} and "parquet" in node.nodeName()
 
 
 def test_one_row_per_group_reports_use_aggregates_not_windows(spark):

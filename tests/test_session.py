@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ordermill.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions_for, size_shuffles
+from ordermill.session import shuffle_partitions_for, size_shuffles
 
 from conftest import data_dir
 
@@ -19,8 +19,8 @@ def test_partitions_grow_with_the_input():
     assert shuffle_partitions_for(5_000 * GIB + 1, 800) == 5_001
 
 
-def test_partitions_are_capped_for_very_large_inputs():
-    assert shuffle_partitions_for(100 * 1024 * GIB, 8_000) == MAX_SHUFFLE_PARTITIONS
+def test_partitions_keep_growing_for_very_large_inputs():
+    assert shuffle_partitions_for(100 * 1024 * GIB, 8_000) == 102_400
 
 
 def test_a_count_set_by_the_user_is_kept(spark):

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 import fixtures as fx
 from ordermill.operators.prepare import clean_dispatch
 from ordermill.plans import delivery, ingredients, loyalty
+from ordermill.sources import schemas
+from ordermill.sources.merge import StaleProgress
 from ordermill.sources.sinks import read_published
 from ordermill.streaming import jobs as streams
 
@@ -88,3 +93,54 @@ def test_label_sink_has_one_row_per_line_after_restart(spark, tmp_path):
     _land(lines.where("order_id > 2"), land, "part2")
     streams.stream_order_line_labels(spark, land, names, tops, out)
     assert _rows(spark.read.parquet(out)) == _rows(ingredients.order_line_labels(lines, names, tops))
+
+
+def test_couriers_without_id_stay_one_row(spark, tmp_path):
+    land, out = str(tmp_path / "landing"), str(tmp_path / "runners")
+    os.makedirs(land)
+    for k in (1, 2):
+        rows = [(k, None, "", "", "", None), (k + 10, 5, "", "", "", "gone")]
+        _land(spark.createDataFrame(rows, schemas.RUNNER_ORDERS), land, f"part{k}")
+        streams.stream_delivered_by_runner(spark, land, out)
+    assert _rows(read_published(spark, out)) == _rows(spark.createDataFrame([(None, 2, 2, 1.0), (5, 0, 2, 0.0)], streams.RUNNER_COUNTS_SCHEMA))
+
+
+def _stopped_before_commit(tmp_path, out: str, copy: str) -> str:
+    """A copy of a table and its progress as they are when a job stops between writing a batch and recording it."""
+    shutil.copytree(out, copy)
+    commits = os.path.join(f"{out}_checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    shutil.copytree(f"{out}_checkpoint", f"{copy}_checkpoint",
+                    ignore=lambda d, names: [n for n in names if d == commits and n in (last, f".{last}.crc")])
+    return copy
+
+
+@pytest.mark.parametrize("name", ["hourly", "runners", "points"])
+def test_first_restart_after_a_crash_is_exact(spark, tmp_path, name):
+    lines, raw, sales, menu, members = fx.order_lines(spark), fx.runner_orders(spark), fx.sales(spark), fx.menu(spark), fx.members(spark)
+    source, key, run = {
+        "hourly": (lines, "order_id", streams.stream_hourly_volume),
+        "runners": (raw, "order_id", streams.stream_delivered_by_runner),
+        "points": (sales, "product_id", lambda s, land, out: streams.stream_member_promo_points(s, land, menu, members, out)),
+    }[name]
+    land, out, whole = str(tmp_path / "landing"), str(tmp_path / name), str(tmp_path / "whole")
+    os.makedirs(land)
+    for k, part in enumerate((f"{key} <= 1", f"{key} = 2")):
+        _land(source.where(part), land, f"part{k}")
+        run(spark, land, out)
+    copy = _stopped_before_commit(tmp_path, out, str(tmp_path / "copy"))
+    _land(source.where(f"{key} > 2"), land, "part3")
+    run(spark, land, copy)
+    run(spark, land, whole)
+    assert _rows(read_published(spark, copy)) == _rows(read_published(spark, whole))
+
+
+def test_new_progress_over_an_old_table_stops(spark, tmp_path):
+    land, out = str(tmp_path / "landing"), str(tmp_path / "hourly")
+    os.makedirs(land)
+    for k in (1, 2):
+        _land(fx.order_lines(spark).where(f"order_id = {k}"), land, f"part{k}")
+        streams.stream_hourly_volume(spark, land, out)
+    shutil.copytree(out, str(tmp_path / "moved"))
+    with pytest.raises(Exception, match=StaleProgress.__name__):
+        streams.stream_hourly_volume(spark, land, str(tmp_path / "moved"))

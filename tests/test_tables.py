@@ -79,3 +79,17 @@ def test_member_merge_rejects_null_cards(spark, tmp_path):
     later = spark.createDataFrame([("B", dt.date(2021, 2, 1))], schemas.LOYALTY_MEMBERS)
     got = sorted(tuple(r) for r in merge_member_enrollments(later, table).collect())
     assert got == [("A", dt.date(2021, 1, 10)), ("B", dt.date(2021, 2, 1))]
+
+
+def test_a_resent_row_that_turns_unreadable_is_quarantined(spark, tmp_path):
+    table = str(tmp_path / "dispatch")
+
+    def merge(distance):
+        rows = spark.createDataFrame([(1, 1, "", distance, "", None)], schemas.RUNNER_ORDERS)
+        merge_dispatch_updates(rows, table)
+
+    merge(None)
+    merge("n/a")
+    merge("n/a")
+    assert committed_versions(spark, table) == [1]
+    assert [(r["distance"], r["reason"]) for r in read_published(spark, f"{table}_quarantine").collect()] == [("n/a", "distance")]
