@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import prepare
-from ordermill.plans import delivery, ingredients, loyalty, models, orders, profiles, quality
+from ordermill.plans import delivery, ingredients, loyalty, models, orders, profiles, quality, visits
 from ordermill.session import warehouse_dir
 from ordermill.sources import loaders, merge
 from ordermill.sources.sinks import publish, read_published
@@ -124,6 +124,19 @@ def approx_customer_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.approx_customer_visit_days(Tables(spark, data_dir).sales)
 
 
+def restaurant_sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sales fact table and publish it; a rerun publishes an identical snapshot."""
+    t = Tables(spark, data_dir)
+    out = output_dir(spark, data_dir, "restaurant_sales_facts")
+    publish(visits.restaurant_sales_facts(t.sales, t.menu, t.members), out)
+    return read_published(spark, out)
+
+
+def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return visits.member_cohort_retention(t.sales, t.members, t.menu)
+
+
 def load_restaurant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loaders.load_restaurant_sales(t.sales, output_dir(spark, data_dir, "clean_sales"))
@@ -465,6 +478,8 @@ def loyalty_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_promo_points": loyalty.member_promo_points(sales, menu, members),
         "member_points_with_prejoin": loyalty.member_points_with_prejoin(sales, menu, members),
         "customer_loyalty_summary": loyalty.customer_loyalty_summary(sales, menu, members),
+        "restaurant_sales_facts": visits.restaurant_sales_facts(sales, menu, members),
+        "member_cohort_retention": visits.member_cohort_retention(sales, members, menu),
     }
     return _publish_all(spark, data_dir, reports)
 

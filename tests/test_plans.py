@@ -6,7 +6,7 @@ import pytest
 
 from ordermill import jobs
 from ordermill.operators.prepare import clean_dispatch
-from ordermill.plans import loyalty, profiles
+from ordermill.plans import loyalty, profiles, visits
 from ordermill.plans.oracle import oracle_queries
 from ordermill.sources.tables import Tables
 
@@ -20,6 +20,7 @@ def plan_of(df) -> str:
 # Reports whose job publishes its result; their plans are checked on the frame before publishing.
 BEFORE_PUBLISHING = {
     "customer_loyalty_summary": lambda t: loyalty.customer_loyalty_summary(t.sales, t.menu, t.members),
+    "restaurant_sales_facts": lambda t: visits.restaurant_sales_facts(t.sales, t.menu, t.members),
     "order_fulfilment_facts": lambda t: profiles.order_fulfilment_facts(t.order_lines, clean_dispatch(t.runner_orders)),
 }
 
