@@ -409,7 +409,7 @@ def stream_delivered_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dispatch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, data_dir, "stream_dispatch")
     streams.stream_dispatch_upsert(spark, table_path(data_dir, "runner_orders"), out)
-    return streams.read_result(spark, out)
+    return streams.read_dispatch(spark, out)
 
 
 def stream_member_promo_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Upserts into keyed snapshot tables.
-
-``upsert`` computes the next snapshot of a keyed table as the stored rows whose
-key is not in the batch, plus the batch (one row per key).  Both sides are
-hash-partitioned on the key for the anti join; the batch is broadcast instead
-when Spark measures it small.  The new snapshot is published only when the
-batch changes something, so re-running a merge on the same input writes
-nothing.  Each merge rewrites the table once: fine for daily batches; a stream
-with tiny micro-batches over a huge table would want a table format with
-in-place MERGE.
+"""Merges into keyed tables, one row per key.
+
+``upsert`` rewrites the whole table as a new snapshot.  That suits results that
+stay small, such as one row per hour, courier or member.
+
+``append_changes`` suits tables that grow with the business, such as dispatch
+rows: a merge writes only its own rows, ``read_current`` takes the newest row of
+each key, and now and then the changes are folded into a full snapshot.
+
+Neither writes anything when a merge is run again on the same input.
 """
 
 from __future__ import annotations
@@ -16,14 +16,24 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.prepare import typed_dispatch_rows
 from ordermill.operators.ranking import first_per_group
 from ordermill.sources.loaders import unreadable_dispatch_rows
 from ordermill.sources.schemas import DISPATCH, LOYALTY_MEMBERS
-from ordermill.sources.sinks import latest_version, publish, read_published_or
+from ordermill.sources.sinks import (
+    SNAPSHOT_OF_FILE,
+    committed_paths,
+    committed_versions,
+    latest_version,
+    publish,
+    read_published_or,
+)
+
+# After so many merges their rows are folded into a full snapshot.
+CHANGES_PER_SNAPSHOT = 50
 
 
 def _empty(df: DataFrame, schema) -> DataFrame:
@@ -70,6 +80,46 @@ def upsert(
     return read_published_or(spark, table_dir, _empty(batch, schema))
 
 
+def _changes_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_changes"
+
+
+def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], schema, below: int | None = None) -> DataFrame:
+    """The newest row of each key: the last full snapshot and the changes after it (older than ``below`` when given)."""
+    full = committed_paths(spark, table_dir)
+    base = max(full, default=0)
+    later = {v: p for v, p in committed_paths(spark, _changes_dir(table_dir)).items() if v > base and (below is None or v < below)}
+    paths = [*([full[base]] if full else []), *later.values()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    version = F.regexp_extract("_metadata.file_path", SNAPSHOT_OF_FILE, 1).cast("bigint")
+    rows = spark.read.schema(schema).parquet(*paths).withColumn("_version", version)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*(f.name for f in schema.fields)), "_version").alias("_row"))
+    return newest.select("_row.*")
+
+
+def append_changes(batch: DataFrame, table_dir: str, keys: Sequence[str], schema, version: int | None = None) -> DataFrame:
+    """Merge ``batch`` (one row per key) by writing its rows only; return the current table.
+
+    ``version`` works as for :func:`upsert`.
+    """
+    spark = batch.sparkSession
+    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    written, full = committed_versions(spark, _changes_dir(table_dir)), latest_version(spark, table_dir) or 0
+    newest = max([full, *written])
+    if version is not None and newest > version:
+        raise StaleProgress(f"{table_dir} has later changes than batch {version - 1}; start a new table or restore the checkpoint")
+    if version is None:
+        current = read_current(spark, table_dir, keys, schema)
+        if batch.exceptAll(_same_key(current, batch, keys, "left_semi")).isEmpty():
+            return current
+    waiting = [v for v in written if v > full and v != version]
+    if len(waiting) >= CHANGES_PER_SNAPSHOT:
+        publish(read_current(spark, table_dir, keys, schema, below=version), table_dir, waiting[-1])
+    publish(batch, _changes_dir(table_dir), newest + 1 if version is None else version, again=version is not None)
+    return read_current(spark, table_dir, keys, schema)
+
+
 def quarantine(rejected: DataFrame, table_dir: str) -> None:
     """Add the ``rejected`` rows that are not there yet to ``<table_dir>_quarantine``."""
     folder = f"{table_dir}_quarantine"
@@ -87,7 +137,7 @@ def dispatch_batch(runner_orders: DataFrame) -> DataFrame:
 def merge_dispatch_updates(runner_orders: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
     """Upsert courier rows into the typed dispatch table keyed by order_id; quarantine unreadable rows."""
     quarantine(unreadable_dispatch_rows(runner_orders), table_dir)
-    return upsert(dispatch_batch(runner_orders), table_dir, ["order_id"], DISPATCH, version)
+    return append_changes(dispatch_batch(runner_orders), table_dir, ["order_id"], DISPATCH, version)
 
 
 def enrolment_batch(members: DataFrame) -> DataFrame:

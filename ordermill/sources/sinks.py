@@ -19,6 +19,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6,})(-r\d+)?$")
+# Finds the snapshot number in the path of one of its data files.
+SNAPSHOT_OF_FILE = r"/v([0-9]{6,})(?:-r[0-9]+)?/[^/]*$"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -53,6 +55,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted({v for v, _ in _committed(spark, table_dir)})
 
 
+def committed_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Snapshot number -> path of its last committed attempt, ascending."""
+    return {v: f"{table_dir.rstrip('/')}/{name}" for v, name in _committed(spark, table_dir)}
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     versions = committed_versions(spark, table_dir)
     return versions[-1] if versions else None

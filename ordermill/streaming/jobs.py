@@ -29,7 +29,7 @@ from ordermill.functions import list_tokens
 from ordermill.operators.lookup import lookup_map, resolve_tokens
 from ordermill.plans.ingredients import EXCLUDE_WORD, EXTRA_WORD, NAME_SEPARATOR
 from ordermill.plans.loyalty import BONUS_PRODUCT_ID, MULTIPLIER, POINTS_PER_UNIT, PROMO_CUTOFF, PROMO_DAYS
-from ordermill.sources.merge import dispatch_batch, upsert
+from ordermill.sources.merge import append_changes, dispatch_batch, read_current, upsert
 from ordermill.sources.schemas import CUSTOMER_ORDERS, DISPATCH, RESTAURANT_SALES, RUNNER_ORDERS
 from ordermill.sources.sinks import read_published
 
@@ -122,10 +122,10 @@ def stream_delivered_by_runner(spark: SparkSession, source: str, table_dir: str,
 
 
 def stream_dispatch_upsert(spark: SparkSession, source: str, table_dir: str, once: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Upsert each micro-batch of courier rows into the typed dispatch table ``table_dir``."""
+    """Merge each micro-batch of courier rows into the typed dispatch table ``table_dir``, writing only its rows."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(dispatch_batch(batch), table_dir, ["order_id"], DISPATCH, version=batch_id + 1)
+        append_changes(dispatch_batch(batch), table_dir, ["order_id"], DISPATCH, version=batch_id + 1)
 
     stream = stream_source(spark, source, RUNNER_ORDERS, max_files)
     q = _run(stream, f"{table_dir}_checkpoint", merge, once, output_mode="append")
@@ -218,6 +218,11 @@ def stream_order_line_labels(
     return _finish(q, once)
 
 
+def read_dispatch(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current typed dispatch table written by :func:`stream_dispatch_upsert`."""
+    return read_current(spark, table_dir, ["order_id"], DISPATCH)
+
+
 def read_result(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current content of a keyed result table written by one of these jobs."""
     return read_published(spark, table_dir)

@@ -67,7 +67,7 @@ def test_dispatch_upsert_stream_keeps_one_row_per_order(spark, tmp_path):
     _land(raw, land, "part1")
     _land(raw.where("order_id = 1"), land, "part2")
     streams.stream_dispatch_upsert(spark, land, out, max_files=1)
-    assert _rows(read_published(spark, out)) == _rows(clean_dispatch(raw))
+    assert _rows(streams.read_dispatch(spark, out)) == _rows(clean_dispatch(raw))
 
 
 def test_member_promo_points_stream_equals_batch(spark, tmp_path):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import fixtures as fx
-from ordermill.sources import schemas
+from ordermill.sources import merge, schemas
 from ordermill.sources.loaders import UnreadableRows, load_dispatch, load_restaurant_sales, split_restaurant_sales
 from ordermill.sources.merge import merge_dispatch_updates, merge_member_enrollments
 from ordermill.sources.sinks import committed_versions, publish, read_published
@@ -62,13 +62,14 @@ def test_dispatch_merge_replaces_by_key_and_rerun_writes_nothing(spark, tmp_path
     table = str(tmp_path / "dispatch")
     raw = fx.runner_orders(spark)
     merge_dispatch_updates(raw.unionByName(raw), table)
-    assert committed_versions(spark, table) == [1]
+    assert committed_versions(spark, f"{table}_changes") == [1]
     merge_dispatch_updates(raw, table)
-    assert committed_versions(spark, table) == [1]
+    assert committed_versions(spark, f"{table}_changes") == [1]
     update = spark.createDataFrame([(4, 2, "2021-01-09 19:00:00", "3km", "10", "")], schemas.RUNNER_ORDERS)
     current = {r["order_id"]: r for r in merge_dispatch_updates(update, table).collect()}
     assert sorted(current) == [1, 2, 3, 4, 6]
     assert current[4]["cancelled"] is False and current[4]["duration_min"] == 10
+    assert read_published(spark, f"{table}_changes").count() == 1  # only the batch's own row
 
 
 def test_member_merge_rejects_null_cards(spark, tmp_path):
@@ -91,5 +92,17 @@ def test_a_resent_row_that_turns_unreadable_is_quarantined(spark, tmp_path):
     merge(None)
     merge("n/a")
     merge("n/a")
-    assert committed_versions(spark, table) == [1]
+    assert committed_versions(spark, f"{table}_changes") == [1]
     assert [(r["distance"], r["reason"]) for r in read_published(spark, f"{table}_quarantine").collect()] == [("n/a", "distance")]
+
+
+def test_changes_fold_into_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "CHANGES_PER_SNAPSHOT", 2)
+    table = str(tmp_path / "dispatch")
+    want = {}
+    for k in range(6):
+        want |= {k: float(k), 0: float(k)}
+        rows = [(i, 1, "", f"{k}km", "", None) for i in {k, 0}]
+        got = merge_dispatch_updates(spark.createDataFrame(rows, schemas.RUNNER_ORDERS), table)
+        assert {r["order_id"]: r["distance_km"] for r in got.collect()} == want
+    assert committed_versions(spark, table) == [2, 4]
