@@ -137,6 +137,16 @@ def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.member_cohort_retention(t.sales, t.members, t.menu)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return visits.products_bought_together(t.sales, t.menu)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return visits.customer_rfm_scores(t.sales, t.menu)
+
+
 def load_restaurant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loaders.load_restaurant_sales(t.sales, output_dir(spark, data_dir, "clean_sales"))
@@ -328,6 +338,10 @@ def delivery_minutes_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return delivery.delivery_minutes_percentiles(_dispatch(Tables(spark, data_dir)))
 
 
+def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.trips_under_way_by_hour(_dispatch(Tables(spark, data_dir)))
+
+
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return delivery.runner_scorecard(t.runners, _dispatch(t), t.order_lines)
@@ -480,6 +494,8 @@ def loyalty_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_loyalty_summary": loyalty.customer_loyalty_summary(sales, menu, members),
         "restaurant_sales_facts": visits.restaurant_sales_facts(sales, menu, members),
         "member_cohort_retention": visits.member_cohort_retention(sales, members, menu),
+        "products_bought_together": visits.products_bought_together(sales, menu),
+        "customer_rfm_scores": visits.customer_rfm_scores(sales, menu),
     }
     return _publish_all(spark, data_dir, reports)
 
@@ -524,6 +540,7 @@ def delivery_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery_speed": delivery.delivery_speed(dispatch),
         "delivery_success_rate": delivery.delivery_success_rate(dispatch),
         "runner_scorecard": delivery.runner_scorecard(t.runners, dispatch, raw_lines),
+        "trips_under_way_by_hour": delivery.trips_under_way_by_hour(dispatch),
         "recipe_ingredients": ingredients.recipe_ingredients(t.pizza_recipes, t.toppings),
         "top_extras": ingredients.top_extras(raw_lines, t.toppings),
         "top_exclusions": ingredients.top_exclusions(raw_lines, t.toppings),

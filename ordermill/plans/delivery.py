@@ -14,6 +14,7 @@ before the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ordermill.functions import seconds_between, week_label
@@ -22,6 +23,10 @@ from ordermill.operators.prepare import delivered_orders, order_headers, pickup_
 # Relative rank error of the per-courier quantile sketches (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
+# Longer trips are typing errors.
+MAX_TRIP_MINUTES = 1_440
+HOUR_SECONDS = 3_600
+
 
 def weekly_registrations(runners: DataFrame) -> DataFrame:
     """Couriers signed up per 7-day block from 1 January ('Week01'...'Week53'), years merged."""
@@ -150,3 +155,43 @@ def runner_scorecard(runners: DataFrame, dispatch: DataFrame, lines: DataFrame)
         "avg_km_per_hour",
         "avg_pickup_minutes",
     )
+
+
+def trips_under_way_by_hour(dispatch: DataFrame) -> DataFrame:
+    """Per clock hour with a trip under way: trips started, most trips at one instant, and minutes driven.
+
+    Each trip is cut at the full hours it crosses.  Departures and arrivals of the
+    same second are netted first, so however many trips an hour has, its running
+    count goes over at most 3,601 rows.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    start = seconds_between(epoch, "pickup_time").cast("bigint")
+    trips = dispatch.where(F.col("pickup_time").isNotNull() & F.col("duration_min").between(1, MAX_TRIP_MINUTES)).select(
+        start.alias("start"), (start + F.col("duration_min") * 60).alias("end")
+    )
+    first, last = (F.floor(F.col(c) / HOUR_SECONDS) for c in ("start", "end"))
+    # A trip that ends on the hour gets an empty piece there, dropped below.
+    pieces = (
+        trips.withColumn("hour", F.explode(F.sequence(first, last)))
+        .withColumn("from", F.greatest("start", F.col("hour") * HOUR_SECONDS))
+        .withColumn("to", F.least("end", (F.col("hour") + 1) * HOUR_SECONDS))
+        .where("from < to")
+    )
+
+    def change(at: str, trips: int, started: Column, driven: Column) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(trips).alias("trips"), started.cast("bigint").alias("started"),
+                        driven.cast("bigint").alias("driven"))
+
+    none = F.lit(0)
+    departed = change("from", 1, F.col("from") == F.col("start"), F.col("to") - F.col("from"))
+    changes = (
+        pieces.select("hour", F.inline(F.array(departed, change("to", -1, none, none))))
+        .groupBy("hour", "at").agg(*(F.sum(c).alias(c) for c in ("trips", "started", "driven")))
+        .withColumn("running", F.sum("trips").over(W.partitionBy("hour").orderBy("at")))
+    )
+    return changes.groupBy("hour").agg(
+        F.sum("started").alias("trips_started"), F.max("running").alias("peak_trips"), (F.sum("driven") / 60).alias("busy_minutes")
+    ).select(
+        F.timestamp_add("HOUR", F.col("hour").cast("int"), epoch).alias("hour_start"),
+        "trips_started", "peak_trips", "busy_minutes",
+    )

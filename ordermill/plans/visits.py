@@ -1,4 +1,4 @@
-"""Reports on the visits of restaurant customers: the sales fact table and member retention.
+"""Reports on the visits of restaurant customers: sales facts, member retention, product pairs and customer scores.
 
 A visit is a distinct day on which a customer bought something.  Sales shrink to
 one row per customer and day before anything is done per customer, so even an
@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ordermill.operators.lookup import lookup_map
+from ordermill.operators.ranking import share_bounds
+
+# Customers are scored from 1 to this on each measure.
+TOP_SCORE = 5
+
 
 def restaurant_sales_facts(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale with its product, price, membership on that day, visit number and the visit before.
@@ -55,3 +61,70 @@ def member_cohort_retention(sales: DataFrame, members: DataFrame, menu: DataFram
         "cohort_month", F.col("months_since_join").cast("int").alias("months_since_join"), "cohort_members", "active_members",
         (F.col("active_members") / F.col("cohort_members")).alias("retention"), "total_spent",
     )
+
+
+def products_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of menu products bought on one visit, and how much more often than chance (``lift`` above 1).
+
+    Visits that bought the same products are counted first.  Pairs are then built
+    once per distinct set of products, whose size the menu bounds.
+    """
+    names = lookup_map(menu, "product_id", "product_name")
+    sets = (
+        sales.where("customer_id is not null and order_date is not null")
+        .join(menu.select("product_id"), "product_id", "left_semi")
+        .groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+        .groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    )
+    # A product paired with itself stands for all visits that bought it.
+    later = F.filter("products", lambda p: p >= F.col("product_a"))
+    counts = (
+        sets.select("products", "n", F.explode("products").alias("product_a"))
+        .select("product_a", F.explode(later).alias("product_b"), "n")
+        .groupBy("product_a", "product_b").agg(F.sum("n").alias("baskets"))
+    )
+    single = lookup_map(counts.where("product_a = product_b"), "product_a", "baskets")
+    return (
+        counts.where("product_a < product_b")
+        .withColumns({"_names": names, "_single": single, "_all": sets.agg(F.sum("n")).scalar()})
+        .select(
+            "product_a", "product_b",
+            F.col("_names")[F.col("product_a")].alias("name_a"), F.col("_names")[F.col("product_b")].alias("name_b"),
+            "baskets",
+            F.col("_single")[F.col("product_a")].alias("baskets_a"), F.col("_single")[F.col("product_b")].alias("baskets_b"),
+            "_all",
+        )
+        .withColumn("lift", F.col("baskets").cast("double") * F.col("_all") / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
+        .drop("_all")
+    )
+
+
+def customer_rfm_scores(sales: DataFrame, menu: DataFrame, top: int = TOP_SCORE) -> DataFrame:
+    """Every dated customer scored from 1 to ``top`` on how recently, how often and how much they bought.
+
+    A score counts the whole shares of customers strictly below, so equal values
+    get equal scores.  Products that the menu doesn't price add nothing.
+    """
+    customers = (
+        sales.where("customer_id is not null").join(menu.select("product_id", "price"), "product_id", "left")
+        .groupBy("customer_id", "order_date").agg(F.sum("price").alias("spent"))
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count("order_date").alias("visit_days"),
+            F.coalesce(F.sum("spent"), F.lit(0)).cast("bigint").alias("total_spent"),
+        )
+        .where("last_order_date is not null")
+    )
+    measures = {
+        "recency_score": F.unix_date("last_order_date"), "frequency_score": F.col("visit_days"),
+        "monetary_score": F.col("total_spent"),
+    }
+
+    def score(name: str):
+        passed = F.filter(F.col("_bounds")[name], lambda b: b < measures[name])
+        return (F.size(passed) + 1).cast("int").alias(name)
+
+    return customers.withColumn("_bounds", share_bounds(customers, measures, top)).select(
+        "customer_id", "last_order_date", "visit_days", "total_spent", *(score(name) for name in measures)
+    )

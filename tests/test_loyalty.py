@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 import fixtures as fx
-from ordermill.plans import loyalty, models
+from ordermill.plans import loyalty, models, visits
+from ordermill.sources import schemas
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +138,29 @@ def test_approx_visit_days_close_to_exact(spark, tables):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_products_bought_together_counts_visits(tables):
+    s, m, _ = tables
+    assert [tuple(r) for r in visits.products_bought_together(s, m).collect()] == [
+        (2, 3, "udon", "gyoza", 1, 5, 3, pytest.approx(10 / 15))
+    ]
+    assert visits.products_bought_together(s.limit(0), m).count() == 0
+
+
+def test_customer_scores_count_the_customers_below(tables):
+    s, m, _ = tables
+    scores = [(r[0], *r[2:]) for r in rows(visits.customer_rfm_scores(s, m))]
+    assert scores == [("A", 5, 54, 3, 4, 4), ("B", 4, 40, 4, 3, 3), ("C", 1, 5, 1, 1, 2), ("E", 1, 0, 2, 1, 1)]
+    assert visits.customer_rfm_scores(s.limit(0), m).count() == 0
+
+
+def test_scores_of_many_customers_match_their_ranks(spark, tables):
+    """Totals spread over several value ranges, refunds (negative prices) included."""
+    prices = [(k, f"p{k}", (k * 7919 % 400_000) - 100_000) for k in range(503)]
+    sales = [(f"c{k}", dt.date(2021, 1, 1 + k % 28), k) for k in range(503)]
+    found = visits.customer_rfm_scores(
+        spark.createDataFrame(sales, schemas.RESTAURANT_SALES), spark.createDataFrame(prices, schemas.MENU)
+    ).collect()
+    totals = [r.total_spent for r in found]
+    assert all(r.monetary_score == 1 + 5 * sum(t < r.total_spent for t in totals) // 503 for r in found)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 import fixtures as fx
 from ordermill.operators.prepare import clean_dispatch, delivered_lines, pickup_latency
 from ordermill.plans import delivery, orders, profiles, quality
+from ordermill.sources import schemas
 
 
 @pytest.fixture(scope="module")
@@ -184,3 +187,20 @@ def test_dispatch_quality_report(spark):
         ("order_id", "repeated_row"): 1,
         ("order_id", "no_lines"): 0,
     }
+
+
+def test_trips_under_way_are_cut_at_full_hours(spark):
+    trips = [
+        (1, "2021-01-03 10:50:00", "20 minutes"),
+        (2, "2021-01-03 11:10:00", "10"),  # leaves as the first one ends
+        (3, "2021-01-03 10:55:00", "65mins"),  # ends on the hour
+        (3, "2021-01-03 10:55:00", "65mins"),  # sent again
+        (4, "2021-01-03 15:00:00", "0"),
+        (5, "2021-01-03 15:00:00", "1441"),
+        (6, "null", "20"),
+    ]
+    raw = spark.createDataFrame([(i, 1, at, "3km", d, "") for i, at, d in trips], schemas.RUNNER_ORDERS)
+    hour = dt.datetime(2021, 1, 3, 10)
+    assert rows(delivery.trips_under_way_by_hour(clean_dispatch(raw))) == [
+        (hour, 2, 2, 15.0), (hour.replace(hour=11), 1, 2, 80.0)
+    ]
