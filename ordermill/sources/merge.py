@@ -3,11 +3,13 @@
 ``upsert`` rewrites the whole table as a new snapshot.  That suits results that
 stay small, such as one row per hour, courier or member.
 
+``add_totals`` does so too for a stream whose batches each bring a part of a sum.
+
 ``append_changes`` suits tables that grow with the business, such as dispatch
 rows: a merge writes only its own rows, ``read_current`` takes the newest row of
 each key, and now and then the changes are folded into a full snapshot.
 
-Neither writes anything when a merge is run again on the same input.
+``upsert`` and ``append_changes`` write nothing when a merge is run again on the same input.
 """
 
 from __future__ import annotations
@@ -44,6 +46,11 @@ class StaleProgress(RuntimeError):
     """A stream's progress is older than the table it writes, as after starting it with a new checkpoint."""
 
 
+def _require_newest(newest: int, version: int | None, table_dir: str) -> None:
+    if version is not None and newest > version:
+        raise StaleProgress(f"{table_dir} is newer than batch {version - 1}; start a new table or restore the checkpoint")
+
+
 def _same_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Rows of ``stored`` with (semi) or without (anti) their key in ``batch``; NULL keys equal each other."""
     other = batch.select(*(F.col(k).alias(f"_{k}") for k in keys))
@@ -70,8 +77,7 @@ def upsert(
     another run of the stream and stops the merge.
     """
     spark = batch.sparkSession
-    if version is not None and (latest_version(spark, table_dir) or 0) > version:
-        raise StaleProgress(f"{table_dir} has later snapshots than batch {version - 1}; start a new table or restore the checkpoint")
+    _require_newest(latest_version(spark, table_dir) or 0, version, table_dir)
     stored = read_published_or(spark, table_dir, _empty(batch, schema), below=version)
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if version is None and batch.exceptAll(_same_key(stored, batch, keys, "left_semi")).isEmpty():
@@ -80,6 +86,15 @@ def upsert(
     return read_published_or(spark, table_dir, _empty(batch, schema))
 
 
+def add_totals(batch: DataFrame, table_dir: str, keys: Sequence[str], schema, version: int) -> None:
+    """Add the figures of a stream's ``batch`` to the totals per key at ``table_dir``; ``version`` works as for :func:`upsert`."""
+    spark = batch.sparkSession
+    _require_newest(latest_version(spark, table_dir) or 0, version, table_dir)
+    rows = read_published_or(spark, table_dir, _empty(batch, schema), below=version).unionByName(batch)
+    totals = rows.groupBy(*keys).agg(*(F.sum(f.name).alias(f.name) for f in schema.fields if f.name not in keys))
+    publish(totals, table_dir, version, again=True)
+
+
 def _changes_dir(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}_changes"
 
@@ -107,8 +122,7 @@ def append_changes(batch: DataFrame, table_dir: str, keys: Sequence[str], schema
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     written, full = committed_versions(spark, _changes_dir(table_dir)), latest_version(spark, table_dir) or 0
     newest = max([full, *written])
-    if version is not None and newest > version:
-        raise StaleProgress(f"{table_dir} has later changes than batch {version - 1}; start a new table or restore the checkpoint")
+    _require_newest(newest, version, table_dir)
     if version is None:
         current = read_current(spark, table_dir, keys, schema)
         if batch.exceptAll(_same_key(current, batch, keys, "left_semi")).isEmpty():

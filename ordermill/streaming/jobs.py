@@ -10,10 +10,11 @@ table, so a stopped job resumes where it left off.
   into the snapshot before it and replaces its first attempt: no row is lost or
   counted twice, and the stream's state is rebuilt with it.
 * Late rows count whatever their delay, so the aggregations keep their state
-  without a watermark.  That state holds one entry per group (hour, courier,
-  member); de-duplicating re-sent dispatch rows holds one entry per order id.
+  without a watermark.  That state holds one entry per group (hour or courier);
+  de-duplicating re-sent dispatch rows holds one entry per order id.
   For large state use the RocksDB state store provider
   (``spark.sql.streaming.stateStore.providerClass``).
+* Member points are sums, so each micro-batch adds its own and no state is kept.
 * The label job appends to a Parquet file sink, whose commit log makes each
   input row yield exactly one label row across restarts.
 """
@@ -28,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions import list_tokens
 from ordermill.operators.lookup import lookup_map, resolve_tokens
 from ordermill.plans.ingredients import EXCLUDE_WORD, EXTRA_WORD, NAME_SEPARATOR
-from ordermill.plans.loyalty import BONUS_PRODUCT_ID, MULTIPLIER, POINTS_PER_UNIT, PROMO_CUTOFF, PROMO_DAYS
-from ordermill.sources.merge import append_changes, dispatch_batch, read_current, upsert
+from ordermill.plans.loyalty import member_promo_points
+from ordermill.sources.merge import add_totals, append_changes, dispatch_batch, read_current, upsert
 from ordermill.sources.schemas import CUSTOMER_ORDERS, DISPATCH, RESTAURANT_SALES, RUNNER_ORDERS
 from ordermill.sources.sinks import read_published
 
@@ -135,33 +136,6 @@ def stream_dispatch_upsert(spark: SparkSession, source: str, table_dir: str, onc
 POINTS_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("points", T.LongType())])
 
 
-def promo_points_stream(
-    sales: DataFrame,
-    menu: DataFrame,
-    members: DataFrame,
-    cutoff: str = PROMO_CUTOFF,
-    promo_days: int = PROMO_DAYS,
-    bonus_id: int = BONUS_PRODUCT_ID,
-    rate: int = POINTS_PER_UNIT,
-    multiplier: int = MULTIPLIER,
-) -> DataFrame:
-    """Member promotion points from a stream of sales joined with the static menu and members."""
-    cut = F.lit(cutoff).cast("date")
-    od, jd = F.col("order_date"), F.col("join_date")
-    enrolled = members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
-    doubled = (od < F.date_add(jd, promo_days)) | (F.col("product_id") == bonus_id)
-    price = F.col("price").cast("bigint")
-    pts = F.when(doubled, price * (rate * multiplier)).otherwise(price * rate)
-    return (
-        sales.where(od <= cut)
-        .join(menu.select("product_id", "price"), "product_id", "inner")
-        .join(enrolled, "customer_id", "inner")
-        .where(od >= jd)
-        .groupBy("customer_id")
-        .agg(F.sum(pts).cast("bigint").alias("points"))
-    )
-
-
 def stream_member_promo_points(
     spark: SparkSession,
     source: str,
@@ -171,10 +145,17 @@ def stream_member_promo_points(
     once: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep the January member promotion points current in ``table_dir`` as sales arrive."""
-    stream = promo_points_stream(stream_source(spark, source, RESTAURANT_SALES, max_files), menu, members)
-    q = _run(stream, f"{table_dir}_checkpoint", _keyed_sink(table_dir, ["customer_id"], POINTS_SCHEMA), once)
-    return _finish(q, once)
+    """Keep the January member promotion points current in ``table_dir`` as sales arrive.
+
+    Each micro-batch runs the batch report on its own sales, which totals them per
+    card, day and product before they meet the members, and adds the points to the table.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_totals(member_promo_points(batch, menu, members), table_dir, ["customer_id"], POINTS_SCHEMA, version=batch_id + 1)
+
+    stream = stream_source(spark, source, RESTAURANT_SALES, max_files)
+    return _finish(_run(stream, f"{table_dir}_checkpoint", add, once, output_mode="append"), once)
 
 
 def label_stream(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
