@@ -79,7 +79,8 @@ def value_spread(found: DataFrame) -> DataFrame:
 
 
 def _with_live(found: DataFrame, max_owners: int) -> DataFrame:
-    spread = value_spread(found.where("random")).withColumn("few_owners", F.col("owners") <= max_owners)
+    """``found`` with ``live``.  The spread is stored first: Spark splits a widely copied value in a join only then."""
+    spread = durable(value_spread(found.where("random")).withColumn("few_owners", F.col("owners") <= max_owners))
     return found.join(spread, "value_hash", "left").withColumn(
         "live", F.col("random") & F.coalesce("few_owners", F.lit(False))
     )

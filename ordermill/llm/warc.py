@@ -82,7 +82,8 @@ def write_archives(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"),
     ).withColumn("digest", F.sha1("html"))
-    stored = (
+    # Stored first: Spark splits a payload with very many copies in a join only then.
+    stored = durable(
         rows.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest")
         .agg(F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
