@@ -3,11 +3,12 @@
 A word's probability is that of its class, given all words before it, times its
 share of the class.  A recurrent network predicts the classes; the shares come
 from word counts over all training texts.  Frequent words have a class of their
-own, others share one with words of the same ending.
+own, others share one with words of the same ending.  Classes, table and network
+are all learned from every training text.
 
-Words that the network's sample holds are looked up in a table of bounded size.
-All others, most of the vocabulary, are counted and looked up by shuffling them
-on a hash of the word.
+The most frequent words are looked up in a table of bounded size.  All others,
+most of the vocabulary, are counted and looked up by shuffling them on a hash of
+the word.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import accumulate, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,6 @@ from pyspark.sql import functions as F
 from ordermill.llm import recurrent
 from ordermill.llm.common import durable, fold_case, word_blocks
 
-# The network is trained on at most this many texts, chosen by a hash of their ids.
-SAMPLE_DOCUMENTS = 1_200
 TABLE_WORDS = 60_000
 OWN_CLASSES = 24
 ENDING_CLASSES = 38
@@ -51,16 +50,18 @@ class Vocabulary:
     endings: dict[bytes, int]
 
     @classmethod
-    def build(cls, texts: list[bytes]) -> Vocabulary:
-        counts = Counter(w for text in texts for words in word_blocks(fold_case(text)) for w in words)
-        ranked = sorted(counts, key=lambda w: (-counts[w], w))
+    def build(cls, counts: DataFrame) -> Vocabulary:
+        """From the count ``n`` of every ``word``.  Of equally frequent words, the table takes all or none."""
+        sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect()
+        within = [r.n for r, words in zip(sizes, accumulate(r.words for r in sizes)) if words <= TABLE_WORDS]
+        common = counts.where(F.col("n") >= within[-1]).collect() if within else []
+        ranked = [bytes(r.word) for r in sorted(common, key=lambda r: (-r.n, r.word))]
         own = {w: 2 + i for i, w in enumerate(ranked[:OWN_CLASSES])}
-        endings: Counter[bytes] = Counter()
-        for w in ranked[OWN_CLASSES:]:
-            endings[w[-ENDING_BYTES:]] += counts[w]
-        usual = sorted(endings, key=lambda e: (-endings[e], e))[:ENDING_CLASSES]
-        return cls({w: i + 1 for i, w in enumerate(ranked[:TABLE_WORDS])}, own,
-                   {e: 2 + OWN_CLASSES + i for i, e in enumerate(usual)})
+        ending = F.expr(f"right(hex(word), {2 * ENDING_BYTES})").alias("ending")
+        usual = (counts.where(~F.col("word").isin(list(map(bytearray, own)))).groupBy(ending).agg(F.sum("n").alias("n"))
+                 .orderBy(F.desc("n"), "ending").limit(ENDING_CLASSES).collect())
+        return cls({w: i + 1 for i, w in enumerate(ranked)}, own,
+                   {bytes.fromhex(r.ending): 2 + OWN_CLASSES + i for i, r in enumerate(usual)})
 
     def class_of(self, word: bytes) -> int:
         return self.own.get(word) or self.endings.get(word[-ENDING_BYTES:], OTHER)
@@ -76,23 +77,25 @@ class Vocabulary:
         found = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         return found, list(compress(words, (found < 0).tolist()))
 
-    def classes(self, text: bytes, table: np.ndarray) -> np.ndarray:
-        """The class of each token of ``text``, the end included."""
-        parts = []
-        for words in word_blocks(fold_case(text)):
-            found, rest = self.numbers(words)
-            part = table[found]
-            part[found < 0] = np.fromiter(map(self.class_of, rest), np.int64, len(rest))
-            parts.append(part.astype(np.uint8))
-        return np.concatenate([*parts, np.array([END], np.uint8)])
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` occurs in the column ``text``."""
 
-def sample_texts(docs: DataFrame, id_col: str, text_col: str, learn: Column, documents: int) -> list[bytes]:
-    """The texts of up to ``documents`` documents to learn from, chosen by a hash of their ids."""
-    chosen = docs.where(learn & F.col(id_col).isNotNull()).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(documents)
-    ids = [r[0] for r in chosen.collect()]
-    rows = docs.where(F.col(id_col).isin(ids) & F.col(text_col).isNotNull()).select(id_col, text_col).collect()
-    return [text.encode("utf-8", "replace") for _, text in sorted((r[0], r[1]) for r in rows)]
+    def batch(counts: Counter[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+        for rows in batches:
+            for text in rows.column(0):
+                for words in word_blocks(fold_case(text.as_buffer().to_pybytes())):
+                    counts.update(words)
+                    if len(counts) >= _ROWS_AT_ONCE:
+                        yield batch(counts)
+                        counts = Counter()
+        yield batch(counts)
+
+    return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _word_rows(table: DataFrame, vocabulary) -> DataFrame:
@@ -164,42 +167,36 @@ def _totals(words: DataFrame) -> DataFrame:
             .groupBy("e.kind", "e.id").agg(F.sum("e.a").alias("a"), F.sum("e.b").alias("b")))
 
 
-def score_texts(
-    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS
-) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are white-space separated words with A-Z in lower case, then one end.
-    Word counts come from all documents where ``learn`` holds, and ``n_known``
-    counts a text's tokens found there.  ``base_score`` is the log10 probability
+    Word counts and the recurrent model come from all documents where ``learn``
+    holds, and ``n_known`` counts a text's tokens found there.  ``base_score`` is the log10 probability
     of the text by single word counts plus one, ``score`` that by the recurrent
     model.  NULL and empty texts consist of the end.  Repeated rows and NULL ids
     keep their own rows.  Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    texts = sample_texts(docs, id_col, text_col, learn, sample_documents)
-    vocabulary = Vocabulary.build(texts)
-    table_classes = vocabulary.table_classes()
-    network = recurrent.train([vocabulary.classes(t, table_classes) for t in texts], CLASSES)
-    held = context.broadcast(vocabulary)
-
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     table = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text).alias("key"),
                         F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"))
+    vocabulary = Vocabulary.build(durable(word_counts(table.where("learn"))))
+    table_classes = vocabulary.table_classes()
+    held = context.broadcast(vocabulary)
     totals = durable(_totals(_word_rows(table, held)))
     sums = {kind: {r.id: (r.a, r.b) for r in totals.where(F.col("kind") == kind).collect()} for kind in ("class", "word")}
     in_class, distinct = (np.array([sums["class"].get(k, (0, 0))[i] for k in range(CLASSES)]) for i in (0, 1))
     counts = np.array([sums["word"].get(h, (0, 0))[0] for h in vocabulary.hashes().tolist()])
     tokens, types = int(in_class.sum()), int(distinct.sum())
-    model = context.broadcast((network, table_classes, np.log10(counts + 1), counts > 0, np.log10(in_class + distinct + 1)))
-    names = ["id", "key", "n_tokens", "known", "common", "by_class"]
+    lookup = context.broadcast((table_classes, np.log10(counts + 1), counts > 0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = held.value
-        net, classes, log_count, is_known, log_size = model.value
+        classes, log_count, is_known = lookup.value
         for rows in batches:
             texts, known, common = [], np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows)
-            for i, text in enumerate(rows.column(2)):
+            for i, text in enumerate(rows.column(3)):
                 parts = []
                 known[i], common[i] = is_known[END], log_count[END]
                 for words in word_blocks(fold_case(text.as_buffer().to_pybytes())):
@@ -210,14 +207,24 @@ def score_texts(
                     found = found[found >= 0]
                     known[i] += is_known[found].sum()
                     common[i] += log_count[found].sum()
-                texts.append(np.concatenate([*parts, np.array([END], np.uint8)]))
+                texts.append(np.concatenate([*parts, np.array([END], np.uint8)]).tobytes())
+            yield pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(known), pa.array(common), pa.array(texts, pa.binary())],
+                                             ["id", "key", "learn", "known", "common", "classes"])
+
+    encoded = durable(table.mapInArrow(encode, "id long, key long, learn boolean, known long, common double, classes binary"))
+    model = context.broadcast((recurrent.train(encoded.where("learn"), in_class), np.log10(in_class + distinct + 1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net, log_size = model.value
+        for rows in batches:
+            texts = [np.frombuffer(t.as_buffer(), np.uint8) for t in rows.column(4)]
             by_class = net.log_probability(texts) / np.log(10) - [log_size[t].sum() for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array([len(t) for t in texts], pa.int64()), pa.array(known),
-                 pa.array(common), pa.array(by_class, pa.float64())], names)
+                [*rows.columns[:4], pa.array([len(t) for t in texts], pa.int64()), pa.array(by_class, pa.float64())],
+                ["id", "key", "known", "common", "n_tokens", "by_class"])
 
-    scored = table.select("id", "key", "text").mapInArrow(
-        run, "id long, key long, n_tokens long, known long, common double, by_class double"
+    scored = encoded.select("id", "key", "known", "common", "classes").mapInArrow(
+        run, "id long, key long, known long, common double, n_tokens long, by_class double"
     )
     # Rows equal in id and text share a key, and their rare words were summed together.
     scored = scored.withColumn("copies", F.count("*").over(W.partitionBy("key")))

@@ -1,16 +1,32 @@
-"""A small gated recurrent network over word classes, trained with truncated backpropagation in numpy."""
+"""A small gated recurrent network over word classes, trained with truncated backpropagation in numpy.
+
+Tasks train copies of the network on their own texts, and the copies' weights
+are averaged after each round.  Rounds grow, so the copies meet often while the
+weights still change a lot.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HIDDEN = 16
 TRAIN_WINDOW = 24
 TRAIN_LANES = 64
-EPOCHS = 3
 LEARNING_RATE = 0.01
+# A task learns from about this many tokens, or more where that would take over MOST_TASKS.
+TASK_TOKENS = 1_000_000
+MOST_TASKS = 1_000
+# Each text is in one round; a round has this share of all texts.  What fits one task is read SMALL_PASSES times.
+ROUND_SHARES = (1, 2, 4, 8)
+SMALL_PASSES = 3
+# A task holds texts of about this many tokens at once and trains on texts of similar length side by side.
+HELD_TOKENS = 4_000_000
 # Texts are scored side by side, in windows of this many tokens.
 SCORE_WINDOW = 64
 SCORE_LANES = 512
@@ -50,6 +66,14 @@ class Network:
         return cls(small(classes, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(HIDDEN, classes) * 0.1,
                    np.log(frequencies / frequencies.sum()).astype(np.float32))
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.inputs, self.recurrent, self.output, self.bias]
+
+    def with_weights(self, flat: np.ndarray) -> Network:
+        """A network of the same shape whose weights are ``flat`` one after the other."""
+        ends = np.cumsum([w.size for w in self.weights()])
+        return Network(*(part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), self.weights())))
+
     def step(self, given: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """Update gate, reset gate, recurrent part of the candidate, candidate and next state."""
         n = HIDDEN
@@ -94,7 +118,7 @@ class Network:
         p *= (there / max(there.sum(), 1))[:, :, None].astype(np.float32)
         d_output = np.tensordot(after, p, ([0, 1], [0, 1]))
         d_after = p @ self.output.T
-        d_inputs, d_recurrent = np.zeros_like(self.inputs), np.zeros_like(self.recurrent)
+        d_given, d_recurrent = np.empty_like(given), np.zeros_like(self.recurrent)
         dh = np.zeros_like(h)
         for t in reversed(range(width)):
             update, reset, part, candidate, _ = steps[t]
@@ -102,23 +126,37 @@ class Network:
             d_candidate = dh * (1 - update) * (1 - candidate**2)
             d_update = dh * (states[t] - candidate) * update * (1 - update)
             d_reset = d_candidate * part * reset * (1 - reset)
-            np.add.at(d_inputs, before[:, t], np.concatenate([d_update, d_reset, d_candidate], axis=1))
+            d_given[:, t] = np.concatenate([d_update, d_reset, d_candidate], axis=1)
             d_r = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
             d_recurrent += states[t].T @ d_r
             dh = dh * update + d_r @ self.recurrent.T
+        is_class = (before.ravel() == np.arange(len(self.inputs))[:, None]).astype(given.dtype)
+        d_inputs = is_class @ d_given.reshape(-1, 3 * n)
         return [d_inputs, d_recurrent, d_output, p.sum(axis=(0, 1))], states[-1]
 
 
-def train(texts: list[np.ndarray], classes: int) -> Network:
-    """Fit a network to texts given as class numbers, each ending in class 0."""
-    counts = np.bincount(np.concatenate(texts), minlength=classes) if texts else np.zeros(classes)
-    net = Network.start(counts + 1.0)
-    weights = [net.inputs, net.recurrent, net.output, net.bias]
+def _held(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """``texts`` in lists of about ``HELD_TOKENS`` tokens."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= HELD_TOKENS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def fit(net: Network, texts: Iterable[np.ndarray], rate: float) -> int:
+    """Train ``net`` in place by one pass over texts given as class numbers, and count their tokens."""
+    weights = net.weights()
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    texts = sorted(texts, key=len, reverse=True)
-    groups = [texts[at:at + TRAIN_LANES] for at in range(0, len(texts), TRAIN_LANES)]
-    rng, step = np.random.default_rng(2), 0
-    for epoch in range(EPOCHS):
+    rng, step, tokens = np.random.default_rng(2), 0, 0
+    for held in _held(texts):
+        held.sort(key=len, reverse=True)
+        tokens += sum(map(len, held))
+        groups = [held[at:at + TRAIN_LANES] for at in range(0, len(held), TRAIN_LANES)]
         for g in rng.permutation(len(groups)):
             group = groups[g]
             h = np.zeros((len(group), HIDDEN), np.float32)
@@ -126,10 +164,39 @@ def train(texts: list[np.ndarray], classes: int) -> Network:
                 group = [t for t in group if len(t) > start]
                 grads, h = net.gradients(*_padded(group, start, TRAIN_WINDOW), h[:len(group)])
                 step += 1
-                rate = LEARNING_RATE / (1 + epoch) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * len(group) / TRAIN_LANES
+                now = rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * len(group) / TRAIN_LANES
                 for w, g_w, m, v in zip(weights, grads, first, second):
                     g_w = np.clip(g_w, -1, 1)
                     m += 0.1 * (g_w - m)
                     v += 0.001 * (g_w**2 - v)
-                    w -= (rate * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+                    w -= (now * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+    return tokens
+
+
+def train(texts: DataFrame, frequencies: np.ndarray) -> Network:
+    """Fit a network to all ``texts``: rows of ``key``, a hash that deals them out, and ``classes``, a byte per token.
+
+    ``frequencies`` counts the tokens of each class.
+    """
+    net = Network.start(frequencies + 1.0)
+    tasks = int(min(-(-frequencies.sum() // TASK_TOKENS), MOST_TASKS))
+    whole = sum(ROUND_SHARES)
+    ends = np.cumsum(ROUND_SHARES).tolist() if tasks > 1 else [whole] * SMALL_PASSES
+    starts = [0, *ends[:-1]] if tasks > 1 else [0] * SMALL_PASSES
+    for number, (start, end) in enumerate(zip(starts, ends) if tasks else ()):
+        held = texts.sparkSession.sparkContext.broadcast(net)
+        rate = LEARNING_RATE / (1 + number)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = Network(*(w.copy() for w in held.value.weights()))
+            tokens = fit(own, (np.frombuffer(t.as_buffer(), np.uint8) for b in batches for t in b.column(1)), rate)
+            if tokens:
+                flat = np.concatenate([w.ravel() for w in own.weights()]).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([flat.tobytes()])], ["tokens", "weights"])
+
+        part = texts.where(F.pmod("key", F.lit(whole)).between(start, end - 1)).select("key", "classes")
+        copies = part.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(run, "tokens long, weights binary").collect()
+        if copies:
+            mean = np.average([np.frombuffer(c.weights, np.float32) for c in copies], axis=0, weights=[c.tokens for c in copies])
+            net = net.with_weights(mean.astype(np.float32))
     return net

@@ -30,7 +30,7 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
     rows = made_up(150) + [(500, None), (501, ""), (None, "kang Rare1"), (7, made_up(150)[7][1])]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int")
     learn = F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))
-    got = language_model.score_texts(docs, learn, sample_documents=80).collect()
+    got = language_model.score_texts(docs, learn).collect()
     c = Counter(t for i, text in rows if i is None or i % 5 for t in tokens(text))
     n, v = sum(c.values()), len(c)
     by_id = {r.doc_id: r for r in got}
@@ -43,6 +43,23 @@ def test_counts_and_held_out_gain(spark, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.1 * sum(r.n_tokens for r in unseen)
 
 
+def test_every_text_is_learned_from(spark, monkeypatch):
+    """Each text holds a class of its own, whose input weights change only if the network sees the text."""
+    monkeypatch.setattr(recurrent, "TASK_TOKENS", 100)
+    rows = [(k * 7, bytearray([k] * 5 + [0])) for k in range(1, 60)]
+    counts = np.bincount([c for _, t in rows for c in t]).astype(float)
+    net = recurrent.train(spark.createDataFrame(rows, "key long, classes binary"), counts)
+    assert (net.inputs != recurrent.Network.start(counts + 1).inputs).any(axis=1).all()
+
+
+def test_words_of_all_texts_shape_the_classes(spark, monkeypatch):
+    seen, train = [], recurrent.train
+    monkeypatch.setattr(recurrent, "train", lambda texts, counts: seen.append((texts.count(), counts.sum())) or train(texts, counts))
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a B w"), "id").alias("text"))
+    assert language_model.score_texts(docs, F.col("doc_id") < 2_500).count() == 3_000
+    assert seen == [(2_500, 2_500 * 4)]
+
+
 def test_probabilities_sum_to_one_and_state_is_carried(monkeypatch):
     net = recurrent.Network.start(np.arange(1.0, 7.0))
     history = np.array([3, 1, 4, 1, 5, 2, 2], np.uint8)
