@@ -23,13 +23,22 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0),
     "hex": (r"[0-9a-f]{24,}", 0),
 }
+# People choose the values of these names, so any value may be real; programs make those of the others.
+CHOSEN = r"(?i)^(password|passwd|secret)"
 LIVE = "live"
-MIN_LIVE_CHARS = 16
 # A value seen under more owners than this is a published example.
 MAX_OWNERS = 3
 MASK = "[secret]"
 
 
+def _plausible(kind: str, match: Column, value: Column) -> Column:
+    """Whether a value may be a real credential, by its kind and mix of characters; its length does not matter."""
+    digit, letter = value.rlike("[0-9]"), value.rlike("[A-Za-z]")
+    if kind == "assign":
+        return match.rlike(CHOSEN) | digit | (value.rlike("[a-z]") & value.rlike("[A-Z]"))
+    return letter if kind == "access" else digit & letter
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Every match of ``kind`` in order, with the characters between it and the match before; one tail entry."""
     pattern, group = KINDS[kind]
@@ -42,7 +51,7 @@ def _matches(text: Column, kind: str) -> Column:
             F.char_length(match).alias("size"),
             F.char_length(value).alias("value_size"),
             F.sha2(value, 256).alias("value_hash"),
-            ((F.char_length(value) >= MIN_LIVE_CHARS) & value.rlike("[0-9]") & value.rlike("[A-Za-z]")).alias("random"),
+            _plausible(kind, match, value).alias("plausible"),
         )
 
     return F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), entry)
@@ -80,9 +89,9 @@ def value_spread(found: DataFrame) -> DataFrame:
 
 def _with_live(found: DataFrame, max_owners: int) -> DataFrame:
     """``found`` with ``live``.  The spread is stored first: Spark splits a widely copied value in a join only then."""
-    spread = durable(value_spread(found.where("random")).withColumn("few_owners", F.col("owners") <= max_owners))
+    spread = durable(value_spread(found.where("plausible")).withColumn("few_owners", F.col("owners") <= max_owners))
     return found.join(spread, "value_hash", "left").withColumn(
-        "live", F.col("random") & F.coalesce("few_owners", F.lit(False))
+        "live", F.col("plausible") & F.coalesce("few_owners", F.lit(False))
     )
 
 
@@ -99,9 +108,8 @@ def scan_secrets(
     ``n_assign``, ``n_access`` and ``n_hex`` count the spans of each kind;
     ``spans`` lists ``kind:start:end`` (code points, end exclusive) by start and
     kind, and ``base_sha256`` is the SHA-256 of that list without ``live`` spans.
-    A ``live`` span marks a random-looking value found under at most
-    ``max_owners`` owners; ``n_examples`` counts random-looking values that more
-    owners share.  ``repo`` and ``owner`` say where a document comes from; by
+    A ``live`` span marks a plausible credential found under at most
+    ``max_owners`` owners; ``n_examples`` counts those that more owners share.  ``repo`` and ``owner`` say where a document comes from; by
     default each document is its own repository and ``source`` its owner.  A
     NULL owner counts as none.
 
@@ -124,7 +132,7 @@ def scan_secrets(
         F.sort_array(F.collect_list(span(F.col("kind"), rank, "size"))).alias("base"),
         F.sort_array(F.collect_set(F.when(F.col("live"), span(F.lit(LIVE), F.lit(order[LIVE]), "value_size"))))
         .alias("added"),
-        F.count_distinct(F.when(F.col("random") & ~F.col("live"), F.col("value_hash"))).alias("n_examples"),
+        F.count_distinct(F.when(F.col("plausible") & ~F.col("live"), F.col("value_hash"))).alias("n_examples"),
     )
     none = F.lit(0).cast("long")
     joined = F.concat_ws(",", F.col("base.span"))
