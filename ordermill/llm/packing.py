@@ -6,6 +6,9 @@ order of the room they have left.  A document goes to the tightest bin that it
 fits: the search starts at the first bin with enough room and moves on to
 roomier ones until the bin's source and copy bitmaps are free of the document's
 bits.  Documents longer than a sequence are cut first and lose no word.
+
+Tasks pack a cross-section of all documents in windows; what the windows leave
+under-filled is dealt out anew and packed once more.
 """
 
 from __future__ import annotations
@@ -13,8 +16,11 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
+from operator import or_
 
 import pyarrow as pa
 import xxhash
@@ -22,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITY_TOKENS = 2_048
-# A task packs the documents it reads in windows of this many rows or characters, whichever comes first.
+# A task packs documents, and then the sequences made of them, in windows of this many rows or characters, whichever comes first.
 WINDOW_ROWS = 4_096
 WINDOW_CHARS = 32_000_000
 # Tokens are runs of non-space characters; an end mark takes one more place.
@@ -86,6 +92,10 @@ def best_fit(pieces: list[Piece], sources: list[int], copies: list[int], capacit
     return bins
 
 
+def _key(value: str | bytes) -> int:
+    return xxhash.xxh3_64_intdigest(value) >> 1
+
+
 def _bits(keys: list, shared_only: bool) -> list[int]:
     """One bit per distinct key; none for NULL, nor, with ``shared_only``, for a key that occurs once."""
     counts = Counter(k for k in keys if k is not None)
@@ -93,11 +103,56 @@ def _bits(keys: list, shared_only: bool) -> list[int]:
     return [1 << number[k] if k in number else 0 for k in keys]
 
 
+def _set_bits(sets: list[list[int]], shared_only: bool) -> list[int]:
+    """Like ``_bits`` for several keys each."""
+    bits = iter(_bits([k for keys in sets for k in keys], shared_only))
+    return [reduce(or_, islice(bits, len(keys)), 0) for keys in sets]
+
+
+def _windows(batches: Iterator[pa.RecordBatch], chars: Callable[[tuple], int]) -> Iterator[list[tuple]]:
+    """The rows of ``batches`` in lists of bounded length and ``chars``."""
+    rows, size = [], 0
+    for batch in batches:
+        for row in zip(*batch.columns):
+            rows.append(tuple(v.as_py() for v in row))
+            size += chars(rows[-1])
+            if len(rows) >= WINDOW_ROWS or size >= WINDOW_CHARS:
+                yield rows
+                rows, size = [], 0
+    if rows:
+        yield rows
+
+
 PACKED = pa.schema([
     ("sequence_id", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.int32()),
     ("pieces", pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                                    ("n_tokens", pa.int32()), ("text", pa.string())]))),
+    ("sources", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())),
 ])
+PACKED_COLUMNS = (
+    "sequence_id string, doc_ids array<long>, n_tokens int, "
+    "pieces array<struct<doc_id: long, start: long, end: long, n_tokens: int, text: string>>, "
+    "sources array<long>, copies array<long>"
+)
+
+
+def _repacked(capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over packed sequences that joins those with room left."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _windows(batches, lambda row: sum(len(p["text"]) for p in row[3])):
+            names, ids, tokens, pieces, sources, copies = zip(*rows)
+            units = [Piece(i, 0, 0, n) for i, n in enumerate(tokens)]
+            bins = best_fit(units, _set_bits(list(sources), False), _set_bits(list(copies), True), capacity)
+            for at in range(0, len(bins), 512):
+                yield pa.RecordBatch.from_pylist([
+                    {"sequence_id": names[own[0]], "n_tokens": capacity - b.room}
+                    | {name: [x for i in own for x in column[i]] for name, column in
+                       (("doc_ids", ids), ("pieces", pieces), ("sources", sources), ("copies", copies))}
+                    for b in bins[at:at + 512] for own in [[p.doc for p in b.pieces]]
+                ], schema=PACKED)
+
+    return run
 
 
 def pack(
@@ -116,8 +171,8 @@ def pack(
     a group of ``copies`` (default: the same words but for case).  All pieces of a
     long document but its last fill a sequence each.
 
-    Tasks pack what they read, in windows, so no row is shuffled and memory is
-    bounded.  NULL and empty texts take one place.  Repeated rows are copies of
+    Rows are dealt out and ordered by a hash of id and text, so that files ordered
+    by source pack as well as others, and memory is bounded by windows.  NULL and empty texts take one place.  Repeated rows are copies of
     each other, and NULL ids are kept.
     """
     group = F.lit(None).cast("string") if copies is None else copies.cast("string")
@@ -127,6 +182,8 @@ def pack(
         (F.col("source") if source is None else source).cast("string").alias("source"),
         group.alias("copies"),
     )
+    mixed = F.xxhash64("id", "text")
+    table = table.repartition(mixed).sortWithinPartitions(mixed, "source", "copies")
     own_groups = copies is None
 
     def packed(rows: list[tuple], window: str) -> Iterator[pa.RecordBatch]:
@@ -136,6 +193,7 @@ def pack(
                       for t in texts]
         pieces = [p for i, t in enumerate(texts) for p in cut(i, t, capacity)]
         copy_bits = _bits(list(groups), shared_only=True)
+        source_keys, copy_keys = ([None if k is None else _key(k) for k in keys] for keys in (sources, groups))
         bins = best_fit(pieces, _bits(list(sources), shared_only=False), copy_bits, capacity)
         for at in range(0, len(bins), 512):
             part = bins[at:at + 512]
@@ -146,6 +204,8 @@ def pack(
                     "n_tokens": capacity - b.room,
                     "pieces": [{"doc_id": ids[p.doc], "start": p.start, "end": p.end, "n_tokens": p.tokens,
                                 "text": texts[p.doc][p.start:p.end]} for p in b.pieces],
+                    "sources": [source_keys[p.doc] for p in b.pieces if source_keys[p.doc] is not None],
+                    "copies": [copy_keys[p.doc] for p in b.pieces if copy_keys[p.doc] is not None],
                 }
                 for k, b in enumerate(part)
             ], schema=PACKED)
@@ -153,21 +213,11 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task, window = TaskContext.get().partitionId(), 0
-        rows: list[tuple] = []
-        chars = 0
-        for batch in batches:
-            for row in zip(*batch.columns):
-                rows.append(tuple(v.as_py() for v in row))
-                chars += len(rows[-1][1])
-                if len(rows) >= WINDOW_ROWS or chars >= WINDOW_CHARS:
-                    yield from packed(rows, f"{task}-{window}")
-                    rows, chars, window = [], 0, window + 1
-        if rows:
+        task = TaskContext.get().partitionId()
+        for window, rows in enumerate(_windows(batches, lambda row: len(row[1]))):
             yield from packed(rows, f"{task}-{window}")
 
-    return table.mapInArrow(
-        run,
-        "sequence_id string, doc_ids array<long>, n_tokens int, "
-        "pieces array<struct<doc_id: long, start: long, end: long, n_tokens: int, text: string>>",
+    return (
+        table.mapInArrow(run, PACKED_COLUMNS).repartition("sequence_id").mapInArrow(_repacked(capacity), PACKED_COLUMNS)
+        .drop("sources", "copies")
     )

@@ -44,3 +44,13 @@ def test_given_copy_groups_and_odd_tables(spark):
     bins = packing.pack(docs, copies=F.col("text_group")).collect()
     assert sorted(len(b.doc_ids) for b in bins) == [1, 4]
     assert packing.pack(docs.where("false")).count() == 0
+
+
+def test_tables_ordered_by_source_fill_their_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "WINDOW_ROWS", 100)
+    docs = spark.range(0, 2_000, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c "), "id").alias("text"),
+                                              F.floor(F.col("id") / 100).cast("string").alias("source"))
+    bins = packing.pack(docs, capacity=50).collect()
+    assert sorted(i for b in bins for i in b.doc_ids) == list(range(2_000))
+    assert all(len({i // 100 for i in b.doc_ids}) == len(b.doc_ids) for b in bins)
+    assert len(bins) < 400
