@@ -12,6 +12,7 @@ from ordermill.llm import (
     main_text,
     packing,
     secrets,
+    similar,
     simhash,
     top_products,
     toxicity,
@@ -62,8 +63,9 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences with sources and copies kept apart."""
-    return packing.pack(_table(spark, data_dir, "documents"))
+    """All documents packed into training sequences with sources and near copies kept apart."""
+    docs = similar.with_similar_group(_table(spark, data_dir, "documents").select("doc_id", "text", "source"), "similar")
+    return packing.pack(docs, copies=F.col("similar"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
