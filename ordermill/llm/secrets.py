@@ -81,9 +81,10 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, repo: Column, owner: Colu
 
 
 def value_spread(found: DataFrame) -> DataFrame:
-    """In how many distinct repositories and under how many distinct owners each value hash occurs."""
+    """Under how many distinct owners each value hash occurs; where the owner is unknown, each repository counts as one."""
+    known = F.col("owner").isNotNull()
     return found.groupBy("value_hash").agg(
-        F.count_distinct("repo").alias("repos"), F.count_distinct("owner").alias("owners")
+        F.count_distinct(F.struct(known, F.when(known, F.col("owner")).otherwise(F.col("repo")))).alias("owners")
     )
 
 
@@ -110,8 +111,8 @@ def scan_secrets(
     kind, and ``base_sha256`` is the SHA-256 of that list without ``live`` spans.
     A ``live`` span marks a plausible credential found under at most
     ``max_owners`` owners; ``n_examples`` counts those that more owners share.  ``repo`` and ``owner`` say where a document comes from; by
-    default each document is its own repository and ``source`` its owner.  A
-    NULL owner counts as none.
+    default each document is its own repository and ``source`` its owner.  Where
+    the owner is NULL, the repository counts as one.
 
     NULL and empty texts have no spans.  Repeated rows and NULL ids keep their
     own rows.  Other columns are ignored.
