@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import (
     decontaminate,
+    filter_audit,
     language_id,
     language_model,
     main_text,
@@ -91,3 +92,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = toxicity.score_documents(docs, toxicity_model(spark, docs, data_dir))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted", "offending")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from every source, in all orders that the filters could run in."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
