@@ -175,10 +175,11 @@ def manifest(docs: DataFrame, received: Sequence[Column] | None = None, levels:
     rows are leaves of their own.  Other columns are ignored.  An empty table gives no rows.
     """
     fields = [F.col(c) for c in FIELDS]
-    hashed = docs.select(
+    # Stored before they are ordered, because range partitioning reads its input twice.
+    hashed = durable(docs.select(
         "doc_id", F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit("")).alias("tree"),
         leaf_hash(fields).alias("digest"), leaf_hash(received or fields).alias("now"),
-    ).withColumn("now", F.when(F.col("now") != F.col("digest"), F.col("now")))
+    ).withColumn("now", F.when(F.col("now") != F.col("digest"), F.col("now"))))
     leaves = durable(in_order(hashed, "tree", ["doc_id", "digest"]))
     outer = _outer_nodes(leaves, levels)
 
