@@ -10,17 +10,17 @@ import math
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """Sorts by the exact values first: floating-point figures may differ in their last digits."""
+    exact = [(x is None, str(type(x)), x if x is not None else 0) for x in row if not isinstance(x, float)]
+    return exact, [x for x in row if isinstance(x, float)]
 
 
 def normalise(rows) -> list[tuple]:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 import fixtures as fx
+from ordermill import jobs
 from ordermill.sources import merge, schemas
 from ordermill.sources.loaders import UnreadableRows, load_dispatch, load_restaurant_sales, split_restaurant_sales
 from ordermill.sources.merge import merge_dispatch_updates, merge_member_enrollments
@@ -21,6 +22,39 @@ def test_declared_schema_mismatch_fails(spark, tmp_path):
         read_declared(spark, path, schemas.RESTAURANT_SALES, "restaurant_sales")
 
 
+DISPATCH_FACTS = [(1, 20, 0, "card", True), (2, None, 3, None, True)]
+
+
+@pytest.mark.parametrize("lost", schemas.DISPATCH_CONTEXT.names)
+def test_one_file_without_a_column_fails(spark, tmp_path, lost):
+    path = tmp_path / "dispatch_context.parquet"
+    whole = spark.createDataFrame(DISPATCH_FACTS, schemas.DISPATCH_CONTEXT)
+    for k, part in enumerate((whole, whole, whole.drop(lost))):
+        assert k < 2 or read_declared(spark, f"{path}/*", schemas.DISPATCH_CONTEXT).count() == 4
+        part.coalesce(1).write.parquet(f"{path}/{k}")
+    with pytest.raises(SchemaMismatch, match="missing in 1 files|differ from declared"):
+        read_declared(spark, f"{path}/*", schemas.DISPATCH_CONTEXT)
+
+
+@pytest.mark.parametrize("other", ["customer_id string, order_date date, product_id string", "customer_id string, order_date date, product_id bigint, till int"])
+def test_one_file_with_foreign_columns_fails(spark, tmp_path, other):
+    path = tmp_path / "sales.parquet"
+    spark.createDataFrame([("A", dt.date(2021, 1, 1), 1)], schemas.RESTAURANT_SALES).coalesce(1).write.parquet(f"{path}/0")
+    spark.createDataFrame([], other).coalesce(1).write.parquet(f"{path}/1")
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, f"{path}/*", schemas.RESTAURANT_SALES)
+
+
+def test_a_bad_file_stops_a_loader_before_it_publishes(spark, tmp_path):
+    lines = fx.order_lines(spark)
+    # Spark reads both parts of a folder written in two appends as one table.
+    lines.coalesce(1).write.parquet(str(tmp_path / "customer_orders.parquet"))
+    lines.drop("extras").coalesce(1).write.mode("append").parquet(str(tmp_path / "customer_orders.parquet"))
+    with pytest.raises(SchemaMismatch):
+        jobs.clean_order_lines(spark, str(tmp_path))
+    assert committed_versions(spark, jobs.output_dir(spark, str(tmp_path), "order_lines")) == []
+
+
 def test_snapshots_replace_without_deleting(spark, tmp_path):
     table = str(tmp_path / "t")
     publish(spark.range(3), table)
