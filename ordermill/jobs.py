@@ -147,6 +147,10 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.customer_rfm_scores(t.sales, t.menu)
 
 
+def return_visit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.return_visit_curve(Tables(spark, data_dir).sales)
+
+
 def load_restaurant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loaders.load_restaurant_sales(t.sales, output_dir(spark, data_dir, "clean_sales"))
@@ -342,6 +346,10 @@ def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.trips_under_way_by_hour(_dispatch(Tables(spark, data_dir)))
 
 
+def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.courier_shifts(_dispatch(Tables(spark, data_dir)))
+
+
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return delivery.runner_scorecard(t.runners, _dispatch(t), t.order_lines)

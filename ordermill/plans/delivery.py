@@ -18,6 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ordermill.functions import seconds_between, week_label
+from ordermill.operators.intervals import joined_spans
 from ordermill.operators.prepare import delivered_orders, order_headers, pickup_latency
 
 # Relative rank error of the per-courier quantile sketches (1 / accuracy).
@@ -26,6 +27,8 @@ QUANTILE_ACCURACY = 10_000
 # Longer trips are typing errors.
 MAX_TRIP_MINUTES = 1_440
 HOUR_SECONDS = 3_600
+# A longer break between two trips ends a courier's shift.
+SHIFT_BREAK_MINUTES = 60
 
 
 def weekly_registrations(runners: DataFrame) -> DataFrame:
@@ -195,3 +198,31 @@ def trips_under_way_by_hour(dispatch: DataFrame) -> DataFrame:
         F.timestamp_add("HOUR", F.col("hour").cast("int"), epoch).alias("hour_start"),
         "trips_started", "peak_trips", "busy_minutes",
     )
+
+
+def courier_shifts(dispatch: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES) -> DataFrame:
+    """Trips of each courier joined into shifts, with the trips and the minutes driven in each.
+
+    A shift goes on while the next trip begins at most ``break_minutes`` after the latest
+    end so far.  Cancelled trips that were picked up count.
+
+    The fleet couriers stand for many drivers, so their trips are never ordered as a
+    whole: trips of the same second become one span, then the spans of each day are
+    joined where they overlap.  That leaves at most one span per minute for the last step.
+    """
+    trips = dispatch.where(
+        F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull() & F.col("duration_min").between(1, MAX_TRIP_MINUTES)
+    )
+    at_once = trips.groupBy("runner_id", F.col("pickup_time").alias("start")).agg(
+        F.count(F.lit(1)).alias("trips"), F.max("duration_min").alias("minutes")
+    ).select("runner_id", "start", (F.col("start") + F.make_dt_interval(mins=F.col("minutes"))).alias("end"), "trips",
+             F.to_date("start").alias("day"))
+    none, trips = F.make_dt_interval(), F.sum("trips")
+    driving = joined_spans(joined_spans(at_once, ["runner_id", "day"], none, trips=trips), ["runner_id"], none, trips=trips)
+    shifts = joined_spans(
+        driving, ["runner_id"], F.make_dt_interval(mins=F.lit(break_minutes)), trips=trips, seconds=F.sum(seconds_between("start", "end"))
+    )
+    return shifts.select(
+        "runner_id", F.col("start").alias("shift_start"), F.col("end").alias("shift_end"), "trips",
+        (F.col("seconds") / 60).alias("driving_minutes"),
+    )

@@ -1,4 +1,4 @@
-"""Reports on the visits of restaurant customers: sales facts, member retention, product pairs and customer scores.
+"""Reports on the visits of restaurant customers: sales facts, retention, returns, product pairs and customer scores.
 
 A visit is a distinct day on which a customer bought something.  Sales shrink to
 one row per customer and day before anything is done per customer, so even an
@@ -128,3 +128,34 @@ def customer_rfm_scores(sales: DataFrame, menu: DataFrame, top: int = TOP_SCORE)
     return customers.withColumn("_bounds", share_bounds(customers, measures, top)).select(
         "customer_id", "last_order_date", "visit_days", "total_spent", *(score(name) for name in measures)
     )
+
+
+def return_visit_curve(sales: DataFrame) -> DataFrame:
+    """Share of visits followed by another one within each number of days, where customers may still return.
+
+    A last visit counts for as long as it has been followed, up to the newest visit of
+    all (the Kaplan-Meier estimate).  The visits shrink to a row per number of
+    days, and per date without a return, before anything is added up over all customers.
+    """
+    by_date = W.partitionBy("customer_id").orderBy("order_date")
+    gap = F.date_diff("next_date", "order_date")
+    ends = (
+        sales.where("customer_id is not null and order_date is not null").select("customer_id", "order_date").distinct()
+        .withColumn("next_date", F.lead("order_date").over(by_date))
+        .groupBy(gap.alias("gap"), F.when(gap.isNull(), F.col("order_date")).alias("last_date")).agg(F.count(F.lit(1)).alias("visits"))
+    )
+    # The newest visit of all is somebody's last one.
+    newest = F.max("last_date").over(W.partitionBy())
+    followed = ends.withColumn("days", F.coalesce("gap", F.date_diff(newest, "last_date"))).groupBy("days").agg(
+        F.sum("visits").alias("followed"),
+        F.coalesce(F.sum(F.when(F.col("gap").isNotNull(), F.col("visits"))), F.lit(0)).alias("returned"),
+    )
+    up_to, from_here = (W.orderBy("days").rowsBetween(*r) for r in ((W.unboundedPreceding, 0), (0, W.unboundedFollowing)))
+    return (
+        followed.withColumn("at_risk", F.sum("followed").over(from_here))
+        .where("returned > 0")
+        .select(
+            "days", "at_risk", "returned",
+            (1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(up_to)).alias("returned_share"),
+        )
+    )
