@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import prepare
-from ordermill.plans import delivery, ingredients, loyalty, models, orders, profiles, quality, visits
+from ordermill.plans import cards, delivery, ingredients, loyalty, models, orders, profiles, quality, visits
 from ordermill.session import warehouse_dir
 from ordermill.sources import loaders, merge
 from ordermill.sources.sinks import publish, read_published
@@ -151,6 +151,11 @@ def return_visit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.return_visit_curve(Tables(spark, data_dir).sales)
 
 
+def mistyped_member_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cards.mistyped_member_cards(t.sales, t.members)
+
+
 def load_restaurant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loaders.load_restaurant_sales(t.sales, output_dir(spark, data_dir, "clean_sales"))
