@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import prepare
-from ordermill.plans import cards, delivery, ingredients, loyalty, models, orders, profiles, quality, visits
+from ordermill.plans import cards, delivery, forecast, ingredients, loyalty, models, orders, profiles, quality, visits
 from ordermill.session import warehouse_dir
 from ordermill.sources import loaders, merge
 from ordermill.sources.sinks import publish, read_published
@@ -257,6 +257,26 @@ def order_fulfilment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, out)
 
 
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the forecasts of the coming and the past weeks, and the errors of the past ones."""
+    out = output_dir(spark, data_dir, "order_forecasts")
+    publish(forecast.order_forecasts(Tables(spark, data_dir).order_lines), out)
+    forecasts = read_published(spark, out)
+    publish(forecast.forecast_errors(forecasts), output_dir(spark, data_dir, "order_forecast_errors"))
+    return forecasts
+
+
+def hourly_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders expected in each hour of the coming week; the errors on past weeks are published beside them."""
+    return _forecasts(spark, data_dir).where("weeks_back = 0").select("hour_start", "expected_orders")
+
+
+def order_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the past eight weeks would have been forecast from the orders before them."""
+    _forecasts(spark, data_dir)
+    return read_published(spark, output_dir(spark, data_dir, "order_forecast_errors"))
+
+
 # Preparation steps.
 
 
