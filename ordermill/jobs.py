@@ -466,6 +466,12 @@ def stream_member_promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_result(spark, out)
 
 
+def stream_overdue_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, data_dir, "stream_order_pickups")
+    streams.stream_order_pickups(spark, table_path(data_dir, "customer_orders"), table_path(data_dir, "runner_orders"), out)
+    return streams.read_overdue_pickups(spark, out)
+
+
 def stream_order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     out = output_dir(spark, data_dir, "stream_order_line_labels")

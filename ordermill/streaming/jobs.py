@@ -15,6 +15,9 @@ table, so a stopped job resumes where it left off.
   For large state use the RocksDB state store provider
   (``spark.sql.streaming.stateStore.providerClass``).
 * Member points are sums, so each micro-batch adds its own and no state is kept.
+* Overdue pickups need order lines and dispatch rows, which may arrive in any order
+  and however late, so no watermark can expire either side of a join.  Both streams
+  feed one aggregate per order instead, and only orders that changed are written.
 * The label job appends to a Parquet file sink, whose commit log makes each
   input row yield exactly one label row across restarts.
 """
@@ -28,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions import list_tokens
 from ordermill.operators.lookup import lookup_map, resolve_tokens
+from ordermill.operators.prepare import typed_dispatch_rows
 from ordermill.plans.ingredients import EXCLUDE_WORD, EXTRA_WORD, NAME_SEPARATOR
 from ordermill.plans.loyalty import member_promo_points
 from ordermill.sources.merge import add_totals, append_changes, dispatch_batch, read_current, upsert
@@ -158,6 +162,62 @@ def stream_member_promo_points(
     return _finish(_run(stream, f"{table_dir}_checkpoint", add, once, output_mode="append"), once)
 
 
+# A pickup later than this after the order needs the kitchen's attention.
+PICKUP_MINUTES = 30
+
+ORDER_PICKUPS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("order_time", T.TimestampNTZType()),
+        T.StructField("last_line_time", T.TimestampNTZType()),
+        T.StructField("dispatched", T.BooleanType()),
+        T.StructField("runner_id", T.LongType()),
+        T.StructField("pickup_time", T.TimestampNTZType()),
+        T.StructField("cancelled", T.BooleanType()),
+    ]
+)
+
+
+def order_pickups_stream(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """What is known of each order from both streams: its first and last line, and its dispatch, if any."""
+    dispatch = typed_dispatch_rows(runner_orders).select("order_id", F.struct("runner_id", "pickup_time", "cancelled").alias("dispatch"))
+    known = (
+        lines.select("order_id", "order_time").unionByName(dispatch, allowMissingColumns=True).groupBy("order_id")
+        .agg(F.min("order_time").alias("order_time"), F.max("order_time").alias("last_line_time"), F.max("dispatch").alias("dispatch"))
+    )
+    return known.select("order_id", "order_time", "last_line_time", F.col("dispatch").isNotNull().alias("dispatched"), "dispatch.*")
+
+
+def stream_order_pickups(
+    spark: SparkSession, lines: str, runner_orders: str, table_dir: str, once: bool = True, max_files: int | None = None
+) -> StreamingQuery:
+    """Keep what is known of each order's pickup current in ``table_dir``; :func:`read_overdue_pickups` gives the alerts."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, table_dir, ["order_id"], ORDER_PICKUPS_SCHEMA, version=batch_id + 1)
+
+    stream = order_pickups_stream(
+        stream_source(spark, lines, CUSTOMER_ORDERS, max_files), stream_source(spark, runner_orders, RUNNER_ORDERS, max_files)
+    )
+    return _finish(_run(stream, f"{table_dir}_checkpoint", merge, once), once)
+
+
+def read_overdue_pickups(spark: SparkSession, table_dir: str, minutes: int = PICKUP_MINUTES) -> DataFrame:
+    """Orders that no courier picked up within ``minutes``, as known now.
+
+    The newest order line tells the time: orders whose minutes end after it are still
+    waiting.  An alert is gone as soon as a late row shows a pickup in time or a cancellation.
+    """
+    orders = read_current(spark, table_dir, ["order_id"], ORDER_PICKUPS_SCHEMA)
+    due = F.col("order_time") + F.make_dt_interval(mins=F.lit(minutes))
+    in_time = F.coalesce(F.col("pickup_time") <= due, F.lit(False))
+    return (
+        orders.withColumn("_now", orders.agg(F.max("last_line_time")).scalar())
+        .where((due <= F.col("_now")) & ~in_time & ~F.coalesce("cancelled", F.lit(False)))
+        .select("order_id", "order_time", "dispatched", "runner_id", "pickup_time")
+    )
+
+
 def label_stream(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Kitchen labels of a stream of order lines; the pizza and topping tables are resolved as map values."""
     lines = lines.withColumns({

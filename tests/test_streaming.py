@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -105,6 +106,34 @@ def test_couriers_without_id_stay_one_row(spark, tmp_path):
     assert _rows(read_published(spark, out)) == _rows(spark.createDataFrame([(None, 2, 2, 1.0), (5, 0, 2, 0.0)], streams.RUNNER_COUNTS_SCHEMA))
 
 
+def _order(order_id, minute):
+    return (order_id, 1, 1, None, None, dt.datetime(2021, 1, 1, 12, minute))
+
+
+def _dispatch(order_id, pickup, cancellation=None):
+    return (order_id, 7, f"2021-01-01 {pickup}:00" if pickup else "null", "3km", "10", cancellation)
+
+
+def test_overdue_pickup_alerts_follow_late_rows(spark, tmp_path):
+    lines, dispatch, out = (str(tmp_path / n) for n in ("lines", "dispatch", "pickups"))
+
+    def alerts(new_lines=(), new_dispatch=()):
+        for rows, schema, land in ((new_lines, schemas.CUSTOMER_ORDERS, lines), (new_dispatch, schemas.RUNNER_ORDERS, dispatch)):
+            os.makedirs(land, exist_ok=True)
+            if rows:
+                _land(spark.createDataFrame(rows, schema), land, f"part{len(os.listdir(land))}")
+        streams.stream_order_pickups(spark, lines, dispatch, out)
+        return {r.order_id: r.dispatched for r in streams.read_overdue_pickups(spark, out).collect()}
+
+    assert alerts([_order(k, 0) for k in (1, 2, 3, 4)]) == {}
+    # The next order's time shows that half an hour has gone by.  Order 9 has no lines yet.
+    assert alerts([_order(5, 30)], [_dispatch(1, "12:30"), _dispatch(2, "12:31"), _dispatch(9, None)]) == {2: True, 3: False, 4: False}
+    # Late rows withdraw two alerts, and an earlier line of order 5 starts its half hour sooner.
+    assert alerts([_order(5, 0)], [_dispatch(3, "11:59"), _dispatch(4, None, "closed"), _dispatch(2, "12:31")]) == {2: True, 5: False}
+    assert alerts() == {2: True, 5: False}
+    assert alerts([_order(9, 0)]) == {2: True, 5: False, 9: True}
+
+
 def _stopped_before_commit(tmp_path, out: str, copy: str) -> str:
     """A copy of a table and its progress as they are when a job stops between writing a batch and recording it."""
     shutil.copytree(out, copy)
