@@ -13,10 +13,8 @@ Design notes for large histories:
   one task.  "First", "last" and "favourite" items use ``first_per_group``
   (a min over a struct) instead of a window for the same reason.
 * Member reports join sales to members on customer_id; both grow with the data,
-  so that join shuffles on the card.  Sales are first collapsed to one row per
-  (card, day, product) with an item count, a partial aggregate that bounds a
-  hot card to days x products rows before the join; AQE can still split a
-  skewed partition or broadcast members when it measures them small.
+  so that join shuffles on the card.  It is the only shuffle of the sales, and
+  adaptive execution can split a busy card in it (see ``_member_sales``).
 """
 
 from __future__ import annotations
@@ -47,14 +45,15 @@ def _enrolled(members: DataFrame) -> DataFrame:
     return members.where(F.col("join_date").isNotNull()).select("customer_id", "join_date")
 
 
-def daily_items(sales: DataFrame) -> DataFrame:
-    """Sales collapsed to one row per (customer, day, product) with the number of ``items`` bought."""
-    return sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("items"))
-
-
 def _member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame, cond: Column) -> DataFrame:
-    """Priced daily items of enrolled members that satisfy ``cond`` (over order_date and join_date)."""
-    return _priced(daily_items(sales), menu).join(_enrolled(members), "customer_id", "inner").where(cond)
+    """Priced sales of enrolled members that satisfy ``cond`` (over order_date and join_date).
+
+    The card comes back as an expression, so Spark does not rely on the join's
+    partitioning for what is grouped by card next.  Only then may adaptive execution
+    split a busy card in the join; the groups are built per task first and shuffled small.
+    """
+    rows = _priced(sales, menu).join(_enrolled(members), "customer_id").where(cond)
+    return rows.withColumn("customer_id", F.concat("customer_id", F.lit("")))
 
 
 def _points(price: Column, doubled: Column, rate: int, multiplier: int) -> Column:
@@ -139,8 +138,8 @@ def pre_membership_spend(
     rows = _member_sales(sales, menu, members, F.col("order_date") < F.col("join_date"))
     keys = ["customer_id", "product_name"] if by_product else ["customer_id"]
     return rows.groupBy(*keys).agg(
-        F.sum(F.col("price").cast("bigint") * F.col("items")).alias("total_amount"),
-        F.sum("items").cast("bigint").alias("total_items"),
+        F.sum("price").cast("bigint").alias("total_amount"),
+        F.count(F.lit(1)).alias("total_items"),
     )
 
 
@@ -207,7 +206,7 @@ def member_promo_points(
     return (
         _member_sales(sales.where(F.col("order_date") <= cut), menu, members, counted)
         .groupBy("customer_id")
-        .agg(F.sum(pts * F.col("items")).cast("bigint").alias("points"))
+        .agg(F.sum(pts).cast("bigint").alias("points"))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill import jobs
 from ordermill.operators.prepare import clean_dispatch
@@ -105,3 +106,38 @@ def test_cutoff_filter_reaches_the_sales_scan(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(jobs.volume_by_hour(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in plan
+
+
+MEMBER_REPORTS = (
+    loyalty.first_purchase_after_join, loyalty.first_purchase_as_member, loyalty.last_purchase_before_join,
+    loyalty.pre_membership_spend, loyalty.pre_membership_totals, loyalty.member_promo_points, loyalty.member_points_with_prejoin,
+)
+
+
+@pytest.mark.parametrize("report", MEMBER_REPORTS, ids=lambda r: r.__name__)
+def test_a_busy_card_is_split_in_the_only_shuffle_of_the_sales(spark, report):
+    """One made-up card holds most sales; members are kept too large to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    card = F.when(F.col("id") % 10 < 7, "busy").otherwise(F.col("id").cast("string"))
+    sales = spark.range(0, 300_000, 1, 8).select(
+        card.alias("customer_id"), F.date_add(F.lit("2021-01-10").cast("date"), F.hash("id") % 9).alias("order_date"),
+        F.pmod(F.hash("id"), F.lit(5)).cast("long").alias("product_id"),
+    )
+    menu = spark.range(5).select(F.col("id").alias("product_id"), F.col("id").cast("string").alias("product_name"), F.col("id").cast("int").alias("price"))
+    member = F.when(F.col("id") == 0, "busy").otherwise(F.col("id").cast("string"))
+    members = spark.range(60_000).select(member.alias("customer_id"), F.lit("2021-01-10").cast("date").alias("join_date"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = report(sales, F.broadcast(menu), members)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
