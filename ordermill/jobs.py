@@ -268,7 +268,7 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders expected in each hour of the coming week; the errors on past weeks are published beside them."""
-    return _forecasts(spark, data_dir).where("weeks_back = 0").select("hour_start", "expected_orders")
+    return forecast.coming_week(_forecasts(spark, data_dir))
 
 
 def order_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,6 +535,8 @@ def loyalty_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_cohort_retention": visits.member_cohort_retention(sales, members, menu),
         "products_bought_together": visits.products_bought_together(sales, menu),
         "customer_rfm_scores": visits.customer_rfm_scores(sales, menu),
+        "return_visit_curve": visits.return_visit_curve(sales),
+        "mistyped_member_cards": cards.mistyped_member_cards(sales, members),
     }
     return _publish_all(spark, data_dir, reports)
 
@@ -580,6 +582,8 @@ def delivery_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery_success_rate": delivery.delivery_success_rate(dispatch),
         "runner_scorecard": delivery.runner_scorecard(t.runners, dispatch, raw_lines),
         "trips_under_way_by_hour": delivery.trips_under_way_by_hour(dispatch),
+        "courier_shifts": delivery.courier_shifts(dispatch),
+        "hourly_order_forecast": forecast.coming_week(forecast.order_forecasts(raw_lines)),
         "recipe_ingredients": ingredients.recipe_ingredients(t.pizza_recipes, t.toppings),
         "top_extras": ingredients.top_extras(raw_lines, t.toppings),
         "top_exclusions": ingredients.top_exclusions(raw_lines, t.toppings),

@@ -85,6 +85,11 @@ def order_forecasts(lines: DataFrame) -> DataFrame:
     )
 
 
+def coming_week(forecasts: DataFrame) -> DataFrame:
+    """The coming week's hours and the orders expected in each."""
+    return forecasts.where("weeks_back = 0").select("hour_start", "expected_orders")
+
+
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Per past week: its orders, those expected, and the mean squared error per hour, also of repeating the week before."""
 
