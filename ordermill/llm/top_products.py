@@ -2,18 +2,22 @@
 
 A product is at most the product of both lengths, so a query that already has
 k good results can skip all vectors shorter than its threshold allows.  Vectors
-are sorted by length into buckets.  In each bucket, a query's threshold turns
-into the least cosine a vector needs:
+are ordered by length over the whole table and handled in buckets of similar
+length.  In each bucket, a query's threshold turns into the least cosine a vector needs:
 
 * above 1, the bucket is skipped for that query;
-* where most queries need a high cosine, a vector's value in the query's
+* where most queries need a high cosine, a vector's value in such a query's
   strongest coordinate must lie in a narrow range, and only vectors inside it are
   multiplied out;
-* otherwise the whole bucket is.
+* for all other queries the whole bucket is.
+
+Queries are answered in blocks.  A block first meets the longest vectors, whose
+products give every task the thresholds to start from.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import durable
+from ordermill.llm.common import durable, shared_dir
 
 SCALE = 1024
 # Queries are answered in blocks of at most about this many, each in one scan of all vectors.
 BLOCK_QUERIES = 8_192
 BUCKET_VECTORS = 1_024
 COORDINATE_COSINE = 0.8
+# So many of the longest vectors give the first thresholds.
+FIRST_VECTORS = 4_096
 # Sums of integer products are exact in double precision below this.
 _EXACT = 2.0**53
 
@@ -68,15 +74,6 @@ class Search:
         self.found = np.zeros((0, 3), np.int64)  # query number, vector id, score
         self.least = np.full(len(ids), np.iinfo(np.int64).min)  # score of the k-th result
 
-    def bound_by_each_other(self) -> None:
-        """Start from the scores that the queries reach among themselves; all of them are candidates too."""
-        for at in range(0, len(self.ids), BUCKET_VECTORS):
-            part = slice(at, at + BUCKET_VECTORS)
-            scores = products(self.queries[part], self.queries)
-            scores[self.ids[part][:, None] == self.ids] = np.iinfo(np.int64).min
-            if scores.shape[1] >= self.k:
-                self.least[part] = np.partition(scores, -self.k, axis=1)[:, -self.k]
-
     def keep_best(self, rows: np.ndarray) -> None:
         rows = np.concatenate([self.found, rows])
         rows = rows[np.lexsort((rows[:, 1], -rows[:, 2], rows[:, 0]))]
@@ -95,23 +92,26 @@ class Search:
             reach = self.norms * norms[bucket[0]]
             cosine = self.least / np.maximum(reach, 1e-300)
             active = np.flatnonzero((cosine <= 1 + 1e-9) | (self.least <= 0))
-            if len(active):
-                by_coordinate = np.median(cosine[active]) >= COORDINATE_COSINE
-                pick = self._by_coordinate if by_coordinate else self._all
-                self.keep_best(pick(active, cosine[active], ids[bucket], vectors[bucket], norms[bucket]))
+            narrow = cosine[active] >= COORDINATE_COSINE
+            if 2 * narrow.sum() <= len(active):
+                narrow[:] = False
+            if narrow.any():
+                self.keep_best(self._by_coordinate(active[narrow], cosine[active[narrow]], ids[bucket], vectors[bucket], norms[bucket]))
+            if not narrow.all():
+                self.keep_best(self._all(active[~narrow], ids[bucket], vectors[bucket]))
 
     def _rows(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
         good = (scores >= self.least[query]) & (ids != self.ids[query])
         return np.stack([query[good], ids[good], scores[good]], axis=1)
 
-    def _all(self, active, cosine, ids, vectors, norms) -> np.ndarray:
+    def _all(self, active, ids, vectors) -> np.ndarray:
         scores = products(self.queries[active], vectors)
         q, c = np.nonzero(scores >= self.least[active][:, None])
         return self._rows(active[q], ids[c], scores[q, c])
 
     def _by_coordinate(self, active, cosine, ids, vectors, norms) -> np.ndarray:
         unit = vectors / np.maximum(norms, 1e-300)[:, None]
-        t = np.clip(cosine, 0, 1)
+        t = np.minimum(cosine, 1)
         focus = self.strongest[active]
         own = self.unit[active, focus]
         spread = np.sqrt((1 - t**2) * np.maximum(1 - own**2, 0)) + 1e-6
@@ -126,6 +126,28 @@ class Search:
         return self._rows(active[q], ids[c], scores)
 
 
+FOUND_SCHEMA = "query_id long, vec_id long, score long"
+
+
+def _search(rows: DataFrame, search: Search) -> DataFrame:
+    """The best results that each task finds in its part of ``rows`` for the queries of ``search``, from its thresholds on."""
+    held = rows.sparkSession.sparkContext.broadcast((search.ids, search.queries, search.least, search.k))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, asked, least, k = held.value
+        search = Search(ids, asked, k)
+        search.least = least.copy()
+        for batch in batches:
+            if batch.num_rows:
+                found = matrix(batch.column(1), asked.shape[1])
+                search.add(batch.column(0).to_numpy(), found[:, :asked.shape[1]])
+        if len(search.found):
+            q, v, s = search.found.T
+            yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(v), pa.array(s)], ["query_id", "vec_id", "score"])
+
+    return rows.mapInArrow(run, FOUND_SCHEMA)
+
+
 def top_products(
     vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -138,38 +160,27 @@ def top_products(
     each; of several queries with one id the smallest vector asks.  Other columns
     are ignored.
     """
-    schema = "query_id long, vec_id long, score long"
+    spark = vectors.sparkSession
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     rows = scaled(vectors, id_col, vector_col)
+    # The id keeps many vectors of one length apart.
+    rows = durable(rows.withColumn("length", length).repartitionByRange(F.desc("length"), "id").drop("length"))
+    longest = rows.withColumn("length", length).orderBy(F.desc("length")).limit(FIRST_VECTORS).drop("length")
     queries = durable(scaled(vectors.where(is_query), id_col, vector_col).groupBy("id").agg(F.min("v").alias("v")))
     blocks = -(-queries.count() // BLOCK_QUERIES)
-    best = None
+    folder = f"{shared_dir(spark)}/top-products-{uuid.uuid4()}"
+    spark.createDataFrame([], FOUND_SCHEMA).write.parquet(folder)
     for block in range(blocks):
         chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if not chosen.num_rows:
-            continue
-        ids = chosen.column("id").to_numpy()
-        search = Search(ids, matrix(chosen.column("v").combine_chunks()), k)
-        search.bound_by_each_other()
-        held = vectors.sparkSession.sparkContext.broadcast((ids, search.queries, search.least))
-
-        def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            ids, asked, least = held.value
-            search = None
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                found = matrix(batch.column(1), asked.shape[1])
-                if search is None:
-                    search = Search(ids, asked, k)
-                    search.least = least.copy()
-                search.add(batch.column(0).to_numpy(), found[:, :asked.shape[1]])
-            if search is not None and len(search.found):
-                q, v, s = search.found.T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(v), pa.array(s)], ["query_id", "vec_id", "score"])
-
-        part = rows.mapInArrow(run, schema)
-        best = part if best is None else best.union(part)
-    if best is None:
-        best = vectors.sparkSession.createDataFrame([], schema)
+        if chosen.num_rows:
+            search = Search(chosen.column("id").to_numpy(), matrix(chosen.column("v").combine_chunks()), k)
+            first = _search(longest, search).toArrow()
+            place = {query: n for n, query in enumerate(search.ids.tolist())}
+            found = [np.array([place[q] for q in first.column(0).to_pylist()], np.int64), *(first.column(c).to_numpy() for c in (1, 2))]
+            search.keep_best(np.stack(found, axis=1))
+            _search(rows, search).write.mode("append").parquet(folder)
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (
+        spark.read.schema(FOUND_SCHEMA).parquet(folder).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )

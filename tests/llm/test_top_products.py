@@ -22,7 +22,7 @@ def plain(rows, k):
     return want
 
 
-@pytest.mark.parametrize("kind", ["equal", "varied", "clustered", "few"])
+@pytest.mark.parametrize("kind", ["equal", "varied", "clustered", "few", "opposite"])
 def test_equals_plain_search(spark, monkeypatch, kind):
     monkeypatch.setattr(top_products, "BUCKET_VECTORS", 32)
     monkeypatch.setattr(top_products, "BLOCK_QUERIES", 17)
@@ -33,7 +33,10 @@ def test_equals_plain_search(spark, monkeypatch, kind):
     v /= np.linalg.norm(v, axis=1, keepdims=True)
     if kind == "varied":
         v *= rng.lognormal(sigma=1.5, size=(len(v), 1))
-    v = np.where(rng.random((len(v), 1)) < 0.2, v[:1], v).round(2)  # many ties
+    if kind == "opposite":  # one query points away from all other vectors
+        v = np.eye(12)[0] + v * 0.02
+        v[0] = -v[0]
+    v = np.where((rng.random((len(v), 1)) < 0.2) & (kind != "opposite"), v[:1], v).round(4 if kind == "opposite" else 2)  # many ties
     rows = [(i, row.tolist()) for i, row in enumerate(v)]
     rows += [(1000, None), (1001, [float("nan")] * 12), (1002, [None] * 12), (1010, [float("inf")] * 12), (None, [1.0] * 12), (1003, [0.5])]
     data = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, score int")
