@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     neighbours its smallest neighbour, then every node does so for its smaller
     ones.  Each step is an aggregation and a join on the node, so no component
     is ever gathered in one place, and a chain of n nodes needs about log(n)
-    rounds.  Self links and repeated links count once; an empty input gives an
+    rounds.  The aggregates are stored before they are joined: Spark splits a node
+    with very many neighbours only then.  Self links and repeated links count once; an empty input gives an
     empty result.
     """
     high, low = F.greatest(a, b), F.least(a, b)
@@ -29,9 +30,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             )
         before = tuple(state)
         both = edges.union(edges.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        larger = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = durable(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
+        larger = durable(both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = durable(larger.groupBy("u").agg(F.min("v").alias("m")))
         smaller = larger.join(least, "u")
         edges = durable(
             smaller.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")

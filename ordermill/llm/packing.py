@@ -7,8 +7,8 @@ fits: the search starts at the first bin with enough room and moves on to
 roomier ones until the bin's source and copy bitmaps are free of the document's
 bits.  Documents longer than a sequence are cut first and lose no word.
 
-Tasks pack a cross-section of all documents in windows; what the windows leave
-under-filled is dealt out anew and packed once more.
+Every text is shuffled once, to a task that packs a cross-section of all
+documents in windows.  The roomiest sequences of a window stay open for the next one.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import islice
 from operator import or_
 
 import pyarrow as pa
@@ -28,9 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITY_TOKENS = 2_048
-# A task packs documents, and then the sequences made of them, in windows of this many rows or characters, whichever comes first.
+# A task packs documents in windows of this many rows or characters, whichever comes first.
 WINDOW_ROWS = 4_096
 WINDOW_CHARS = 32_000_000
+# At most this share of a window stays open for the next one.
+OPEN_SHARE = 4
 # Tokens are runs of non-space characters; an end mark takes one more place.
 _TOKEN = re.compile(r"[^\x20\x09-\x0d]+")
 
@@ -92,30 +93,20 @@ def best_fit(pieces: list[Piece], sources: list[int], copies: list[int], capacit
     return bins
 
 
-def _key(value: str | bytes) -> int:
-    return xxhash.xxh3_64_intdigest(value) >> 1
-
-
-def _bits(keys: list, shared_only: bool) -> list[int]:
-    """One bit per distinct key; none for NULL, nor, with ``shared_only``, for a key that occurs once."""
-    counts = Counter(k for k in keys if k is not None)
+def _bits(sets: list[list], shared_only: bool) -> list[int]:
+    """Each unit's keys as a bitmap, one bit per distinct key; with ``shared_only``, keys that occur once get none."""
+    counts = Counter(k for keys in sets for k in keys)
     number = {k: i for i, k in enumerate(k for k, n in counts.items() if n > 1 or not shared_only)}
-    return [1 << number[k] if k in number else 0 for k in keys]
-
-
-def _set_bits(sets: list[list[int]], shared_only: bool) -> list[int]:
-    """Like ``_bits`` for several keys each."""
-    bits = iter(_bits([k for keys in sets for k in keys], shared_only))
-    return [reduce(or_, islice(bits, len(keys)), 0) for keys in sets]
+    return [reduce(or_, (1 << number[k] for k in keys if k in number), 0) for keys in sets]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], chars: Callable[[tuple], int]) -> Iterator[list[tuple]]:
-    """The rows of ``batches`` in lists of bounded length and ``chars``."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of ``batches`` (id, text and others) in lists of bounded length and size."""
     rows, size = [], 0
     for batch in batches:
         for row in zip(*batch.columns):
             rows.append(tuple(v.as_py() for v in row))
-            size += chars(rows[-1])
+            size += len(rows[-1][1])
             if len(rows) >= WINDOW_ROWS or size >= WINDOW_CHARS:
                 yield rows
                 rows, size = [], 0
@@ -123,38 +114,64 @@ def _windows(batches: Iterator[pa.RecordBatch], chars: Callable[[tuple], int]) -
         yield rows
 
 
+@dataclass
+class Unit:
+    """What is packed as a whole: a piece of a document, or a sequence left open by the window before."""
+
+    tokens: int
+    sources: list[str]
+    copies: list[str | bytes]
+    pieces: list[dict]
+
+    def chars(self) -> int:
+        return sum(len(p["text"]) for p in self.pieces)
+
+
+def _units(rows: list[tuple], own_groups: bool, capacity: int) -> Iterator[Unit]:
+    """The pieces of documents given as id, text, source and group of copies."""
+    for doc_id, text, source, group in rows:
+        if own_groups and text:
+            group = xxhash.xxh3_128_digest(b" ".join(text.lower().encode("utf-8", "replace").split()))
+        for p in cut(0, text, capacity):
+            piece = {"doc_id": doc_id, "start": p.start, "end": p.end, "n_tokens": p.tokens, "text": text[p.start:p.end]}
+            yield Unit(p.tokens, [] if source is None else [source], [] if group is None else [group], [piece])
+
+
+def _packed(units: list[Unit], capacity: int) -> list[Unit]:
+    """Sequences made of ``units`` by best fit, the roomiest last."""
+    bins = best_fit(
+        [Piece(i, 0, 0, u.tokens) for i, u in enumerate(units)],
+        _bits([u.sources for u in units], shared_only=False), _bits([u.copies for u in units], shared_only=True), capacity,
+    )
+    held = [(b, [units[p.doc] for p in b.pieces]) for b in sorted(bins, key=lambda b: b.room)]
+    return [
+        Unit(capacity - b.room, *([x for u in own for x in getattr(u, name)] for name in ("sources", "copies", "pieces")))
+        for b, own in held
+    ]
+
+
+def _still_open(sequences: list[Unit], capacity: int) -> int:
+    """How many sequences at the end of the list stay open: those with room, within the share of a window."""
+    count, size = 0, 0
+    for s in reversed(sequences):
+        size += s.chars()
+        if s.tokens == capacity or count >= WINDOW_ROWS // OPEN_SHARE or size > WINDOW_CHARS // OPEN_SHARE:
+            break
+        count += 1
+    return count
+
+
 PACKED = pa.schema([
     ("sequence_id", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.int32()),
     ("pieces", pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
                                    ("n_tokens", pa.int32()), ("text", pa.string())]))),
-    ("sources", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())),
 ])
 PACKED_COLUMNS = (
     "sequence_id string, doc_ids array<long>, n_tokens int, "
-    "pieces array<struct<doc_id: long, start: long, end: long, n_tokens: int, text: string>>, "
-    "sources array<long>, copies array<long>"
+    "pieces array<struct<doc_id: long, start: long, end: long, n_tokens: int, text: string>>"
 )
 
 
-def _repacked(capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function over packed sequences that joins those with room left."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _windows(batches, lambda row: sum(len(p["text"]) for p in row[3])):
-            names, ids, tokens, pieces, sources, copies = zip(*rows)
-            units = [Piece(i, 0, 0, n) for i, n in enumerate(tokens)]
-            bins = best_fit(units, _set_bits(list(sources), False), _set_bits(list(copies), True), capacity)
-            for at in range(0, len(bins), 512):
-                yield pa.RecordBatch.from_pylist([
-                    {"sequence_id": names[own[0]], "n_tokens": capacity - b.room}
-                    | {name: [x for i in own for x in column[i]] for name, column in
-                       (("doc_ids", ids), ("pieces", pieces), ("sources", sources), ("copies", copies))}
-                    for b in bins[at:at + 512] for own in [[p.doc for p in b.pieces]]
-                ], schema=PACKED)
-
-    return run
-
-
 def pack(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -186,38 +203,26 @@ def pack(
     table = table.repartition(mixed).sortWithinPartitions(mixed, "source", "copies")
     own_groups = copies is None
 
-    def packed(rows: list[tuple], window: str) -> Iterator[pa.RecordBatch]:
-        ids, texts, sources, groups = zip(*rows)
-        if own_groups:
-            groups = [xxhash.xxh3_128_digest(b" ".join(t.lower().encode("utf-8", "replace").split())) if t else None
-                      for t in texts]
-        pieces = [p for i, t in enumerate(texts) for p in cut(i, t, capacity)]
-        copy_bits = _bits(list(groups), shared_only=True)
-        source_keys, copy_keys = ([None if k is None else _key(k) for k in keys] for keys in (sources, groups))
-        bins = best_fit(pieces, _bits(list(sources), shared_only=False), copy_bits, capacity)
-        for at in range(0, len(bins), 512):
-            part = bins[at:at + 512]
-            yield pa.RecordBatch.from_pylist([
-                {
-                    "sequence_id": f"{window}-{at + k}",
-                    "doc_ids": [ids[p.doc] for p in b.pieces],
-                    "n_tokens": capacity - b.room,
-                    "pieces": [{"doc_id": ids[p.doc], "start": p.start, "end": p.end, "n_tokens": p.tokens,
-                                "text": texts[p.doc][p.start:p.end]} for p in b.pieces],
-                    "sources": [source_keys[p.doc] for p in b.pieces if source_keys[p.doc] is not None],
-                    "copies": [copy_keys[p.doc] for p in b.pieces if copy_keys[p.doc] is not None],
-                }
-                for k, b in enumerate(part)
-            ], schema=PACKED)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task = TaskContext.get().partitionId()
-        for window, rows in enumerate(_windows(batches, lambda row: len(row[1]))):
-            yield from packed(rows, f"{task}-{window}")
+        task, written = TaskContext.get().partitionId(), 0
 
-    return (
-        table.mapInArrow(run, PACKED_COLUMNS).repartition("sequence_id").mapInArrow(_repacked(capacity), PACKED_COLUMNS)
-        .drop("sources", "copies")
-    )
+        def batch(sequences: list[Unit]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([
+                {"sequence_id": f"{task}-{written + k}", "doc_ids": [p["doc_id"] for p in s.pieces], "n_tokens": s.tokens, "pieces": s.pieces}
+                for k, s in enumerate(sequences)
+            ], schema=PACKED)
+
+        waiting: list[Unit] = []
+        for rows in _windows(batches):
+            sequences = _packed([*_units(rows, own_groups, capacity), *waiting], capacity)
+            done = len(sequences) - _still_open(sequences, capacity)
+            waiting = sequences[done:]
+            for at in range(0, done, 512):
+                yield batch(part := sequences[at:min(at + 512, done)])
+                written += len(part)
+        if waiting:
+            yield batch(waiting)
+
+    return table.mapInArrow(run, PACKED_COLUMNS)

@@ -38,6 +38,22 @@ def test_goes_to_the_tightest_compatible_bin():
     assert [[p.doc for p in b.pieces] for b in bins] == [[0], [1], [2, 3, 4]]
 
 
+def test_best_fit_equals_looking_at_every_sequence():
+    rng = random.Random(5)
+    for _ in range(30):
+        pieces = [packing.Piece(i, 0, 0, rng.randint(1, 12)) for i in range(60)]
+        sources, copies = ([rng.choice([0, 0, 1, 2, 4]) for _ in pieces] for _ in range(2))
+        want: list[list[int]] = []
+        for p in sorted(pieces, key=lambda p: (-p.tokens, p.doc)):
+            def room(members):
+                return 20 - sum(pieces[i].tokens for i in members)
+            fits = [b for b in want if room(b) >= p.tokens
+                    and not any(sources[i] & sources[p.doc] or copies[i] & copies[p.doc] for i in b)]
+            (min(fits, key=lambda b: (room(b), want.index(b))) if fits else want.append([]) or want[-1]).append(p.doc)
+        got = packing.best_fit(pieces, sources, copies, 20)
+        assert [[p.doc for p in b.pieces] for b in got] == want
+
+
 def test_given_copy_groups_and_odd_tables(spark):
     rows = [(1, "a b", "x", 7), (2, "c d", "y", 7), (None, "e f", "z", None), (3, "g", None, None), (3, "g", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_group int").coalesce(1)
