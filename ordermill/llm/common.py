@@ -39,6 +39,14 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns ``id`` (long) and ``text`` (string, NULL read as empty) and nothing else."""
     return df.select(

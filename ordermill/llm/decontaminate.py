@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import broadcast_if_small, durable, text_table, word_blocks
+from ordermill.llm.common import broadcast_if_small, durable, spare_name, text_table, word_blocks
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -201,7 +201,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     Rows are told apart by id and text, so a clean row is kept even where
     another row has the same id.
     """
-    key = F.xxhash64(id_col, text_col)
+    key, of_row = F.xxhash64(id_col, text_col), spare_name(docs, "_key")
     keyed = docs.select(key.alias("_key"), F.col(text_col).alias("text"))
-    bad = durable(contained_items(keyed, benchmark, id_col="_key").select(F.col("doc_id").alias("_key")).distinct())
-    return docs.join(broadcast_if_small(bad), key == F.col("_key"), "left_anti")
+    bad = durable(contained_items(keyed, benchmark, id_col="_key").select(F.col("doc_id").alias(of_row)).distinct())
+    return docs.join(broadcast_if_small(bad), key == F.col(of_row), "left_anti")

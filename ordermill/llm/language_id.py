@@ -53,9 +53,11 @@ class Classifier:
 
     def classify(self, text: str) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the margin to the next language is wide enough."""
-        data = distinct_words(text).encode("utf-8", "replace")
-        if not data or not self.langs:
+        words = distinct_words(text)
+        # Fractions and circled numbers count as word characters, but aren't letters.
+        if not self.langs or not any(map(str.isalpha, words)):
             return UNKNOWN, 0.0, False
+        data = words.encode("utf-8", "replace")
         pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
         sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in self.compressors], float)
         best = int(sizes.argmin())

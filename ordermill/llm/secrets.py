@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import durable
+from ordermill.llm.common import durable, spare_name
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_CHARS = 6
@@ -163,16 +163,17 @@ def mask_live_secrets(
     repo = F.col(id_col) if repo is None else repo
     owner = F.col("source") if owner is None else owner
     _, found = _scan(docs, id_col, text_col, repo, owner)
+    of_text, of_id, marked = (spare_name(docs, c) for c in ("_key", "_id", "_spans"))
     before = W.partitionBy("row").orderBy("start", "end").rowsBetween(W.unboundedPreceding, -1)
     spans = (
         _with_live(found, max_owners).where("live")
-        .select("row", F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"),
+        .select("row", F.col("text_key").alias(of_text), F.col("doc_id").alias(of_id),
                 (F.col("end") - F.col("value_size")).alias("start"), "end")
         .distinct()
         .withColumn("from", F.coalesce(F.max("end").over(before), F.lit(0)))
-        .groupBy("row", "_key", "_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "from"))).alias("_spans"))
-        .dropDuplicates(["_key", "_id"])
+        .groupBy("row", of_text, of_id)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "from"))).alias(marked))
+        .dropDuplicates([of_text, of_id])
         .drop("row")
     )
     text = F.col(text_col)
@@ -182,12 +183,12 @@ def mask_live_secrets(
         piece = F.concat(text.substr(s["from"].cast("int") + 1, (s["start"] - s["from"]).cast("int")), F.lit(MASK))
         return F.when(s["start"] >= s["from"], piece).otherwise("")
 
-    rest = text.substr(F.array_max(F.col("_spans.end")).cast("int") + 1, F.char_length(text))
-    masked = F.concat(F.array_join(F.transform("_spans", kept), ""), rest)
+    rest = text.substr(F.array_max(F.col(f"{marked}.end")).cast("int") + 1, F.char_length(text))
+    masked = F.concat(F.array_join(F.transform(marked, kept), ""), rest)
     holding = docs.where(has_candidate)
     key = F.xxhash64(F.col(id_col), text)
-    changed = holding.join(spans, (key == F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_id")), "left").select(
-        *(F.when(F.col("_spans").isNull(), text).otherwise(masked).alias(c) if c == text_col else F.col(c)
+    changed = holding.join(spans, (key == F.col(of_text)) & F.col(id_col).eqNullSafe(F.col(of_id)), "left").select(
+        *(F.when(F.col(marked).isNull(), text).otherwise(masked).alias(c) if c == text_col else F.col(c)
           for c in docs.columns)
     )
     return docs.where(~has_candidate).union(changed)

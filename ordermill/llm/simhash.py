@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.common import durable, fold_case, text_table, word_blocks
+from ordermill.llm.common import durable, fold_case, spare_name, text_table, word_blocks
 from ordermill.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -249,5 +249,6 @@ def one_per_group(
     key = F.xxhash64(id_col, text_col)
     groups = near_duplicate_groups(docs.select(key.alias("_id"), F.col(text_col).alias("_text")), "_id", "_text",
                                    shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    of_row = spare_name(docs, "_key")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(of_row)).distinct()
+    return docs.withColumn(of_row, key).join(kept, of_row, "left_semi").dropDuplicates([of_row]).select(docs.columns)

@@ -27,7 +27,7 @@ def test_held_out_texts(spark):
 
 
 def test_unknown_texts(spark):
-    rows = [(1, None), (2, ""), (3, "123 ... !"), (None, "kati moru"), (3, "123 ... !")]
+    rows = [(1, None), (2, ""), (3, "½ 5² ① _ !"), (None, "kati moru"), (3, "123 ... !")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     dictionaries = {"aa": b"kati moru tika " * 9, "bb": b"schgen lichver " * 9}
     got = sorted((r.doc_id or 0, r.lang_pred) for r in language_id.identify(docs, dictionaries).collect())
