@@ -65,8 +65,10 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences with sources and near copies kept apart."""
-    docs = similar.with_similar_group(_table(spark, data_dir, "documents").select("doc_id", "text", "source"), "similar")
-    return packing.pack(docs, copies=F.col("similar"))
+    docs = _table(spark, data_dir, "documents")
+    keyed = docs.select(packing.row_key("doc_id", "text").alias("row_key"), "text")
+    groups = similar.with_similar_group(keyed, "copies").groupBy("row_key").agg(F.min("copies").alias("copies"))
+    return packing.pack(docs, copies=groups)
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,12 +172,17 @@ PACKED_COLUMNS = (
 )
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A number that tells rows apart by id and text."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+
+
 def pack(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     source: Column | None = None,
-    copies: Column | None = None,
+    copies: Column | DataFrame | None = None,
     capacity: int = CAPACITY_TOKENS,
 ) -> DataFrame:
     """One row per training sequence: ``sequence_id``, ``doc_ids``, ``n_tokens`` and ``pieces``.
@@ -185,22 +190,24 @@ def pack(
     A piece holds its document's id, the text slice, the slice's place in the
     document and its tokens with the end mark.  No two pieces of a sequence share
     a ``source`` (default: the column of that name; NULL conflicts with none) or
-    a group of ``copies`` (default: the same words but for case).  All pieces of a
+    a group of ``copies`` (default: the same words but for case), given as a column or as a
+    table with one ``copies`` per ``row_key``, which moves no text.  All pieces of a
     long document but its last fill a sequence each.
 
     Rows are dealt out and ordered by a hash of id and text, so that files ordered
     by source pack as well as others, and memory is bounded by windows.  NULL and empty texts take one place.  Repeated rows are copies of
     each other, and NULL ids are kept.
     """
-    group = F.lit(None).cast("string") if copies is None else copies.cast("string")
     table = docs.select(
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
         (F.col("source") if source is None else source).cast("string").alias("source"),
-        group.alias("copies"),
-    )
-    mixed = F.xxhash64("id", "text")
-    table = table.repartition(mixed).sortWithinPartitions(mixed, "source", "copies")
+        (copies if isinstance(copies, Column) else F.lit(None)).cast("string").alias("copies"),
+        row_key(id_col, text_col).alias("row_key"),
+    ).repartition("row_key")
+    if isinstance(copies, DataFrame):
+        table = table.drop("copies").join(copies.select("row_key", F.col("copies").cast("string")), "row_key", "left")
+    table = table.sortWithinPartitions("row_key", "source", "copies").select("id", "text", "source", "copies")
     own_groups = copies is None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
