@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,10 @@ SCORE_LANES = 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
+    x = np.tanh(x * 0.5)
+    x += 1
+    x *= 0.5
+    return x
 
 
 def _padded(texts: list[np.ndarray], start: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,6 +53,20 @@ def _padded(texts: list[np.ndarray], start: int, width: int) -> tuple[np.ndarray
     return before, now, np.arange(width) < sizes[:, None]
 
 
+class Room:
+    """Arrays kept for reuse.  Asking the system for fresh memory at every step would take longer than the step."""
+
+    def __init__(self) -> None:
+        self.held: dict[str, np.ndarray] = {}
+
+    def __call__(self, name: str, kind: np.dtype, *shape: int) -> np.ndarray:
+        """An array of ``shape`` with whatever the last use of ``name`` left in it; zeros at first."""
+        size = prod(shape)
+        if name not in self.held or self.held[name].size < size or self.held[name].dtype != kind:
+            self.held[name] = np.zeros(size, kind)
+        return self.held[name][:size].reshape(shape)
+
+
 @dataclass
 class Network:
     """Gate inputs per class, recurrent weights, and the class softmax over the hidden state."""
@@ -85,7 +103,7 @@ class Network:
 
     def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each text's classes; the state runs on from window to window."""
-        total = np.zeros(len(texts))
+        total, room = np.zeros(len(texts)), Room()
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         for at in range(0, len(order), SCORE_LANES):
             lanes = order[at:at + SCORE_LANES]
@@ -93,46 +111,57 @@ class Network:
             for start in range(0, len(texts[lanes[0]]), SCORE_WINDOW):
                 lanes = [i for i in lanes if len(texts[i]) > start]
                 before, now, there = _padded([texts[i] for i in lanes], start, SCORE_WINDOW)
-                h, states = h[:len(lanes)], np.empty((now.shape[1], len(lanes), HIDDEN), np.float32)
-                given = self.inputs[before.T]
+                h, states = h[:len(lanes)], room("states", np.float32, now.shape[1], len(lanes), HIDDEN)
+                given = np.take(self.inputs, before.T, axis=0, out=room("given", np.float32, *now.shape[::-1], 3 * HIDDEN), mode="clip")
                 for t in range(now.shape[1]):
                     h = states[t] = self.step(given[t], h)[-1]
-                logits = states @ self.output + self.bias
-                own = np.take_along_axis(logits, now.T[:, :, None], 2)[:, :, 0]
+                logits = np.matmul(states.reshape(-1, HIDDEN), self.output, out=room("logits", np.float32, now.size, len(self.bias)))
+                logits += self.bias
+                own = logits[np.arange(len(logits)), now.T.ravel()]
                 np.exp(logits, out=logits)
-                total[lanes] += ((own - np.log(logits.sum(axis=2))) * there.T).sum(axis=0, dtype=float)
+                found = own - np.log(logits @ np.ones(logits.shape[1], np.float32))
+                total[lanes] += (found.reshape(now.shape[::-1]) * there.T).sum(axis=0, dtype=float)
         return total
 
-    def gradients(self, before: np.ndarray, now: np.ndarray, there: np.ndarray, h: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    def gradients(self, before: np.ndarray, now: np.ndarray, there: np.ndarray, h: np.ndarray, room: Room) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients of the mean loss over one window, going back no further than its start, and the last state."""
-        width, n = now.shape[1], HIDDEN
-        given, steps, states = self.inputs[before], [], [h]
+        # Time comes first, so that every step works on memory in one piece.
+        before, now, there = (np.ascontiguousarray(x.T) for x in (before, now, there))
+        (width, lanes), n = now.shape, HIDDEN
+        kind, classes, steps = h.dtype, len(self.inputs), []
+        given = np.take(self.inputs, before, axis=0, out=room("given", kind, width, lanes, 3 * n), mode="clip")
+        states = room("states", kind, width + 1, lanes, n)
+        states[0] = h
         for t in range(width):
-            steps.append(self.step(given[:, t], states[-1]))
-            states.append(steps[-1][-1])
-        after = np.stack(states[1:], axis=1)
-        logits = after @ self.output + self.bias
-        p = np.exp(logits - logits.max(axis=2, keepdims=True))
-        p /= p.sum(axis=2, keepdims=True)
-        np.put_along_axis(p, now[:, :, None], np.take_along_axis(p, now[:, :, None], 2) - 1, 2)
-        p *= (there / max(there.sum(), 1))[:, :, None].astype(np.float32)
-        d_output = np.tensordot(after, p, ([0, 1], [0, 1]))
-        d_after = p @ self.output.T
-        d_given, d_recurrent = np.empty_like(given), np.zeros_like(self.recurrent)
+            steps.append(self.step(given[t], states[t]))
+            states[t + 1] = steps[t][-1]
+        after, tokens = states[1:].reshape(-1, n), np.arange(width * lanes)
+        p = np.matmul(after, self.output, out=room("p", kind, width * lanes, classes))
+        p += self.bias
+        np.exp(p, out=p)
+        share = (there.ravel() / max(there.sum(), 1)).astype(kind)
+        p *= (share / (p @ np.ones(classes, kind)))[:, None]
+        p[tokens, now.ravel()] -= share
+        d_after = (p @ self.output.T).reshape(width, lanes, n)
+        d_given, d_r = (room(name, kind, width, lanes, 3 * n) for name in ("d_given", "d_r"))
         dh = np.zeros_like(h)
         for t in reversed(range(width)):
             update, reset, part, candidate, _ = steps[t]
-            dh = dh + d_after[:, t]
-            d_candidate = dh * (1 - update) * (1 - candidate**2)
-            d_update = dh * (states[t] - candidate) * update * (1 - update)
-            d_reset = d_candidate * part * reset * (1 - reset)
-            d_given[:, t] = np.concatenate([d_update, d_reset, d_candidate], axis=1)
-            d_r = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
-            d_recurrent += states[t].T @ d_r
-            dh = dh * update + d_r @ self.recurrent.T
-        is_class = (before.ravel() == np.arange(len(self.inputs))[:, None]).astype(given.dtype)
-        d_inputs = is_class @ d_given.reshape(-1, 3 * n)
-        return [d_inputs, d_recurrent, d_output, p.sum(axis=(0, 1))], states[-1]
+            dh += d_after[t]
+            d_candidate = dh * (1 - update)
+            d_candidate *= 1 - candidate * candidate
+            d_given[t, :, :n] = dh * (states[t] - candidate) * update * (1 - update)
+            d_given[t, :, n:2 * n] = d_candidate * part * reset * (1 - reset)
+            d_given[t, :, 2 * n:] = d_candidate
+            d_r[t, :, :2 * n] = d_given[t, :, :2 * n]
+            d_r[t, :, 2 * n:] = d_candidate * reset
+            dh *= update
+            dh += d_r[t] @ self.recurrent.T
+        is_class = room("is_class", kind, width * lanes, classes)
+        is_class[tokens, before.ravel()] = 1
+        d_inputs, d_recurrent = is_class.T @ d_given.reshape(-1, 3 * n), states[:-1].reshape(-1, n).T @ d_r.reshape(-1, 3 * n)
+        is_class[tokens, before.ravel()] = 0
+        return [d_inputs, d_recurrent, after.T @ p, np.ones(len(p), kind) @ p], states[-1].copy()
 
 
 def _held(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -152,7 +181,7 @@ def fit(net: Network, texts: Iterable[np.ndarray], rate: float) -> int:
     """Train ``net`` in place by one pass over texts given as class numbers, and count their tokens."""
     weights = net.weights()
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    rng, step, tokens = np.random.default_rng(2), 0, 0
+    rng, room, step, tokens = np.random.default_rng(2), Room(), 0, 0
     for held in _held(texts):
         held.sort(key=len, reverse=True)
         tokens += sum(map(len, held))
@@ -162,7 +191,7 @@ def fit(net: Network, texts: Iterable[np.ndarray], rate: float) -> int:
             h = np.zeros((len(group), HIDDEN), np.float32)
             for start in range(0, len(group[0]), TRAIN_WINDOW):
                 group = [t for t in group if len(t) > start]
-                grads, h = net.gradients(*_padded(group, start, TRAIN_WINDOW), h[:len(group)])
+                grads, h = net.gradients(*_padded(group, start, TRAIN_WINDOW), h[:len(group)], room)
                 step += 1
                 now = rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * len(group) / TRAIN_LANES
                 for w, g_w, m, v in zip(weights, grads, first, second):

@@ -88,7 +88,7 @@ def test_gradients_equal_differences():
             total += ((np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(3), now[:, t]]) * there[:, t]).sum()
         return total / there.sum()
 
-    grads, _ = net.gradients(before, now, there, h)
+    grads, _ = net.gradients(before, now, there, h, recurrent.Room())
     for weights, grad in zip((net.inputs, net.recurrent, net.output, net.bias), grads):
         for at in [tuple(rng.integers(0, s) for s in weights.shape) for _ in range(8)]:
             weights[at] += 1e-5
