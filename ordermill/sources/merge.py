@@ -1,13 +1,14 @@
 """Merges into keyed tables, one row per key.
 
 ``upsert`` rewrites the whole table as a new snapshot.  That suits results that
-stay small, such as one row per hour, courier or member.
+stay small, such as one row per hour or courier.
 
 ``add_totals`` does so too for a stream whose batches each bring a part of a sum.
 
 ``append_changes`` suits tables that grow with the business, such as dispatch
-rows: a merge writes only its own rows, ``read_current`` takes the newest row of
-each key, and now and then the changes are folded into a full snapshot.
+rows and members: a merge reads the batch before it at most and writes only its own
+rows, ``read_current`` takes the newest row of each key, and now and then the
+changes are folded into a full snapshot.
 
 ``upsert`` and ``append_changes`` write nothing when a merge is run again on the same input.
 """
@@ -29,6 +30,7 @@ from ordermill.sources.sinks import (
     SNAPSHOT_OF_FILE,
     committed_paths,
     committed_versions,
+    latest_path,
     latest_version,
     publish,
     read_published_or,
@@ -123,10 +125,10 @@ def append_changes(batch: DataFrame, table_dir: str, keys: Sequence[str], schema
     written, full = committed_versions(spark, _changes_dir(table_dir)), latest_version(spark, table_dir) or 0
     newest = max([full, *written])
     _require_newest(newest, version, table_dir)
-    if version is None:
-        current = read_current(spark, table_dir, keys, schema)
-        if batch.exceptAll(_same_key(current, batch, keys, "left_semi")).isEmpty():
-            return current
+    last = latest_path(spark, _changes_dir(table_dir)) if version is None else None
+    # Every row of the newest batch is current, so a rerun is known without reading the table.
+    if last and batch.exceptAll(spark.read.schema(schema).parquet(last)).isEmpty():
+        return read_current(spark, table_dir, keys, schema)
     waiting = [v for v in written if v > full and v != version]
     if len(waiting) >= CHANGES_PER_SNAPSHOT:
         publish(read_current(spark, table_dir, keys, schema, below=version), table_dir, waiting[-1])
@@ -167,4 +169,4 @@ def enrolment_batch(members: DataFrame) -> DataFrame:
 def merge_member_enrollments(members: DataFrame, table_dir: str) -> DataFrame:
     """Upsert enrolment rows into the member table keyed by customer_id; reject NULL cards."""
     quarantine(members.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("customer_id")), table_dir)
-    return upsert(enrolment_batch(members), table_dir, ["customer_id"], LOYALTY_MEMBERS)
+    return append_changes(enrolment_batch(members), table_dir, ["customer_id"], LOYALTY_MEMBERS)

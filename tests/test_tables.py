@@ -114,6 +114,17 @@ def test_member_merge_rejects_null_cards(spark, tmp_path):
     later = spark.createDataFrame([("B", dt.date(2021, 2, 1))], schemas.LOYALTY_MEMBERS)
     got = sorted(tuple(r) for r in merge_member_enrollments(later, table).collect())
     assert got == [("A", dt.date(2021, 1, 10)), ("B", dt.date(2021, 2, 1))]
+    merge_member_enrollments(later, table)
+    assert committed_versions(spark, f"{table}_changes") == [1, 2]
+    assert read_published(spark, f"{table}_changes").count() == 1  # only the batch's own row
+
+
+def test_an_earlier_batch_sent_again_counts_as_new(spark, tmp_path):
+    table = str(tmp_path / "members")
+    for day in (1, 2, 1):
+        batch = spark.createDataFrame([("A", dt.date(2021, 1, day))], schemas.LOYALTY_MEMBERS)
+        got = [r["join_date"].day for r in merge_member_enrollments(batch, table).collect()]
+        assert got == [day]
 
 
 def test_a_resent_row_that_turns_unreadable_is_quarantined(spark, tmp_path):
