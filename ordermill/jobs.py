@@ -156,6 +156,13 @@ def mistyped_member_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.mistyped_member_cards(t.sales, t.members)
 
 
+def customers_shared_by_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a sketch of each month's customers and compare the months from these alone."""
+    out = output_dir(spark, data_dir, "monthly_customers")
+    publish(visits.monthly_customers(Tables(spark, data_dir).sales), out)
+    return visits.customers_shared_by_months(read_published(spark, out))
+
+
 def load_restaurant_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loaders.load_restaurant_sales(t.sales, output_dir(spark, data_dir, "clean_sales"))

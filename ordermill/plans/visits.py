@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.lookup import lookup_map
 from ordermill.operators.ranking import share_bounds
 
+# Sketches hold 2 to this power customers exactly; beyond, counts are off by about 1%.
+SKETCH_BITS = 14
 # Customers are scored from 1 to this on each measure.
 TOP_SCORE = 5
 
@@ -159,3 +161,27 @@ def return_visit_curve(sales: DataFrame) -> DataFrame:
             (1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(up_to)).alias("returned_share"),
         )
     )
+
+
+def monthly_customers(sales: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
+    """The customers of each month as a sketch of bounded size, which can be compared without reading sales again."""
+    return (
+        sales.where("customer_id is not null and order_date is not null")
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(F.theta_sketch_agg("customer_id", bits).alias("customers"))
+    )
+
+
+def customers_shared_by_months(monthly: DataFrame) -> DataFrame:
+    """For any two months, how many customers bought in each and in both, from :func:`monthly_customers`."""
+    last = monthly.agg(F.max("month")).scalar()
+    month = F.expr("interval 1 month")
+    earlier = monthly.withColumn("_last", last).where("month < _last").withColumn(
+        "later_month", F.explode(F.sequence(F.add_months("month", 1), "_last", month))
+    )
+    later = monthly.select(F.col("month").alias("later_month"), F.col("customers").alias("later_customers"))
+    shared = F.theta_intersection("customers", "later_customers")
+    return earlier.join(later, "later_month").select(
+        "month", "later_month", F.theta_sketch_estimate("customers").alias("customers"),
+        F.theta_sketch_estimate("later_customers").alias("later_customers"), F.theta_sketch_estimate(shared).alias("shared_customers"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import fixtures as fx
 from ordermill.plans import loyalty, models, visits
@@ -164,3 +165,14 @@ def test_scores_of_many_customers_match_their_ranks(spark, tables):
     ).collect()
     totals = [r.total_spent for r in found]
     assert all(r.monetary_score == 1 + 5 * sum(t < r.total_spent for t in totals) // 503 for r in found)
+
+
+def test_large_months_are_compared_within_a_few_percent(spark):
+    """Made-up customers: 60,000 buy in January, 40,000 in February, 20,000 in both."""
+    day = F.when(F.col("id") < 60_000, F.lit("2021-01-05")).otherwise(F.lit("2021-02-05")).cast("date")
+    sales = spark.range(100_000).select(
+        F.when(F.col("id") < 60_000, F.col("id")).otherwise(F.col("id") - 20_000).cast("string").alias("customer_id"), day.alias("order_date")
+    )
+    row = visits.customers_shared_by_months(visits.monthly_customers(sales)).first()
+    for got, want in zip(row[2:], (60_000, 40_000, 20_000)):
+        assert abs(got - want) <= 0.05 * want

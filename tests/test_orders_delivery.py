@@ -204,3 +204,20 @@ def test_trips_under_way_are_cut_at_full_hours(spark):
     assert rows(delivery.trips_under_way_by_hour(clean_dispatch(raw))) == [
         (hour, 2, 2, 15.0), (hour.replace(hour=11), 1, 2, 80.0)
     ]
+
+
+def test_shifts_go_on_over_midnight_and_under_long_trips(spark):
+    """Made-up trips: (courier, pickup, minutes)."""
+    trips = [
+        (1, "2021-01-01 22:00:00", 180), (1, "2021-01-01 22:10:00", 10), (1, "2021-01-02 00:30:00", 45), (1, "2021-01-02 02:15:00", 5),
+        (1, "2021-01-02 03:20:01", 10), (2, "2021-01-01 22:00:00", 1440), (2, "2021-01-02 21:00:00", 30),
+        (None, "2021-01-01 22:00:00", 10), (3, "null", 10), (3, "2021-01-01 22:00:00", 0), (3, "2021-01-01 22:00:00", 1441),
+    ]
+    rows = [(k, r, at, "3km", f"{m} minutes", "late" if k % 2 else None) for k, (r, at, m) in enumerate(trips)]
+    dispatch = clean_dispatch(spark.createDataFrame(rows * 2, schemas.RUNNER_ORDERS))
+    got = sorted((r.runner_id, str(r.shift_start), str(r.shift_end), r.trips, r.driving_minutes) for r in delivery.courier_shifts(dispatch).collect())
+    assert got == [
+        (1, "2021-01-01 22:00:00", "2021-01-02 02:20:00", 4, 200.0),
+        (1, "2021-01-02 03:20:01", "2021-01-02 03:30:01", 1, 10.0),
+        (2, "2021-01-01 22:00:00", "2021-01-02 22:00:00", 2, 1440.0),
+    ]

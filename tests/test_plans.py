@@ -20,6 +20,7 @@ def plan_of(df) -> str:
 
 # Reports whose job publishes its result; their plans are checked on the frame before publishing.
 BEFORE_PUBLISHING = {
+    "customers_shared_by_months": lambda t: visits.customers_shared_by_months(visits.monthly_customers(t.sales)),
     "customer_loyalty_summary": lambda t: loyalty.customer_loyalty_summary(t.sales, t.menu, t.members),
     "restaurant_sales_facts": lambda t: visits.restaurant_sales_facts(t.sales, t.menu, t.members),
     "order_fulfilment_facts": lambda t: profiles.order_fulfilment_facts(t.order_lines, clean_dispatch(t.runner_orders)),
