@@ -7,8 +7,8 @@ own, others share one with words of the same ending.  Classes, table and network
 are all learned from every training text.
 
 The most frequent words are looked up in a table of bounded size.  All others,
-most of the vocabulary, are counted and looked up by shuffling them on a hash of
-the word.
+most of the vocabulary, meet their counts in a join on a hash of the word; none
+of them is frequent enough to crowd a task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ordermill.llm import recurrent
@@ -35,51 +34,64 @@ ENDING_BYTES = 2
 END, OTHER = 0, 1  # classes of the end of a text and of words with a rare ending
 CLASSES = 2 + OWN_CLASSES + ENDING_CLASSES
 _ROWS_AT_ONCE = 200_000
-
-
-def _hash(word: bytes) -> int:
-    return int(np.uint64(xxhash.xxh3_64_intdigest(word)).astype(np.int64))
+_END_WORD = b""  # stands for the end of a text among the word counts
+_HASH_SEED = 42  # that of Spark's xxhash64
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Table number of frequent words (0 is the end of a text) and the class of every word."""
+    """What the counts of all training words say about frequent words, endings and classes.
+
+    Arrays are indexed by table number, where 0 is the end of a text, or by class.
+    """
 
-    words: dict[bytes, int]
-    own: dict[bytes, int]
-    endings: dict[bytes, int]
+    words: dict[bytes, int]  # table number of frequent words
+    endings: dict[bytes, int]  # class of the other words, by their last bytes
+    counts: np.ndarray  # per table number
+    classes: np.ndarray  # per table number
+    tokens: np.ndarray  # per class
+    distinct: np.ndarray  # per class
+    least: int | None  # count from which a word is in the table
 
     @classmethod
     def build(cls, counts: DataFrame) -> Vocabulary:
         """From the count ``n`` of every ``word``.  Of equally frequent words, the table takes all or none."""
+        ends = sum(r.n for r in counts.where(F.col("word") == _END_WORD).collect())
+        counts = counts.where(F.col("word") != _END_WORD)
         sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect()
         within = [r.n for r, words in zip(sizes, accumulate(r.words for r in sizes)) if words <= TABLE_WORDS]
         common = counts.where(F.col("n") >= within[-1]).collect() if within else []
-        ranked = [bytes(r.word) for r in sorted(common, key=lambda r: (-r.n, r.word))]
-        own = {w: 2 + i for i, w in enumerate(ranked[:OWN_CLASSES])}
+        ranked = sorted(((bytes(r.word), r.n) for r in common), key=lambda r: (-r[1], r[0]))
+        own = ranked[:OWN_CLASSES]
         ending = F.expr(f"right(hex(word), {2 * ENDING_BYTES})").alias("ending")
-        usual = (counts.where(~F.col("word").isin(list(map(bytearray, own)))).groupBy(ending).agg(F.sum("n").alias("n"))
-                 .orderBy(F.desc("n"), "ending").limit(ENDING_CLASSES).collect())
-        return cls({w: i + 1 for i, w in enumerate(ranked)}, own,
-                   {bytes.fromhex(r.ending): 2 + OWN_CLASSES + i for i, r in enumerate(usual)})
-
-    def class_of(self, word: bytes) -> int:
-        return self.own.get(word) or self.endings.get(word[-ENDING_BYTES:], OTHER)
-
-    def table_classes(self) -> np.ndarray:
-        return np.array([END, *map(self.class_of, self.words)])
-
-    def hashes(self) -> np.ndarray:
-        return np.array([_hash(b""), *map(_hash, self.words)])
-
-    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
-        """Table numbers of ``words``, -1 where there is none, and the words without one."""
+        totals = {bytes.fromhex(r.ending): [r.n, r.words]
+                  for r in counts.groupBy(ending).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
+        for word, n in own:
+            totals[word[-ENDING_BYTES:]][0] -= n
+            totals[word[-ENDING_BYTES:]][1] -= 1
+        usual = sorted(totals, key=lambda e: (-totals[e][0], e))[:ENDING_CLASSES]
+        endings = {e: 2 + OWN_CLASSES + i for i, e in enumerate(usual)}
+        in_class = np.zeros((CLASSES, 2), np.int64)
+        in_class[END] = ends, ends > 0
+        in_class[2:2 + len(own)] = [(n, 1) for _, n in own] or 0
+        for e, total in totals.items():
+            in_class[endings.get(e, OTHER)] += total
+        classes = [END, *range(2, 2 + len(own)), *(endings.get(w[-ENDING_BYTES:], OTHER) for w, _ in ranked[OWN_CLASSES:])]
+        return cls({w: i + 1 for i, (w, _) in enumerate(ranked)}, endings, np.array([ends, *(n for _, n in ranked)]),
+                   np.array(classes, np.uint8), in_class[:, 0], in_class[:, 1], within[-1] if within else None)
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Classes of ``words``, table numbers of those in the table, and the words that aren't."""
         found = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        return found, list(compress(words, (found < 0).tolist()))
+        outside = found < 0
+        rest = list(compress(words, outside.tolist()))
+        classes = self.classes[found]
+        classes[outside] = np.fromiter((self.endings.get(w[-ENDING_BYTES:], OTHER) for w in rest), np.uint8, len(rest))
+        return classes, found[~outside], rest
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` occurs in the column ``text``."""
+    """How often (``n``) each ``word`` occurs in the column ``text``; the empty word counts the texts."""
 
     def batch(counts: Counter[bytes]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
@@ -87,6 +99,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         for rows in batches:
+            counts[_END_WORD] += rows.num_rows
             for text in rows.column(0):
                 for words in word_blocks(fold_case(text.as_buffer().to_pybytes())):
                     counts.update(words)
@@ -98,75 +111,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _word_rows(table: DataFrame, vocabulary) -> DataFrame:
-    """Occurrences of words outside the table per document, and each task's counts of the words in it.
-
-    Columns: ``word`` (hash), ``class``, ``key`` of the document (NULL for table
-    words), ``n`` and ``learned``, the occurrences in texts to learn from.
-    """
-    names = ["word", "class", "key", "n", "learned"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = vocabulary.value
-        counts = np.zeros(len(v.words) + 1, np.int64)
-        columns: list[list] = [[] for _ in names]
-
-        def batch() -> pa.RecordBatch:
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-        for rows in batches:
-            for key, learn, text in zip(*(rows.column(c) for c in ("key", "learn", "text"))):
-                key, learn = key.as_py(), learn.as_py()
-                rare: Counter[bytes] = Counter()
-                for words in word_blocks(fold_case(text.as_buffer().to_pybytes())):
-                    found, rest = v.numbers(words)
-                    rare.update(rest)
-                    if learn:
-                        counts += np.bincount(found[found >= 0], minlength=len(counts))
-                counts[END] += learn
-                n = list(rare.values())
-                for column, values in zip(columns, (map(_hash, rare), map(v.class_of, rare), repeat(key, len(n)), n,
-                                                    n if learn else repeat(0, len(n)))):
-                    column.extend(values)
-                if len(columns[0]) >= _ROWS_AT_ONCE:
-                    yield batch()
-                    columns = [[] for _ in names]
-        seen = np.flatnonzero(counts)
-        for column, values in zip(columns, (v.hashes()[seen], v.table_classes()[seen], repeat(None, len(seen)),
-                                            repeat(0, len(seen)), counts[seen])):
-            column.extend(values)
-        yield batch()
-
-    return table.mapInArrow(run, "word long, class int, key long, n long, learned long")
-
-
-def _totals(words: DataFrame) -> DataFrame:
-    """Sums over word occurrences once each word's count ``c`` in training texts is known.
-
-    One shuffle on the word serves three results, told apart by ``kind``:
-    per ``document`` the sum of log10(c + 1) and the known words outside the
-    table, per ``class`` its tokens and distinct words, and per table ``word`` its count.
-    """
-    same = W.partitionBy("word")
-    counted = words.withColumn("c", F.sum("learned").over(same)).withColumn(
-        "first", F.row_number().over(same.orderBy(F.col("key").asc_nulls_first())) == 1
-    )
-
-    def entry(kind: str, key: str, a: Column, b: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(key).cast("long").alias("id"),
-                        a.cast("double").alias("a"), b.cast("long").alias("b"))
-
-    c, once = F.col("c"), F.col("first") & (F.col("c") > 0)
-    entries = F.array(
-        F.when(F.col("key").isNotNull(), entry("document", "key", F.col("n") * F.log10(c + 1), F.when(c > 0, F.col("n")).otherwise(0))),
-        F.when(once, entry("class", "class", c, F.lit(1))),
-        F.when(once & F.col("key").isNull(), entry("word", "word", c, F.lit(1))),
-    )
-    return (counted.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-            .groupBy("e.kind", "e.id").agg(F.sum("e.a").alias("a"), F.sum("e.b").alias("b")))
-
-
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -179,40 +123,37 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     context = docs.sparkSession.sparkContext
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    table = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text).alias("key"),
-                        F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"))
-    vocabulary = Vocabulary.build(durable(word_counts(table.where("learn"))))
-    table_classes = vocabulary.table_classes()
+    table = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                        F.xxhash64(id_col, text).alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), text.alias("text"))
+    counts = durable(word_counts(table.where("learn")))
+    vocabulary = Vocabulary.build(counts)
     held = context.broadcast(vocabulary)
-    totals = durable(_totals(_word_rows(table, held)))
-    sums = {kind: {r.id: (r.a, r.b) for r in totals.where(F.col("kind") == kind).collect()} for kind in ("class", "word")}
-    in_class, distinct = (np.array([sums["class"].get(k, (0, 0))[i] for k in range(CLASSES)]) for i in (0, 1))
-    counts = np.array([sums["word"].get(h, (0, 0))[0] for h in vocabulary.hashes().tolist()])
-    tokens, types = int(in_class.sum()), int(distinct.sum())
-    lookup = context.broadcast((table_classes, np.log10(counts + 1), counts > 0))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = held.value
-        classes, log_count, is_known = lookup.value
+        log_count = np.log10(v.counts + 1)
         for rows in batches:
-            texts, known, common = [], np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows)
-            for i, text in enumerate(rows.column(3)):
-                parts = []
-                known[i], common[i] = is_known[END], log_count[END]
+            texts, rare = [], []
+            known, common = np.full(rows.num_rows, int(v.counts[0] > 0)), np.full(rows.num_rows, log_count[0])
+            for i, text in enumerate(rows.column(4)):
+                parts, outside = [], []
                 for words in word_blocks(fold_case(text.as_buffer().to_pybytes())):
-                    found, rest = v.numbers(words)
-                    part = classes[found]
-                    part[found < 0] = np.fromiter(map(v.class_of, rest), np.int64, len(rest))
-                    parts.append(part.astype(np.uint8))
-                    found = found[found >= 0]
-                    known[i] += is_known[found].sum()
+                    part, found, rest = v.look_up(words)
+                    parts.append(part)
+                    known[i] += len(found)
                     common[i] += log_count[found].sum()
+                    outside.append(np.fromiter(map(xxhash.xxh64_intdigest, rest, repeat(_HASH_SEED)), np.uint64, len(rest)))
                 texts.append(np.concatenate([*parts, np.array([END], np.uint8)]).tobytes())
-            yield pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(known), pa.array(common), pa.array(texts, pa.binary())],
-                                             ["id", "key", "learn", "known", "common", "classes"])
+                rare.append(np.concatenate([*outside, np.zeros(0, np.uint64)]).view(np.int64))
+            ends = np.cumsum([0, *map(len, rare)])
+            hashes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:4], pa.array(known), pa.array(common), pa.array(texts, pa.binary()), hashes],
+                                             ["row", "id", "key", "learn", "known", "common", "classes", "rare"])
 
-    encoded = durable(table.mapInArrow(encode, "id long, key long, learn boolean, known long, common double, classes binary"))
-    model = context.broadcast((recurrent.train(encoded.where("learn"), in_class), np.log10(in_class + distinct + 1)))
+    encoded = durable(table.mapInArrow(
+        encode, "row long, id long, key long, learn boolean, known long, common double, classes binary, rare array<long>"))
+    size = np.log10(vocabulary.tokens + vocabulary.distinct + 1)
+    model = context.broadcast((recurrent.train(encoded.where("learn"), vocabulary.tokens), size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, log_size = model.value
@@ -221,18 +162,19 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             by_class = net.log_probability(texts) / np.log(10) - [log_size[t].sum() for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns[:4], pa.array([len(t) for t in texts], pa.int64()), pa.array(by_class, pa.float64())],
-                ["id", "key", "known", "common", "n_tokens", "by_class"])
+                ["row", "id", "known", "common", "n_tokens", "by_class"])
 
-    scored = encoded.select("id", "key", "known", "common", "classes").mapInArrow(
-        run, "id long, key long, known long, common double, n_tokens long, by_class double"
+    scored = encoded.select("row", "id", "known", "common", "classes").mapInArrow(
+        run, "row long, id long, known long, common double, n_tokens long, by_class double"
     )
-    # Rows equal in id and text share a key, and their rare words were summed together.
-    scored = scored.withColumn("copies", F.count("*").over(W.partitionBy("key")))
-    rare = totals.where("kind = 'document'").select(F.col("id").alias("key"), "a", "b")
-    counted = F.col("common") + F.coalesce("a", F.lit(0.0)) / F.col("copies")
-    return scored.join(rare, "key", "left").select(
-        F.col("id").alias("doc_id"), "n_tokens",
-        (F.col("known") + F.coalesce("b", F.lit(0)) / F.col("copies")).cast("long").alias("n_known"),
+    others = counts.where((F.col("word") != _END_WORD) & (F.col("n") < F.lit(vocabulary.least) if vocabulary.least else F.lit(True)))
+    rare = (encoded.select("row", F.explode("rare").alias("word"))
+            .join(others.select(F.xxhash64("word").alias("word"), "n").hint("shuffle_hash"), "word")
+            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("a"), F.count("*").alias("b")))
+    tokens, types = int(vocabulary.tokens.sum()), int(vocabulary.distinct.sum())
+    counted = F.col("common") + F.coalesce("a", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
+        F.col("id").alias("doc_id"), "n_tokens", (F.col("known") + F.coalesce("b", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (counted - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
         (counted + F.col("by_class")).alias("score"),

@@ -17,20 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HIDDEN = 16
-TRAIN_WINDOW = 24
-TRAIN_LANES = 64
-LEARNING_RATE = 0.01
+TRAIN_WINDOW = 12
+# The network learns longer texts in pieces of this many tokens, so that one text alone doesn't keep a task waiting.
+TRAIN_PIECE = 240
+# Every class counts as seen this often after each other, in its usual share.
+PAIR_PRIOR = 20
 # A task learns from about this many tokens, or more where that would take over MOST_TASKS.
 TASK_TOKENS = 1_000_000
 MOST_TASKS = 1_000
-# Each text is in one round; a round has this share of all texts.  What fits one task is read SMALL_PASSES times.
-ROUND_SHARES = (1, 2, 4, 8)
-SMALL_PASSES = 3
+# Each text is in one round: its share of all texts, how many are read side by side, and the learning rate.
+# Few at a time give many early steps; many at a time make the long rounds fast.
+ROUNDS = ((1, 16, 0.02), (2, 32, 0.02), (4, 128, 0.02), (8, 256, 0.01))
 # A task holds texts of about this many tokens at once and trains on texts of similar length side by side.
 HELD_TOKENS = 4_000_000
 # Texts are scored side by side, in windows of this many tokens.
-SCORE_WINDOW = 64
-SCORE_LANES = 512
+SCORE_WINDOW = 16
+SCORE_LANES = 256
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -40,17 +42,32 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _padded(texts: list[np.ndarray], start: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Previous class, class and presence of tokens ``start`` to ``start + width`` of each text."""
-    sizes = np.array([min(len(t) - start, width) for t in texts])
-    width = int(sizes.max())
-    now, before = np.zeros((len(texts), width), np.int64), np.zeros((len(texts), width), np.int64)
-    for i, text in enumerate(texts):
-        part = text[start:start + width]
-        now[i, :len(part)] = part
-        before[i, 1:len(part)] = part[:-1]
-        before[i, 0] = text[start - 1] if start else 0
-    return before, now, np.arange(width) < sizes[:, None]
+class Lanes:
+    """Texts read side by side, window by window; the longest comes first."""
+
+    def __init__(self, texts: list[np.ndarray]) -> None:
+        self.classes = np.concatenate(texts)
+        self.sizes = np.array([len(t) for t in texts])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Previous class, class and presence of each token of the texts that reach into the window."""
+        for start in range(0, int(self.sizes[0]), width):
+            lanes = int(np.searchsorted(-self.sizes, -start, "left"))
+            place = np.arange(start, min(start + width, int(self.sizes[0])))
+            at = self.begins[:lanes, None] + place
+            before = np.take(self.classes, at - 1, mode="clip").astype(np.int64)
+            if start == 0:
+                before[:, 0] = 0
+            yield before, np.take(self.classes, at, mode="clip").astype(np.int64), place < self.sizes[:lanes, None]
+
+
+def _step(given: np.ndarray, recurrent: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Both gates, recurrent part of the candidate, candidate and next state, from inputs and weights by gate."""
+    r = np.matmul(h, recurrent)
+    gates = _sigmoid(given[:2] + r[:2])
+    candidate = np.tanh(given[2] + gates[1] * r[2])
+    return gates, r[2], candidate, candidate + gates[0] * (h - candidate)
 
 
 class Room:
@@ -75,14 +92,21 @@ class Network:
     recurrent: np.ndarray  # hidden x 3 hidden
     output: np.ndarray  # hidden x classes
     bias: np.ndarray  # classes
+    follows: np.ndarray  # classes x classes: log of how much likelier a class is right after another; counted, not trained
 
     @classmethod
-    def start(cls, frequencies: np.ndarray) -> Network:
-        """Small random weights; at first every class has its frequency as its probability."""
+    def start(cls, frequencies: np.ndarray, pairs: np.ndarray | None = None) -> Network:
+        """Small random weights; at first a class is as likely as its frequency after the class before it says.
+
+        ``pairs`` counts each class (column) after each other (row).  Without it only the frequencies count.
+        """
         rng, classes = np.random.default_rng(1), len(frequencies)
         small = lambda *shape: rng.normal(scale=0.2, size=shape).astype(np.float32)
+        share = frequencies / frequencies.sum()
+        pairs = np.zeros((classes, classes)) if pairs is None else pairs
+        follows = np.log((pairs / share + PAIR_PRIOR) / (pairs.sum(axis=1, keepdims=True) + PAIR_PRIOR))
         return cls(small(classes, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(HIDDEN, classes) * 0.1,
-                   np.log(frequencies / frequencies.sum()).astype(np.float32))
+                   np.log(share).astype(np.float32), follows.astype(np.float32))
 
     def weights(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.output, self.bias]
@@ -90,33 +114,32 @@ class Network:
     def with_weights(self, flat: np.ndarray) -> Network:
         """A network of the same shape whose weights are ``flat`` one after the other."""
         ends = np.cumsum([w.size for w in self.weights()])
-        return Network(*(part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), self.weights())))
+        return Network(*(part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), self.weights())), self.follows)
+
+    def by_gate(self) -> tuple[np.ndarray, np.ndarray]:
+        """Input and recurrent weights of update gate, reset gate and candidate apart, each in one piece of memory."""
+        return tuple(np.ascontiguousarray(w.reshape(len(w), 3, HIDDEN).transpose(1, 0, 2)) for w in (self.inputs, self.recurrent))
 
-    def step(self, given: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Update gate, reset gate, recurrent part of the candidate, candidate and next state."""
-        n = HIDDEN
-        r = h @ self.recurrent
-        gates = _sigmoid(given[:, :2 * n] + r[:, :2 * n])
-        candidate = np.tanh(given[:, 2 * n:] + gates[:, n:] * r[:, 2 * n:])
-        update = gates[:, :n]
-        return update, gates[:, n:], r[:, 2 * n:], candidate, candidate + update * (h - candidate)
+    def after_class(self) -> np.ndarray:
+        """What each class (column) starts from, before the state has its say, right after each other (row)."""
+        return self.follows + self.bias
 
     def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each text's classes; the state runs on from window to window."""
         total, room = np.zeros(len(texts)), Room()
+        (inputs, recurrent), after_class = self.by_gate(), self.after_class()
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         for at in range(0, len(order), SCORE_LANES):
             lanes = order[at:at + SCORE_LANES]
             h = np.zeros((len(lanes), HIDDEN), np.float32)
-            for start in range(0, len(texts[lanes[0]]), SCORE_WINDOW):
-                lanes = [i for i in lanes if len(texts[i]) > start]
-                before, now, there = _padded([texts[i] for i in lanes], start, SCORE_WINDOW)
+            for before, now, there in Lanes([texts[i] for i in lanes]).windows(SCORE_WINDOW):
+                lanes = lanes[:len(now)]
                 h, states = h[:len(lanes)], room("states", np.float32, now.shape[1], len(lanes), HIDDEN)
-                given = np.take(self.inputs, before.T, axis=0, out=room("given", np.float32, *now.shape[::-1], 3 * HIDDEN), mode="clip")
+                given = np.take(inputs, before.T, axis=1, out=room("given", np.float32, 3, *now.shape[::-1], HIDDEN), mode="clip")
                 for t in range(now.shape[1]):
-                    h = states[t] = self.step(given[t], h)[-1]
+                    h = states[t] = _step(given[:, t], recurrent, h)[-1]
                 logits = np.matmul(states.reshape(-1, HIDDEN), self.output, out=room("logits", np.float32, now.size, len(self.bias)))
-                logits += self.bias
+                logits += np.take(after_class, before.T.ravel(), axis=0, out=room("shift", np.float32, *logits.shape), mode="clip")
                 own = logits[np.arange(len(logits)), now.T.ravel()]
                 np.exp(logits, out=logits)
                 found = own - np.log(logits @ np.ones(logits.shape[1], np.float32))
@@ -129,41 +152,64 @@ class Network:
         before, now, there = (np.ascontiguousarray(x.T) for x in (before, now, there))
         (width, lanes), n = now.shape, HIDDEN
         kind, classes, steps = h.dtype, len(self.inputs), []
-        given = np.take(self.inputs, before, axis=0, out=room("given", kind, width, lanes, 3 * n), mode="clip")
+        inputs, recurrent = self.by_gate()
+        given = np.take(inputs, before, axis=1, out=room("given", kind, 3, width, lanes, n), mode="clip")
         states = room("states", kind, width + 1, lanes, n)
         states[0] = h
         for t in range(width):
-            steps.append(self.step(given[t], states[t]))
+            steps.append(_step(given[:, t], recurrent, states[t]))
             states[t + 1] = steps[t][-1]
         after, tokens = states[1:].reshape(-1, n), np.arange(width * lanes)
         p = np.matmul(after, self.output, out=room("p", kind, width * lanes, classes))
-        p += self.bias
+        p += np.take(self.after_class(), before.ravel(), axis=0, out=room("shift", kind, width * lanes, classes), mode="clip")
         np.exp(p, out=p)
         share = (there.ravel() / max(there.sum(), 1)).astype(kind)
         p *= (share / (p @ np.ones(classes, kind)))[:, None]
-        p[tokens, now.ravel()] -= share
+        p.reshape(-1)[tokens * classes + now.ravel()] -= share
         d_after = (p @ self.output.T).reshape(width, lanes, n)
-        d_given, d_r = (room(name, kind, width, lanes, 3 * n) for name in ("d_given", "d_r"))
+        # Losses by gate, before and after the recurrent weights; the two differ in the candidate alone.
+        d_given, d_part = room("d_given", kind, 3, width, lanes, n), room("d_part", kind, width, lanes, n)
+        back = np.ascontiguousarray(recurrent.transpose(0, 2, 1))
         dh = np.zeros_like(h)
         for t in reversed(range(width)):
-            update, reset, part, candidate, _ = steps[t]
+            (update, reset), part, candidate, _ = steps[t]
             dh += d_after[t]
-            d_candidate = dh * (1 - update)
-            d_candidate *= 1 - candidate * candidate
-            d_given[t, :, :n] = dh * (states[t] - candidate) * update * (1 - update)
-            d_given[t, :, n:2 * n] = d_candidate * part * reset * (1 - reset)
-            d_given[t, :, 2 * n:] = d_candidate
-            d_r[t, :, :2 * n] = d_given[t, :, :2 * n]
-            d_r[t, :, 2 * n:] = d_candidate * reset
-            dh *= update
-            dh += d_r[t] @ self.recurrent.T
+            slope = dh * update
+            d_candidate = (dh - slope) * (1 - candidate * candidate)
+            d_given[2, t] = d_candidate
+            np.multiply(d_candidate, reset, out=d_part[t])
+            np.multiply(slope * (1 - update), states[t] - candidate, out=d_given[0, t])
+            np.multiply(d_part[t] * (1 - reset), part, out=d_given[1, t])
+            dh = slope
+            dh += d_given[0, t] @ back[0]
+            dh += d_given[1, t] @ back[1]
+            dh += d_part[t] @ back[2]
         is_class = room("is_class", kind, width * lanes, classes)
         is_class[tokens, before.ravel()] = 1
-        d_inputs, d_recurrent = is_class.T @ d_given.reshape(-1, 3 * n), states[:-1].reshape(-1, n).T @ d_r.reshape(-1, 3 * n)
+        d_inputs = np.hstack([is_class.T @ d.reshape(-1, n) for d in d_given])
         is_class[tokens, before.ravel()] = 0
+        d_recurrent = np.hstack([states[:-1].reshape(-1, n).T @ d.reshape(-1, n) for d in (*d_given[:2], d_part)])
         return [d_inputs, d_recurrent, after.T @ p, np.ones(len(p), kind) @ p], states[-1].copy()
 
 
+def class_pairs(texts: DataFrame, classes: int) -> np.ndarray:
+    """How often each class (column) comes right after each other (row) in the column ``classes``; texts begin after class 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(classes * classes, np.int64)
+        for rows in batches:
+            for text in rows.column(0):
+                now = np.frombuffer(text.as_buffer(), np.uint8).astype(np.int64)
+                pairs += np.bincount(np.concatenate(([0], now[:-1])) * classes + now, minlength=len(pairs))
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
+
+    pairs = np.zeros(classes * classes)
+    for row in texts.select("classes").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] = row.n
+    return pairs.reshape(classes, classes)
+
+
 def _held(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     """``texts`` in lists of about ``HELD_TOKENS`` tokens."""
     held, size = [], 0
@@ -177,28 +223,27 @@ def _held(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield held
 
 
-def fit(net: Network, texts: Iterable[np.ndarray], rate: float) -> int:
-    """Train ``net`` in place by one pass over texts given as class numbers, and count their tokens."""
+def fit(net: Network, texts: Iterable[np.ndarray], lanes: int, rate: float) -> int:
+    """Train ``net`` in place by one pass over texts given as class numbers, ``lanes`` at a time, and count their tokens."""
     weights = net.weights()
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
     rng, room, step, tokens = np.random.default_rng(2), Room(), 0, 0
     for held in _held(texts):
-        held.sort(key=len, reverse=True)
         tokens += sum(map(len, held))
-        groups = [held[at:at + TRAIN_LANES] for at in range(0, len(held), TRAIN_LANES)]
+        held = [text[at:at + TRAIN_PIECE] for text in held for at in range(0, len(text), TRAIN_PIECE)]
+        held.sort(key=len, reverse=True)
+        groups = [held[at:at + lanes] for at in range(0, len(held), lanes)]
         for g in rng.permutation(len(groups)):
-            group = groups[g]
-            h = np.zeros((len(group), HIDDEN), np.float32)
-            for start in range(0, len(group[0]), TRAIN_WINDOW):
-                group = [t for t in group if len(t) > start]
-                grads, h = net.gradients(*_padded(group, start, TRAIN_WINDOW), h[:len(group)], room)
+            h = np.zeros((len(groups[g]), HIDDEN), np.float32)
+            for before, now, there in Lanes(groups[g]).windows(TRAIN_WINDOW):
+                grads, h = net.gradients(before, now, there, h[:len(now)], room)
                 step += 1
-                now = rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * len(group) / TRAIN_LANES
+                pace = rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * len(now) / lanes
                 for w, g_w, m, v in zip(weights, grads, first, second):
                     g_w = np.clip(g_w, -1, 1)
                     m += 0.1 * (g_w - m)
                     v += 0.001 * (g_w**2 - v)
-                    w -= (now * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
+                    w -= (pace * m / (np.sqrt(v) + 1e-8)).astype(np.float32)
     return tokens
 
 
@@ -207,18 +252,16 @@ def train(texts: DataFrame, frequencies: np.ndarray) -> Network:
 
     ``frequencies`` counts the tokens of each class.
     """
-    net = Network.start(frequencies + 1.0)
-    tasks = int(min(-(-frequencies.sum() // TASK_TOKENS), MOST_TASKS))
-    whole = sum(ROUND_SHARES)
-    ends = np.cumsum(ROUND_SHARES).tolist() if tasks > 1 else [whole] * SMALL_PASSES
-    starts = [0, *ends[:-1]] if tasks > 1 else [0] * SMALL_PASSES
-    for number, (start, end) in enumerate(zip(starts, ends) if tasks else ()):
+    net = Network.start(frequencies + 1.0, class_pairs(texts, len(frequencies)))
+    tasks = max(int(min(-(-frequencies.sum() // TASK_TOKENS), MOST_TASKS)), 1)
+    whole, end = sum(share for share, _, _ in ROUNDS), 0
+    for share, lanes, rate in ROUNDS:
+        start, end = end, end + share
         held = texts.sparkSession.sparkContext.broadcast(net)
-        rate = LEARNING_RATE / (1 + number)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = Network(*(w.copy() for w in held.value.weights()))
-            tokens = fit(own, (np.frombuffer(t.as_buffer(), np.uint8) for b in batches for t in b.column(1)), rate)
+            own = Network(*(w.copy() for w in held.value.weights()), held.value.follows)
+            tokens = fit(own, (np.frombuffer(t.as_buffer(), np.uint8) for b in batches for t in b.column(1)), lanes, rate)
             if tokens:
                 flat = np.concatenate([w.ravel() for w in own.weights()]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([flat.tobytes()])], ["tokens", "weights"])

@@ -81,9 +81,11 @@ def test_gradients_equal_differences():
     there, h = rng.random((3, 6)) < 0.8, rng.normal(size=(3, recurrent.HIDDEN))
 
     def loss() -> float:
-        state, total = h, 0.0
+        state, total, n = h, 0.0, recurrent.HIDDEN
         for t in range(6):
-            state = net.step(net.inputs[before[:, t]], state)[-1]
+            given, r = net.inputs[before[:, t]], state @ net.recurrent
+            update, reset = (1 / (1 + np.exp(-given[:, k:k + n] - r[:, k:k + n])) for k in (0, n))
+            state = update * state + (1 - update) * np.tanh(given[:, 2 * n:] + reset * r[:, 2 * n:])
             logits = state @ net.output + net.bias
             total += ((np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(3), now[:, t]]) * there[:, t]).sum()
         return total / there.sum()
