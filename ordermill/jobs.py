@@ -142,6 +142,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.products_bought_together(t.sales, t.menu)
 
 
+def products_bought_later(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return visits.products_bought_later(t.sales, t.menu)
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return visits.customer_rfm_scores(t.sales, t.menu)
@@ -541,6 +546,7 @@ def loyalty_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "restaurant_sales_facts": visits.restaurant_sales_facts(sales, menu, members),
         "member_cohort_retention": visits.member_cohort_retention(sales, members, menu),
         "products_bought_together": visits.products_bought_together(sales, menu),
+        "products_bought_later": visits.products_bought_later(sales, menu),
         "customer_rfm_scores": visits.customer_rfm_scores(sales, menu),
         "return_visit_curve": visits.return_visit_curve(sales),
         "mistyped_member_cards": cards.mistyped_member_cards(sales, members),

@@ -101,6 +101,45 @@ def products_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def products_bought_later(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Customers who bought one menu product and, on a later day, another: which offer should follow which.
+
+    A customer bought ``product_b`` after ``product_a`` exactly if the first day of a lies
+    before the last day of b.  Two dates per customer and product therefore tell all
+    sequences, however often the customer came.  ``followed_share`` is the share of the
+    buyers of a who later bought b, and ``lift`` compares it with the buyers of b
+    among all customers.  A product may follow itself.
+    """
+    names = lookup_map(menu, "product_id", "product_name")
+    spans = (
+        sales.where("customer_id is not null and order_date is not null")
+        .join(menu.select("product_id"), "product_id", "left_semi")
+        .groupBy("customer_id", "product_id").agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
+    )
+    buyers = spans.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    # A customer's list has at most one entry per menu product.
+    lists = spans.groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "first_date", "last_date")).alias("bought"))
+    later = F.filter("bought", lambda b: b["last_date"] > F.col("a.first_date"))
+    pairs = (
+        lists.select("bought", F.explode("bought").alias("a"))
+        .select(F.col("a.product_id").alias("product_a"), F.explode(later).alias("b"))
+        .groupBy("product_a", F.col("b.product_id").alias("product_b")).agg(F.count(F.lit(1)).alias("customers"))
+    )
+    return (
+        pairs.withColumns({"_names": names, "_buyers": lookup_map(buyers, "product_id", "buyers"), "_all": lists.agg(F.count(F.lit(1))).scalar()})
+        .select(
+            "product_a", "product_b",
+            F.col("_names")[F.col("product_a")].alias("name_a"), F.col("_names")[F.col("product_b")].alias("name_b"),
+            "customers",
+            F.col("_buyers")[F.col("product_a")].alias("customers_a"), F.col("_buyers")[F.col("product_b")].alias("customers_b"),
+            "_all",
+        )
+        .withColumn("followed_share", F.col("customers") / F.col("customers_a"))
+        .withColumn("lift", F.col("followed_share") * F.col("_all") / F.col("customers_b"))
+        .drop("_all")
+    )
+
+
 def customer_rfm_scores(sales: DataFrame, menu: DataFrame, top: int = TOP_SCORE) -> DataFrame:
     """Every dated customer scored from 1 to ``top`` on how recently, how often and how much they bought.
 

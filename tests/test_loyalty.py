@@ -149,6 +149,19 @@ def test_products_bought_together_counts_visits(tables):
     assert visits.products_bought_together(s.limit(0), m).count() == 0
 
 
+def test_products_bought_later_need_a_later_day(spark):
+    """Made-up sales: X buys 1, then 2 twice; Y buys both on one day; Z buys 2, then 1 and a product off the menu."""
+    days = [dt.date(2021, 1, d) for d in (1, 2, 3)]
+    sales = [("X", days[0], 1), ("X", days[1], 2), ("X", days[2], 2), ("Y", days[0], 1), ("Y", days[0], 2),
+             ("Z", days[0], 2), ("Z", days[1], 1), ("Z", days[2], 9), (None, days[0], 1), (None, days[1], 2), ("Y", None, 2)]
+    s = spark.createDataFrame(sales, schemas.RESTAURANT_SALES)
+    m = spark.createDataFrame([(1, "sushi", 10), (2, "udon", 5)], schemas.MENU)
+    assert sorted((*r[:2], *r[4:8]) for r in visits.products_bought_later(s, m).collect()) == [
+        (1, 2, 1, 3, 3, pytest.approx(1 / 3)), (2, 1, 1, 3, 3, pytest.approx(1 / 3)), (2, 2, 1, 3, 3, pytest.approx(1 / 3))
+    ]
+    assert visits.products_bought_later(s.limit(0), m).count() == 0
+
+
 def test_customer_scores_count_the_customers_below(tables):
     s, m, _ = tables
     scores = [(r[0], *r[2:]) for r in rows(visits.customer_rfm_scores(s, m))]
