@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ ENDING_CLASSES = 38
 ENDING_BYTES = 2
 END, OTHER = 0, 1  # classes of the end of a text and of words with a rare ending
 CLASSES = 2 + OWN_CLASSES + ENDING_CLASSES
+_ENDING = itemgetter(slice(-ENDING_BYTES, None))
 _ROWS_AT_ONCE = 200_000
 _END_WORD = b""  # stands for the end of a text among the word counts
 _HASH_SEED = 42  # that of Spark's xxhash64
@@ -86,7 +88,7 @@ class Vocabulary:
         outside = found < 0
         rest = list(compress(words, outside.tolist()))
         classes = self.classes[found]
-        classes[outside] = np.fromiter((self.endings.get(w[-ENDING_BYTES:], OTHER) for w in rest), np.uint8, len(rest))
+        classes[outside] = np.fromiter(map(self.endings.get, map(_ENDING, rest), repeat(OTHER)), np.uint8, len(rest))
         return classes, found[~outside], rest
 
 

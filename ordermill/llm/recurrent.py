@@ -22,12 +22,12 @@ TRAIN_WINDOW = 12
 TRAIN_PIECE = 240
 # Every class counts as seen this often after each other, in its usual share.
 PAIR_PRIOR = 20
-# A task learns from about this many tokens, or more where that would take over MOST_TASKS.
+# In each round a task learns from about this many tokens, or more where that would take over MOST_TASKS.
 TASK_TOKENS = 1_000_000
 MOST_TASKS = 1_000
 # Each text is in one round: its share of all texts, how many are read side by side, and the learning rate.
 # Few at a time give many early steps; many at a time make the long rounds fast.
-ROUNDS = ((1, 16, 0.02), (2, 32, 0.02), (4, 128, 0.02), (8, 256, 0.01))
+ROUNDS = ((1, 16, 0.02), (3, 32, 0.02), (12, 128, 0.02), (32, 256, 0.01))
 # A task holds texts of about this many tokens at once and trains on texts of similar length side by side.
 HELD_TOKENS = 4_000_000
 # Texts are scored side by side, in windows of this many tokens.
@@ -253,10 +253,10 @@ def train(texts: DataFrame, frequencies: np.ndarray) -> Network:
     ``frequencies`` counts the tokens of each class.
     """
     net = Network.start(frequencies + 1.0, class_pairs(texts, len(frequencies)))
-    tasks = max(int(min(-(-frequencies.sum() // TASK_TOKENS), MOST_TASKS)), 1)
     whole, end = sum(share for share, _, _ in ROUNDS), 0
     for share, lanes, rate in ROUNDS:
         start, end = end, end + share
+        tasks = max(int(min(-(-frequencies.sum() * share // (whole * TASK_TOKENS)), MOST_TASKS)), 1)
         held = texts.sparkSession.sparkContext.broadcast(net)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
