@@ -11,7 +11,7 @@ from compare import assert_same_rows
 from conftest import data_dir
 
 
-@pytest.mark.parametrize("refresh, reports", [(jobs.loyalty_reports_refresh, 23), (jobs.delivery_reports_refresh, 39)])
+@pytest.mark.parametrize("refresh, reports", [(jobs.loyalty_reports_refresh, 24), (jobs.delivery_reports_refresh, 39)])
 def test_published_tables_equal_the_reports(spark, refresh, reports):
     folder = data_dir("sf0.001")
     published = refresh(spark, folder).collect()
