@@ -50,3 +50,11 @@ def test_delivered_lines_by_customer(small_tasks, lines, runner_orders):
     want = {c: (sum(i % 2 == c and i % 3 > 0 for i in done), sum(i % 2 == c and i % 3 == 0 for i in done)) for c in (0, 1)}
     got = orders.customer_change_counts(lines, dispatch).collect()
     assert {r.customer_id: (r.pizza_no_change, r.pizza_with_change) for r in got} == want
+
+
+def test_delivered_lines_changed_both_ways(small_tasks, lines, runner_orders):
+    dispatch = prepare.clean_dispatch(runner_orders)
+    changed = prepare.delivered_lines(prepare.clean_order_lines(lines), dispatch).where("has_both")
+    assert most_in_a_task(changed) < 50
+    want = sum(i % 4 > 0 and i % 10 > 0 and i % 3 == 0 for i in range(ORDERS))
+    assert [tuple(r) for r in orders.delivered_with_both_changes(lines, dispatch).collect()] == [(want,)]
