@@ -24,6 +24,7 @@ from ordermill.functions import (
     wall_clock_time,
 )
 from ordermill.operators.lookup import lookup_map
+from ordermill.operators.prepare import order_tasks, spread
 
 
 def _long_form(wide: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
@@ -173,8 +174,7 @@ def orphan_order_lines(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
 
 def orphan_dispatch_rows(runner_orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Dispatched orders with no order lines, with their courier and cancellation flag."""
-    dispatched = runner_orders.select(
-        "order_id", "runner_id", is_cancelled("cancellation").alias("cancelled")
-    ).dropDuplicates(["order_id"])
+    sent = runner_orders.select("order_id", "runner_id", is_cancelled("cancellation").alias("cancelled"))
+    dispatched = spread(sent, order_tasks(runner_orders), "order_id").dropDuplicates(["order_id"])
     return dispatched.join(lines.select("order_id").distinct(), "order_id", "left_anti")
 

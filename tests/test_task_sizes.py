@@ -58,3 +58,9 @@ def test_delivered_lines_changed_both_ways(small_tasks, lines, runner_orders):
     assert most_in_a_task(changed) < 50
     want = sum(i % 4 > 0 and i % 10 > 0 and i % 3 == 0 for i in range(ORDERS))
     assert [tuple(r) for r in orders.delivered_with_both_changes(lines, dispatch).collect()] == [(want,)]
+
+
+def test_dispatched_orders_without_lines(small_tasks, lines, runner_orders):
+    orphans = quality.orphan_dispatch_rows(runner_orders, lines)
+    assert most_in_a_task(orphans) < 50
+    assert {tuple(r) for r in orphans.collect()} == {(i, i % 50, i % 4 == 0) for i in range(0, ORDERS, 10)}
