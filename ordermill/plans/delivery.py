@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import seconds_between, week_label
 from ordermill.operators.intervals import joined_spans
-from ordermill.operators.prepare import delivered_orders, order_headers, pickup_latency
+from ordermill.operators.prepare import delivered_orders, order_headers, pickup_latency, spread
 
 # Relative rank error of the per-courier quantile sketches (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -200,7 +200,7 @@ def trips_under_way_by_hour(dispatch: DataFrame) -> DataFrame:
     )
 
 
-def courier_shifts(dispatch: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES) -> DataFrame:
+def courier_shifts(dispatch: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES, tasks: int | None = None) -> DataFrame:
     """Trips of each courier joined into shifts, with the trips and the minutes driven in each.
 
     A shift goes on while the next trip begins at most ``break_minutes`` after the latest
@@ -209,16 +209,18 @@ def courier_shifts(dispatch: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES
     The fleet couriers stand for many drivers, so their trips are never ordered as a
     whole: trips of the same second become one span, then the spans of each day are
     joined where they overlap.  That leaves at most one span per minute for the last step.
+    With ``tasks`` (see :func:`ordermill.operators.prepare.order_tasks`) every step runs in so many.
     """
     trips = dispatch.where(
         F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull() & F.col("duration_min").between(1, MAX_TRIP_MINUTES)
     )
-    at_once = trips.groupBy("runner_id", F.col("pickup_time").alias("start")).agg(
+    at_once = spread(trips, tasks, "runner_id", "pickup_time").groupBy("runner_id", F.col("pickup_time").alias("start")).agg(
         F.count(F.lit(1)).alias("trips"), F.max("duration_min").alias("minutes")
     ).select("runner_id", "start", (F.col("start") + F.make_dt_interval(mins=F.col("minutes"))).alias("end"), "trips",
              F.to_date("start").alias("day"))
     none, trips = F.make_dt_interval(), F.sum("trips")
-    driving = joined_spans(joined_spans(at_once, ["runner_id", "day"], none, trips=trips), ["runner_id"], none, trips=trips)
+    by_day = joined_spans(spread(at_once, tasks, "runner_id", "day"), ["runner_id", "day"], none, trips=trips)
+    driving = joined_spans(spread(by_day, tasks, "runner_id"), ["runner_id"], none, trips=trips)
     shifts = joined_spans(
         driving, ["runner_id"], F.make_dt_interval(mins=F.lit(break_minutes)), trips=trips, seconds=F.sum(seconds_between("start", "end"))
     )

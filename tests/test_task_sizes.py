@@ -8,14 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import prepare
-from ordermill.plans import orders, quality
+from ordermill.plans import delivery, orders, quality
 
 ORDERS = 4_000
 
 
 @pytest.fixture
-def small_tasks(monkeypatch):
+def small_tasks(spark, monkeypatch):
+    """Few rows make a table large; its joins then shuffle both sides, as those of large tables do."""
     monkeypatch.setattr(prepare, "ORDER_ROWS_PER_TASK", 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +68,14 @@ def test_dispatched_orders_without_lines(small_tasks, lines, runner_orders):
     orphans = quality.orphan_dispatch_rows(runner_orders, lines)
     assert most_in_a_task(orphans) < 50
     assert {tuple(r) for r in orphans.collect()} == {(i, i % 50, i % 4 == 0) for i in range(0, ORDERS, 10)}
+
+
+def test_courier_shifts(small_tasks, runner_orders):
+    dispatch = prepare.clean_dispatch(runner_orders)
+    tasks = prepare.order_tasks(runner_orders)
+    # Trips of one courier begin 500 minutes apart, so each is a shift.
+    shifts = delivery.courier_shifts(dispatch, tasks=tasks)
+    assert most_in_a_task(shifts) < ORDERS / 4
+    columns = ["runner_id", "shift_start", "shift_end", "trips", "driving_minutes"]
+    got = {tuple(r) for r in shifts.select(columns).collect()}
+    assert len(got) == ORDERS and got == {tuple(r) for r in delivery.courier_shifts(dispatch).select(columns).collect()}
