@@ -3,6 +3,7 @@
 A visit is a distinct day on which a customer bought something.  Sales shrink to
 one row per customer and day before anything is done per customer, so even an
 account with a large share of all sales has no more rows than there are days.
+The sales facts keep every sale, so they sort all sales of an account in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ordermill.operators.lookup import lookup_map
+from ordermill.operators.prepare import order_tasks, spread
 from ordermill.operators.ranking import share_bounds
 
 # Sketches hold 2 to this power customers exactly; beyond, counts are off by about 1%.
@@ -23,19 +25,21 @@ TOP_SCORE = 5
 def restaurant_sales_facts(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale with its product, price, membership on that day, visit number and the visit before.
 
-    Sales without a card or date belong to no visit and no member.  The visits
-    join the sales on card and day together, which spreads a busy account.
+    Sales without a card or date belong to no visit and no member, and stay where
+    they are.  The others are shuffled once, by card.  Spark sorts the sales of a card
+    on disk where they don't fit in memory.
     """
-    by_date = W.partitionBy("customer_id").orderBy("order_date")
+    by_date = W.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
+    known = sales.where("customer_id is not null and order_date is not null")
     visits = (
-        sales.where("customer_id is not null and order_date is not null").select("customer_id", "order_date").distinct()
-        .withColumn("visit_no", F.row_number().over(by_date).cast("bigint"))
-        .withColumn("previous_visit", F.lag("order_date").over(by_date))
+        spread(known, order_tasks(sales), "customer_id")
+        .withColumn("visit_no", F.dense_rank().over(by_date).cast("bigint"))
+        .withColumn("previous_visit", F.max("order_date").over(by_date.rangeBetween(W.unboundedPreceding, -1)))
         .join(members.select("customer_id", "join_date"), "customer_id", "left")
         .withColumn("is_member", F.coalesce(F.col("join_date") <= F.col("order_date"), F.lit(False)))
     )
     return (
-        sales.join(visits, ["customer_id", "order_date"], "left")
+        visits.unionByName(sales.where("customer_id is null or order_date is null"), allowMissingColumns=True)
         .join(menu, "product_id", "left")
         .select(
             "customer_id", "order_date", "product_id", "product_name", "price",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +144,31 @@ def test_a_busy_card_is_split_in_the_only_shuffle_of_the_sales(spark, report):
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_sales_facts_move_each_sale_once(spark):
+    """Made-up sales: busy days, and sales without a card or date.  The other shuffle is the member list's."""
+    day = F.date_add(F.lit("2021-01-01").cast("date"), F.col("id").cast("int") % 7 * 3)
+    sales = spark.range(210).select(
+        F.when(F.col("id") % 10 > 0, F.col("id") % 2).cast("string").alias("customer_id"),
+        F.when(F.col("id") % 11 > 0, day).alias("order_date"), (F.col("id") % 3).alias("product_id"),
+    )
+    menu = spark.createDataFrame([(0, "tea", 2), (1, "rice", 5)], "product_id long, product_name string, price int")
+    members = spark.createDataFrame([("1", dt.date(2021, 1, 7))], "customer_id string, join_date date")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = visits.restaurant_sales_facts(sales, F.broadcast(menu), members)
+        assert plan_of(facts).count("Exchange hashpartitioning") == 2
+        got = sorted(map(repr, map(tuple, facts.collect())))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    want = []
+    for i in range(210):
+        card, k = str(i % 2) if i % 10 else None, i % 7
+        date = dt.date(2021, 1, 1) + dt.timedelta(3 * k) if i % 11 else None
+        known = card is not None and date is not None
+        want.append((
+            card, date, i % 3, *{0: ("tea", 2), 1: ("rice", 5)}.get(i % 3, (None, None)), known and card == "1" and k >= 2,
+            k + 1 if known else None, date - dt.timedelta(3) if known and k else None,
+        ))
+    assert got == sorted(map(repr, want))
