@@ -8,7 +8,7 @@ The sales facts keep every sale, so they sort all sales of an account in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -69,6 +69,11 @@ def member_cohort_retention(sales: DataFrame, members: DataFrame, menu: DataFram
     )
 
 
+def _and_all(products: Column | str) -> Column:
+    """An array of product ids with a NULL in front, under which everything is counted."""
+    return F.concat(F.array(F.lit(None).cast("bigint")), products)
+
+
 def products_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Pairs of menu products bought on one visit, and how much more often than chance (``lift`` above 1).
 
@@ -82,23 +87,25 @@ def products_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
         .groupBy("products").agg(F.count(F.lit(1)).alias("n"))
     )
-    # A product paired with itself stands for all visits that bought it.
+    # A product paired with itself stands for all visits that bought it, and NULL with NULL for all visits.
     later = F.filter("products", lambda p: p >= F.col("product_a"))
     counts = (
-        sets.select("products", "n", F.explode("products").alias("product_a"))
-        .select("product_a", F.explode(later).alias("product_b"), "n")
+        sets.select("products", "n", F.explode(_and_all("products")).alias("product_a"))
+        .select("product_a", F.explode(F.when(F.col("product_a").isNull(), _and_all(F.array())).otherwise(later)).alias("product_b"), "n")
         .groupBy("product_a", "product_b").agg(F.sum("n").alias("baskets"))
     )
-    single = lookup_map(counts.where("product_a = product_b"), "product_a", "baskets")
+    same = F.when(F.col("product_a") == F.col("product_b"), F.col("baskets"))
     return (
-        counts.where("product_a < product_b")
-        .withColumns({"_names": names, "_single": single, "_all": sets.agg(F.sum("n")).scalar()})
+        counts.withColumns({
+            "baskets_a": F.max(same).over(W.partitionBy("product_a")), "baskets_b": F.max(same).over(W.partitionBy("product_b")),
+            "_all": F.max(F.when(F.col("product_a").isNull(), F.col("baskets"))).over(W.partitionBy()),
+        })
+        .where("product_a < product_b")
+        .withColumn("_names", names)
         .select(
             "product_a", "product_b",
             F.col("_names")[F.col("product_a")].alias("name_a"), F.col("_names")[F.col("product_b")].alias("name_b"),
-            "baskets",
-            F.col("_single")[F.col("product_a")].alias("baskets_a"), F.col("_single")[F.col("product_b")].alias("baskets_b"),
-            "_all",
+            "baskets", "baskets_a", "baskets_b", "_all",
         )
         .withColumn("lift", F.col("baskets").cast("double") * F.col("_all") / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
         .drop("_all")

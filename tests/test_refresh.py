@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ordermill import jobs
+from ordermill.plans import loyalty, visits
 from ordermill.sources.loaders import DuplicateKey
 
 from compare import assert_same_rows
@@ -29,3 +30,23 @@ def test_a_repeated_card_stops_the_refresh(spark, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(DuplicateKey):
         jobs.loyalty_reports_refresh(spark, str(tmp_path))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_on_grouped_sales_do_not_shuffle_them(spark):
+    sales = spark.range(900).selectExpr("string(id % 70) customer_id", "date_add(date'2021-01-01', int(id % 9)) order_date", "id % 3 product_id")
+    with jobs._grouped(sales, 5, "customer_id", "order_date") as kept:
+        report = loyalty.customer_visit_days(kept)
+        assert "Exchange" not in plan_of(report).split("InMemoryTableScan")[0]
+        assert_same_rows(report.collect(), loyalty.customer_visit_days(sales).collect(), "customer_visit_days")
+
+
+def test_product_pairs_read_the_visits_once(spark):
+    sales = spark.range(60).selectExpr("string(id % 7) customer_id", "date'2021-01-01' order_date", "id % 3 product_id")
+    menu = spark.range(3).selectExpr("id product_id", "concat('p', id) product_name", "1 price")
+    pairs = visits.products_bought_together(sales, menu)
+    assert plan_of(pairs).count("partial_collect_set") == 1
+    assert {tuple(r)[:2] + tuple(r)[4:] for r in pairs.collect()} == {(a, b, 7, 7, 7, 1.0) for a, b in ((0, 1), (0, 2), (1, 2))}
