@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ordermill import jobs
+from ordermill.operators import prepare
 from ordermill.plans import loyalty, visits
 from ordermill.sources.loaders import DuplicateKey
 
@@ -50,3 +51,16 @@ def test_product_pairs_read_the_visits_once(spark):
     pairs = visits.products_bought_together(sales, menu)
     assert plan_of(pairs).count("partial_collect_set") == 1
     assert {tuple(r)[:2] + tuple(r)[4:] for r in pairs.collect()} == {(a, b, 7, 7, 7, 1.0) for a, b in ((0, 1), (0, 2), (1, 2))}
+
+
+def test_grouped_lines_and_dispatch_join_without_a_shuffle(spark):
+    lines = spark.range(900).selectExpr("id % 300 order_id", "id line")
+    dispatch = spark.range(200).selectExpr("id order_id", "id % 9 runner_id", "id % 4 = 0 cancelled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with jobs._grouped(lines, 5, "order_id") as kept, jobs._grouped(dispatch, 5, "order_id") as sent:
+            joined = prepare.delivered_lines(kept, sent)
+            assert "Exchange" not in plan_of(joined).split("InMemoryTableScan")[0]
+            assert joined.count() == 450
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
