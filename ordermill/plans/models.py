@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import nullify_no_value, seconds_between, weekday_sunday0
-from ordermill.operators.prepare import order_headers
+from ordermill.operators.prepare import order_headers, spread
 
 # Sketch sizes (log2 of the number of buckets).  Relative standard error is about
 # 1.04 / sqrt(2 ** lg_k): 1.6% for visit days (asked to land within 5%) and 0.4%
@@ -94,6 +94,8 @@ FOLDS = 10
 TRAINING_FOLDS = 8
 # A courier's cancellation rate starts from the overall rate, weighted like this many orders.
 PRIOR_ORDERS = 20
+# The rates of so many couriers are sent to every task; those of a larger fleet are shuffled.
+MAX_BROADCAST_COURIERS = 500_000
 
 
 def courier_totals(dispatch: DataFrame) -> DataFrame:
@@ -105,36 +107,58 @@ def courier_totals(dispatch: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_features(lines: DataFrame, dispatch: DataFrame, context: DataFrame, seed: int = 7) -> DataFrame:
+def courier_rates(dispatch: DataFrame) -> tuple[DataFrame, float]:
+    """Cancellation rates of each courier, and the rate of one without orders in the training folds.
+
+    Entry k of ``rates`` leaves out the orders of training fold k; the last entry
+    leaves out none and serves the orders kept for testing.
+    """
+    totals = courier_totals(dispatch).checkpoint(eager=True)
+
+    def total(counts: str):
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda s, x: s + x)
+
+    couriers, cancelled, orders = totals.agg(
+        F.count(F.lit(1)), F.sum(total("fold_cancelled")), F.sum(total("fold_orders"))
+    ).first()
+    overall = cancelled / orders if couriers else 0.0
+
+    def others(counts: str, fold: int):
+        return total(counts) - F.coalesce(F.get(counts, F.lit(fold)), F.lit(0))
+
+    rates = totals.select("runner_id", F.array(*(
+        (others("fold_cancelled", k) + overall * PRIOR_ORDERS) / (others("fold_orders", k) + PRIOR_ORDERS)
+        for k in range(TRAINING_FOLDS + 1)
+    )).alias("rates"))
+    return F.broadcast(rates) if couriers <= MAX_BROADCAST_COURIERS else rates, overall
+
+
+def cancellation_features(
+    lines: DataFrame, dispatch: DataFrame, context: DataFrame, seed: int = 7, tasks: int | None = None
+) -> DataFrame:
     """One row per dispatched order with lines: what is known when a courier is asked, and the label.
 
     The courier's cancellation rate comes from the training folds other than the
     order's own, so neither its own outcome nor that of an order kept for
-    testing enters it.  The courier totals are checkpointed first: a fleet
-    courier's orders then meet them in a join that Spark can split.
+    testing enters it.  The rates are worked out once per courier, not per
+    order.  They rest on checkpointed totals: where they are too many to
+    broadcast, a fleet courier's orders meet them in a join that Spark can split.
+    ``tasks`` is the number of tasks that ``dispatch`` is dealt to.  Lines are then
+    dealt in the same way, so one shuffle serves their counts and the join.
     """
     changed = nullify_no_value("exclusions").isNotNull() | nullify_no_value("extras").isNotNull()
-    per_order = lines.groupBy("order_id").agg(
+    ordered = lines.select("order_id", "pizza_id", "order_time", changed.alias("changed"))
+    per_order = spread(ordered, tasks, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("pizzas"),
-        F.count_if(changed).alias("changed"),
+        F.count_if("changed").alias("changed"),
         F.count_distinct("pizza_id").alias("pizza_types"),
         F.min("order_time").alias("order_time"),
     )
     sent = dispatch.select("order_id", "runner_id", "cancelled").withColumn(
         "fold", F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(FOLDS)).cast("int")
     )
-    totals = courier_totals(sent).checkpoint(eager=True)
-
-    def total(counts: str):
-        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda s, x: s + x)
-
-    overall = totals.agg(F.coalesce(F.sum(total("fold_cancelled")) / F.sum(total("fold_orders")), F.lit(0.0))).scalar()
-
-    def others(counts: str):
-        own = F.when(F.col("fold") < TRAINING_FOLDS, F.get(counts, F.col("fold"))).otherwise(0)
-        return F.coalesce(total(counts) - own, F.lit(0))
-
-    rate = (others("fold_cancelled") + F.col("_overall") * PRIOR_ORDERS) / (others("fold_orders") + PRIOR_ORDERS)
+    rates, unknown = courier_rates(sent)
+    rate = F.coalesce(F.get("rates", F.least("fold", F.lit(TRAINING_FOLDS))), F.lit(unknown))
 
     def number(c, missing: float = 0.0):
         return F.coalesce(c.cast("double"), F.lit(missing))
@@ -143,8 +167,7 @@ def cancellation_features(lines: DataFrame, dispatch: DataFrame, context: DataFr
     return (
         per_order.join(sent, "order_id", "inner")
         .join(context, "order_id", "left")
-        .join(totals, "runner_id", "left")
-        .withColumn("_overall", overall)
+        .join(rates, "runner_id", "left")
         .select(
             "order_id",
             F.col("cancelled").cast("double").alias("label"),
@@ -185,7 +208,9 @@ def cancellation_model(train: DataFrame, max_iter: int = 25, reg: float = 0.01)
     return pipeline.fit(train)
 
 
-def cancellation_risk_scores(lines: DataFrame, dispatch: DataFrame, context: DataFrame, seed: int = 7) -> DataFrame:
+def cancellation_risk_scores(
+    lines: DataFrame, dispatch: DataFrame, context: DataFrame, seed: int = 7, tasks: int | None = None
+) -> DataFrame:
     """Probability of cancellation for every dispatched order with lines.
 
     The model is trained on a hash-selected 80% of orders and applied to all of
@@ -194,7 +219,7 @@ def cancellation_risk_scores(lines: DataFrame, dispatch: DataFrame, context: Dat
     folder (a reliable checkpoint), so fitting and scoring do not recompute the
     joins behind them and a lost executor does not lose them.
     """
-    feats = cancellation_features(lines, dispatch, context, seed).checkpoint(eager=True)
+    feats = cancellation_features(lines, dispatch, context, seed, tasks).checkpoint(eager=True)
     model = cancellation_model(feats.where("in_training"))
     scored = model.transform(feats)
     return scored.select(

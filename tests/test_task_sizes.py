@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import prepare
-from ordermill.plans import delivery, orders, quality
+from ordermill.plans import delivery, models, orders, quality
 
 ORDERS = 4_000
 
@@ -79,3 +79,25 @@ def test_courier_shifts(small_tasks, runner_orders):
     columns = ["runner_id", "shift_start", "shift_end", "trips", "driving_minutes"]
     got = {tuple(r) for r in shifts.select(columns).collect()}
     assert len(got) == ORDERS and got == {tuple(r) for r in delivery.courier_shifts(dispatch).select(columns).collect()}
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1_000])
+def test_cancellation_features_shuffle_each_table_once(spark, small_tasks, lines, runner_orders, monkeypatch, most_broadcast):
+    monkeypatch.setattr(models, "MAX_BROADCAST_COURIERS", most_broadcast)
+    context = spark.range(ORDERS).selectExpr("id order_id", "3 quoted_minutes", "1 waiting_orders", "'cash' payment", "true known_address")
+    dispatch = prepare.clean_dispatch(runner_orders)
+    features = models.cancellation_features(lines, dispatch, context, tasks=prepare.order_tasks(runner_orders))
+    shuffles = features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(order_id")
+    assert shuffles == 3  # lines, dispatch and context
+
+    fold = {r[0]: r[1] for r in spark.range(ORDERS).select("id", F.pmod(F.xxhash64("id", F.lit(7)), F.lit(10))).collect()}
+    learned = [i for i in range(ORDERS) if fold[i] < 8]
+    overall = sum(i % 4 == 0 for i in learned) / len(learned)
+    got = {r.order_id: r for r in features.collect()}
+    assert set(got) == {i for i in range(ORDERS) if i % 10}
+    for i in range(1, ORDERS, 97):
+        if i % 10:
+            others = [k for k in learned if k % 50 == i % 50 and fold[k] != fold[i]]
+            rate = (sum(k % 4 == 0 for k in others) + 20 * overall) / (len(others) + 20)
+            assert got[i].runner_cancel_rate == pytest.approx(rate)
+            assert (got[i].pizzas, got[i].changed, got[i].pizza_types, got[i].label) == (1, i % 3 == 0, 1, i % 4 == 0)
