Settle card numbers beside several members early (mistyped_member_cards)

Symptom: ten times the sales made the query shuffle 187 MB instead of 3 MB, for 1,933 rows of result.
Evidence: 98 MB of that were about 30 spellings of each of the 169,198 unknown numbers, looked up one by one; most of these numbers have several members next to them, which rules them out.
Fix: numbers are given out in sequence, so one join on the number without its last character drops those with several members there before any spellings are made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 639 s, shuffle 2.34 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 4180 -> 2657 s, shuffle 15.76 -> 4.97 GB, spill 1.53 -> 0.00 GB, read 2.32 -> 2.37 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 1342 -> 738 MB; with hot keys, at 1 GB of input CPU 968 -> 651 s, shuffle 2.31 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 285 MB.

@@ -56,6 +56,23 @@ def _of_similar_length(cards: DataFrame, others: DataFrame) -> DataFrame:
     return cards.withColumn("_sizes", sizes).where(F.array_contains("_sizes", size)).drop("_sizes")
 
 
+def _not_crowded(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """``unknown`` without the numbers that have several members' one replaced last character away.
+
+    Cards are mostly numbered in sequence, so this one look settles most numbers.
+    Only numbers stored in plain form are dropped, and only where all those members' are
+    too: then no member can differ from them in spelling alone.
+    """
+    plain = F.col("plain")
+    crowds = (
+        known.groupBy(_without(plain, F.length(plain)).alias("_start"))
+        .agg(F.min("member_id").alias("first"), F.max("member_id").alias("last"), F.every(F.col("member_id") == plain).alias("as_stored"))
+        .where("first < last and as_stored").select("_start")
+    )
+    beside = (_without(plain, F.length(plain)) == F.col("_start")) & (F.col("customer_id") == plain)
+    return unknown.join(crowds, beside, "left_anti")
+
+
 def mistyped_member_cards(sales: DataFrame, members: DataFrame) -> DataFrame:
     """Card numbers in sales that aren't members' but can only mean one, with that member and their sales.
 
@@ -77,7 +94,7 @@ def mistyped_member_cards(sales: DataFrame, members: DataFrame) -> DataFrame:
         .select("member_id", F.inline(F.concat(_forms("whole", whole), _forms("less", shorter), _replaceable(plain))))
         .groupBy("form").agg(F.min("member_id").alias("first"), F.max("member_id").alias("last"))
     )
-    looked_up = _of_similar_length(unknown, known).select("customer_id", "sales", F.inline(F.concat(
+    looked_up = _of_similar_length(_not_crowded(unknown, known), known).select("customer_id", "sales", F.inline(F.concat(
         _forms("whole", whole, exact=True), _forms("whole", shorter), _forms("whole", swaps), _forms("less", whole), _replaceable(plain),
     )))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from ordermill.plans import cards
 from ordermill.plans.cards import mistyped_member_cards
 from ordermill.sources import schemas
 
@@ -36,3 +37,21 @@ def test_equals_comparing_all_numbers(spark):
     got = mistyped_member_cards(sales, spark.createDataFrame([(m, None) for m in members], schemas.LOYALTY_MEMBERS)).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert {r.difference for r in got} == {"spelling", "typing"}
+
+
+def _cards(spark, name: str, numbers: list[str | None]):
+    return spark.createDataFrame([(n,) for n in numbers], f"{name} string").withColumn("plain", cards.plain_card(name))
+
+
+def test_numbers_beside_several_members_are_settled_early(spark):
+    members = ["A10", "A11", "A12", "A11", "B10", "B10", "c10", "C11", "", None]
+    numbers = ["A19", "a12", "A1 9", "B19", "C10", "C19", "A20", "A", None]
+    left = cards._not_crowded(_cards(spark, "customer_id", numbers), _cards(spark, "member_id", members))
+    assert {r.customer_id for r in left.collect()} == {*numbers} - {"A19"}
+
+
+def test_repeated_members_count_once_and_missing_numbers_never(spark):
+    members = spark.createDataFrame([(m, None) for m in ["A10", "A11", "B10", "B10", None]], schemas.LOYALTY_MEMBERS)
+    sales = spark.createDataFrame([(c, None, None) for c in ["A19", "a10", "B19", "B19", "B10", None]], schemas.RESTAURANT_SALES)
+    got = mistyped_member_cards(sales, members).select("customer_id", "member_id", "difference", "sales").collect()
+    assert {tuple(r) for r in got} == {("a10", "A10", "spelling", 1), ("B19", "B10", "typing", 2)}
