Look card numbers up only for errors their length allows (mistyped_member_cards)

Symptom: of the 78 MB that the query shuffled for 4.5 million sales, 38 MB listed members under 14 forms each on average, and every unknown number was looked up for missing and extra characters.
Evidence: a missing character can only be found if some member's number is one longer, an extra one only if some is one shorter, and card numbers mostly have one length.
Fix: members are no longer listed under their numbers with a character left out; a number is looked up under the longer or shorter forms only if members have numbers of that length.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 639 s, shuffle 2.34 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 285 MB; at 6 GB of input CPU 4180 -> 2657 s, shuffle 15.76 -> 4.97 GB, spill 1.53 -> 0.00 GB, read 2.32 -> 2.37 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 1342 -> 738 MB; with hot keys, at 1 GB of input CPU 968 -> 651 s, shuffle 2.31 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 285 MB.

@@ -44,16 +44,24 @@ def _forms(kind: str, texts: Column, exact: bool = False) -> Column:
     return F.transform(texts, lambda t: F.struct(F.concat(F.lit(f"{kind} "), t).alias("form"), F.lit(exact).alias("exact")))
 
 
-def _replaceable(plain: Column) -> Column:
+def _replaceable(plain: Column, last: Column) -> Column:
     """Forms that numbers share when they differ in one character at the same place."""
-    return _forms("place", _at_each_place(F.length(plain), lambda k: F.concat_ws(" ", k, _without(plain, k))))
+    return _forms("place", _at_each_place(last, lambda k: F.concat_ws(" ", k, _without(plain, k))))
+
+
+def _extendable(plain: Column, last: Column) -> Column:
+    """Those forms of all numbers that have one character more."""
+    return _forms("place", _at_each_place(last, lambda k: F.concat_ws(" ", k, plain)))
 
 
 def _of_similar_length(cards: DataFrame, others: DataFrame) -> DataFrame:
-    """``cards`` no more than one character longer or shorter than some other: a freak entry gets no forms."""
+    """``cards`` no more than one character longer or shorter than some other: a freak entry gets no forms.
+
+    The lengths of the others come along as ``sizes``.
+    """
     size = F.length("plain")
-    sizes = others.agg(F.flatten(F.collect_set(F.array(size - 1, size, size + 1)))).scalar()
-    return cards.withColumn("_sizes", sizes).where(F.array_contains("_sizes", size)).drop("_sizes")
+    sizes = others.select(size.alias("size")).distinct().agg(F.collect_set("size")).scalar()
+    return cards.withColumn("sizes", sizes).where(F.arrays_overlap("sizes", F.array(size - 1, size, size + 1)))
 
 
 def _not_crowded(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -73,6 +81,23 @@ def _not_crowded(unknown: DataFrame, known: DataFrame) -> DataFrame:
     return unknown.join(crowds, beside, "left_anti")
 
 
+def _looked_up(unknown: DataFrame) -> DataFrame:
+    """The forms under which a member may be listed for each number, given the lengths of members' numbers as ``sizes``."""
+    plain = F.col("plain")
+    size, whole = F.length(plain), F.array(plain)
+
+    def if_members(longer: int, last: Column) -> Column:
+        """``last``, or no place at all unless members' numbers are ``longer`` by so many characters."""
+        return F.when(F.array_contains("sizes", size + longer), last).otherwise(0)
+
+    shorter = F.array_distinct(_at_each_place(if_members(-1, size), lambda k: _without(plain, k)))
+    swaps = F.array_distinct(_at_each_place(if_members(0, size - 1), lambda k: _swapped(plain, k)))
+    return unknown.select("customer_id", "sales", F.inline(F.concat(
+        _forms("whole", whole, exact=True), _forms("whole", shorter), _forms("whole", swaps),
+        _replaceable(plain, if_members(0, size)), _extendable(plain, if_members(1, size + 1)),
+    )))
+
+
 def mistyped_member_cards(sales: DataFrame, members: DataFrame) -> DataFrame:
     """Card numbers in sales that aren't members' but can only mean one, with that member and their sales.
 
@@ -86,17 +111,12 @@ def mistyped_member_cards(sales: DataFrame, members: DataFrame) -> DataFrame:
         sales.where("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
         .join(members.select("customer_id"), "customer_id", "left_anti").withColumn("plain", plain_card("customer_id"))
     )
-    shorter = F.array_distinct(_at_each_place(F.length(plain), lambda k: _without(plain, k)))
-    swaps = F.array_distinct(_at_each_place(F.length(plain) - 1, lambda k: _swapped(plain, k)))
-    whole = F.array(plain)
     listed = (
         _of_similar_length(known, unknown)
-        .select("member_id", F.inline(F.concat(_forms("whole", whole), _forms("less", shorter), _replaceable(plain))))
+        .select("member_id", F.inline(F.concat(_forms("whole", F.array(plain)), _replaceable(plain, F.length(plain)))))
         .groupBy("form").agg(F.min("member_id").alias("first"), F.max("member_id").alias("last"))
     )
-    looked_up = _of_similar_length(_not_crowded(unknown, known), known).select("customer_id", "sales", F.inline(F.concat(
-        _forms("whole", whole, exact=True), _forms("whole", shorter), _forms("whole", swaps), _forms("less", whole), _replaceable(plain),
-    )))
+    looked_up = _looked_up(_of_similar_length(_not_crowded(unknown, known), known))
 
     def only(exact: Column) -> tuple[Column, Column]:
         return F.min(F.when(exact, F.col("first"))), F.max(F.when(exact, F.col("last")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from ordermill.plans import cards
 from ordermill.plans.cards import mistyped_member_cards
 from ordermill.sources import schemas
@@ -50,6 +52,14 @@ def test_numbers_beside_several_members_are_settled_early(spark):
     assert {r.customer_id for r in left.collect()} == {*numbers} - {"A19"}
 
 
+def test_numbers_are_looked_up_only_for_errors_that_their_length_allows(spark):
+    known = _cards(spark, "member_id", ["A123", "B456"])
+    unknown = _cards(spark, "customer_id", ["C789", "C78", "C7890", "C" * 5_000]).withColumn("sales", F.lit(1))
+    looked_up = cards._looked_up(cards._of_similar_length(unknown, known)).groupBy("customer_id").count().collect()
+    # Every number as a whole, then: swapped and replaced; one character missing; one too many.
+    assert {tuple(r) for r in looked_up} == {("C789", 1 + 3 + 4), ("C78", 1 + 4), ("C7890", 1 + 5)}
+
+
 def test_repeated_members_count_once_and_missing_numbers_never(spark):
     members = spark.createDataFrame([(m, None) for m in ["A10", "A11", "B10", "B10", None]], schemas.LOYALTY_MEMBERS)
     sales = spark.createDataFrame([(c, None, None) for c in ["A19", "a10", "B19", "B19", "B10", None]], schemas.RESTAURANT_SALES)
