@@ -207,19 +207,18 @@ def courier_shifts(dispatch: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES
     end so far.  Cancelled trips that were picked up count.
 
     The fleet couriers stand for many drivers, so their trips are never ordered as a
-    whole: trips of the same second become one span, then the spans of each day are
-    joined where they overlap.  That leaves at most one span per minute for the last step.
+    whole: those of each day are joined where they overlap.  That leaves at most one span
+    per minute for the last step.
     With ``tasks`` (see :func:`ordermill.operators.prepare.order_tasks`) every step runs in so many.
     """
-    trips = dispatch.where(
+    spans = dispatch.where(
         F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull() & F.col("duration_min").between(1, MAX_TRIP_MINUTES)
+    ).select(
+        "runner_id", F.to_date("pickup_time").alias("day"), F.col("pickup_time").alias("start"),
+        (F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration_min"))).alias("end"),
     )
-    at_once = spread(trips, tasks, "runner_id", "pickup_time").groupBy("runner_id", F.col("pickup_time").alias("start")).agg(
-        F.count(F.lit(1)).alias("trips"), F.max("duration_min").alias("minutes")
-    ).select("runner_id", "start", (F.col("start") + F.make_dt_interval(mins=F.col("minutes"))).alias("end"), "trips",
-             F.to_date("start").alias("day"))
     none, trips = F.make_dt_interval(), F.sum("trips")
-    by_day = joined_spans(spread(at_once, tasks, "runner_id", "day"), ["runner_id", "day"], none, trips=trips)
+    by_day = joined_spans(spread(spans, tasks, "runner_id", "day"), ["runner_id", "day"], none, trips=F.count(F.lit(1)))
     driving = joined_spans(spread(by_day, tasks, "runner_id"), ["runner_id"], none, trips=trips)
     shifts = joined_spans(
         driving, ["runner_id"], F.make_dt_interval(mins=F.lit(break_minutes)), trips=trips, seconds=F.sum(seconds_between("start", "end"))

@@ -221,3 +221,15 @@ def test_shifts_go_on_over_midnight_and_under_long_trips(spark):
         (1, "2021-01-02 03:20:01", "2021-01-02 03:30:01", 1, 10.0),
         (2, "2021-01-01 22:00:00", "2021-01-02 22:00:00", 2, 1440.0),
     ]
+
+
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_shifts_shuffle_trips_once_by_day_and_once_by_courier(spark, tasks):
+    """Made-up trips: two begin in the same second, and one comes without a courier."""
+    trips = [(0, 7, "22:00:00", 5), (1, 7, "22:00:00", 20), (2, 7, "22:30:00", 10), (3, None, "22:00:00", 5), (4, 7, "23:59:59", 10)]
+    rows = [(i, r, f"2021-01-01 {at}", "3km", f"{m} minutes", None) for i, r, at, m in trips]
+    shifts = delivery.courier_shifts(clean_dispatch(spark.createDataFrame(rows, schemas.RUNNER_ORDERS)), tasks=tasks)
+    plan = shifts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(runner_id") == 2
+    got = shifts.select("runner_id", "trips", "driving_minutes").orderBy("shift_start").collect()
+    assert [tuple(r) for r in got] == [(7, 3, 30.0), (7, 1, 10.0)]
